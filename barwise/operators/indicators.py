@@ -28,6 +28,10 @@ Catalogue (defaults in ``IndicatorParams``):
 - ``rsi_14``: relative strength index; gains and losses are smoothed with
   a = 1/14 from a zero start, NULL for the first 13 bars, 100 when the
   smoothed loss is 0.
+- ``prev_ema_12`` / ``prev_sma_strict``: the previous bar's values.
+- ``backtest``: the long-only EMA-over-strict-SMA rule, as columns
+  ``position``, ``step``, ``entry_price``, ``entry_time`` and ``pnl``
+  (see ``smoothing.Crossover``).
 """
 
 from __future__ import annotations
@@ -39,7 +43,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.operators import windows as win
-from barwise.operators.smoothing import Smoother, exponential_fold, span_alpha
+from barwise.operators.smoothing import Crossover, Smoother, exponential_fold, span_alpha
 
 FEATURE_COLUMNS = (
     "sma_20",
@@ -56,7 +60,7 @@ FEATURE_COLUMNS = (
 )
 SIGNAL_COLUMNS = ("sma_strict", "ema_12", "rsi_14")
 
-_EXPONENTIAL = {"ema_12", "ema_26", "macd", "macd_signal", "macd_hist", "rsi_14"}
+_EXPONENTIAL = {"ema_12", "ema_26", "macd", "macd_signal", "macd_hist", "rsi_14", "prev_ema_12", "backtest"}
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,7 @@ def add_indicators(
     ``bars`` must hold one row per (series_key, time_col).
     """
     want = list(dict.fromkeys(columns))
-    unknown = set(want) - {"n", "is_last", "prev_close", "sma_strict", "bb_m", "bb_h", "bb_l", "sma_20", "sma_50"} - _EXPONENTIAL
+    unknown = set(want) - {"n", "is_last", "prev_close", "prev_sma_strict", "sma_strict", "bb_m", "bb_h", "bb_l", "sma_20", "sma_50"} - _EXPONENTIAL
     if unknown:
         raise ValueError(f"unknown indicator columns: {sorted(unknown)}")
     p = params
@@ -104,8 +108,12 @@ def add_indicators(
         exprs.append(F.lead(F.col(time_col), 1).over(w).isNull().alias("is_last"))
     if "prev_close" in want:
         exprs.append(win.prev_value(close, w).alias("prev_close"))
+    if ("backtest" in want or "prev_sma_strict" in want) and "sma_strict" not in want:
+        want.append("sma_strict")
+        internal.append("sma_strict")
     if "sma_strict" in want:
         exprs.append(win.sma_strict(close, w, p.sma_window).alias("sma_strict"))
+
     if "sma_20" in want:
         exprs.append(win.sma_partial(close, w, p.sma_window).alias("sma_20"))
     if "sma_50" in want:
@@ -127,10 +135,15 @@ def add_indicators(
         exprs.append(win.position(w).alias("_n"))
         internal.append("_n")
     out = bars.select("*", *exprs)
+    if "prev_sma_strict" in want:
+        # Same window spec: Spark reuses the partitioning and the sort.
+        out = out.withColumn("prev_sma_strict", F.lag("sma_strict", 1).over(w))
 
     if need_exp:
         smoothers = []
-        if "ema_12" in want or need_macd:
+        lags = ["ema_12"] if "prev_ema_12" in want else []
+        cross = Crossover("ema_12", "sma_strict", close) if "backtest" in want else None
+        if {"ema_12", "prev_ema_12", "backtest"} & set(want) or need_macd:
             smoothers.append(Smoother("ema_12", close, span_alpha(p.fast)))
         if "ema_26" in want or need_macd:
             smoothers.append(Smoother("ema_26", close, span_alpha(p.slow)))
@@ -145,7 +158,9 @@ def add_indicators(
             smoothers.append(Smoother("_up", "_gain", 1.0 / p.rsi_window))
             smoothers.append(Smoother("_down", "_loss", 1.0 / p.rsi_window))
             internal += ["_up", "_down"]
-        out = exponential_fold(out, series_key, time_col, smoothers, macd=macd_spec, counts=counts)
+        out = exponential_fold(
+            out, series_key, time_col, smoothers, macd=macd_spec, counts=counts, lags=lags, crossover=cross
+        )
         if need_signal:
             internal += ["_signal", "macd_obs"]
             out = out.withColumn(

@@ -103,6 +103,44 @@ def _group_ids(keys: pd.DataFrame) -> np.ndarray:
     return np.cumsum(change)
 
 
+@dataclass(frozen=True)
+class Crossover:
+    """Long-only rule walked in the same pass: go long when ``fast > slow``,
+    flat when ``fast < slow``, otherwise (tie or a missing side) keep the
+    position; fills at ``price`` of the signal bar.
+
+    Emits ``position`` (0/1 after the bar), ``step`` (+1 entry, -1 exit, 0),
+    ``entry_price`` and ``entry_time`` of the latest entry at or before the
+    bar, and ``pnl`` (price - entry price) on exit bars."""
+
+    fast: str
+    slow: str = ""
+    price: str = "close"
+    # Level mode: long when ``fast < low``, flat when ``fast > high``.
+    low: float | None = None
+    high: float | None = None
+
+
+def _ffill(values: pd.Series, gid: np.ndarray, carry, cont: bool) -> pd.Series:
+    """Forward fill within groups; the first group starts from ``carry``."""
+    out = values.groupby(gid, sort=False).ffill()
+    if cont and carry is not None:
+        first = (gid == gid[0]) & out.isna().to_numpy()
+        if first.any():
+            out = out.copy()
+            out[first] = carry
+    return out
+
+
+def _shift(values: pd.Series, gid: np.ndarray, carry, cont: bool) -> pd.Series:
+    """Previous row's value within groups; the first row may take ``carry``."""
+    out = values.groupby(gid, sort=False).shift(1)
+    if cont and carry is not None:
+        out = out.copy()
+        out.iloc[0] = carry
+    return out
+
+
 def exponential_fold(
     df: DataFrame,
     series_key: Sequence[str],
@@ -110,6 +148,9 @@ def exponential_fold(
     smoothers: Sequence[Smoother],
     macd: tuple[str, str, str, int] | None = None,
     counts: Sequence[str] = (),
+    lags: Sequence[str] = (),
+    crossover: Crossover | None = None,
+    rsi: tuple[str, str, str, int] | None = None,
 ) -> DataFrame:
     """Append smoothed columns to ``df``.
 
@@ -118,7 +159,15 @@ def exponential_fold(
     provides it).  ``macd = (fast, slow, count_col, warmup)`` derives column
     ``macd`` = fast - slow where ``count_col >= warmup`` before the smoothers
     that read it.  ``counts`` names smoother sources whose running count of
-    present values is also emitted, as ``<source>_obs``.
+    present values is also emitted, as ``<source>_obs``.  ``lags`` names
+    smoother outputs also emitted for the previous bar, as ``prev_<name>``.
+    ``crossover`` walks the long-only rule in the same pass.  ``rsi = (up,
+    down, n_col, window)`` derives ``_rsi`` from two smoothers for rules
+    that trade on it.
+
+    Everything that depends on the smoothed values and on bar order happens
+    here, because Spark cannot see that the output is still partitioned by
+    series: a window after this step would shuffle again.
     """
     key = list(series_key)
     ordered = df.sortWithinPartitions(*key, time_col)
@@ -126,6 +175,17 @@ def exponential_fold(
     if macd is not None:
         new_fields.insert(0, T.StructField("macd", T.DoubleType()))
     new_fields += [T.StructField(f"{c}_obs", T.LongType()) for c in counts]
+    new_fields += [T.StructField(f"prev_{c}", T.DoubleType()) for c in lags]
+    if crossover is not None:
+        time_type = df.schema[time_col].dataType
+        new_fields += [
+            T.StructField("position", T.IntegerType()),
+            T.StructField("step", T.IntegerType()),
+            T.StructField("entry_price", T.DoubleType()),
+            T.StructField("entry_time", time_type),
+            T.StructField("pnl", T.DoubleType()),
+        ]
+    lag_cols = list(lags)
     schema = T.StructType(list(df.schema.fields) + new_fields)
     specs = list(smoothers)
     count_cols = list(counts)
@@ -134,6 +194,8 @@ def exponential_fold(
         state_key = None
         state: dict[str, tuple[float, int]] = {}
         obs_state: dict[str, int] = {}
+        lag_state: dict[str, float] = {}
+        cross_state: dict = {}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -165,6 +227,11 @@ def exponential_fold(
                 )
             if macd is not None:
                 add_macd()
+            if rsi is not None:
+                up, down = cols[rsi[0]], cols[rsi[1]]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    value = np.where(down == 0.0, 100.0, 100.0 - 100.0 / (1.0 + up / down))
+                cols["_rsi"] = np.where(pdf[rsi[2]].to_numpy() >= rsi[3], value, np.nan)
             new_obs: dict[str, int] = {}
             for c in count_cols:
                 src = cols[c] if c in cols else pdf[c].to_numpy(dtype=float)
@@ -174,9 +241,40 @@ def exponential_fold(
                     run = run + np.where(gid == gid[0], obs_state.get(c, 0), 0)
                 cols[f"{c}_obs"] = run
                 new_obs[c] = int(run[-1])
+            new_lag: dict[str, float] = {}
+            for c in lag_cols:
+                prev = _shift(pd.Series(cols[c]), gid, lag_state.get(c), cont)
+                cols[f"prev_{c}"] = prev.to_numpy(dtype=float)
+                new_lag[c] = float(cols[c][-1])
+            if crossover is not None:
+                fast = cols[crossover.fast] if crossover.fast in cols else pdf[crossover.fast].to_numpy(dtype=float)
+                if crossover.low is not None:
+                    want = np.where(fast < crossover.low, 1.0, np.where(fast > crossover.high, 0.0, np.nan))
+                else:
+                    slow = pdf[crossover.slow].to_numpy(dtype=float)
+                    want = np.where(fast > slow, 1.0, np.where(fast < slow, 0.0, np.nan))
+                pos = _ffill(pd.Series(want), gid, cross_state.get("position"), cont).fillna(0.0)
+                prev_pos = _shift(pos, gid, cross_state.get("position"), cont).fillna(0.0)
+                step = (pos - prev_pos).to_numpy()
+                price = pdf[crossover.price].to_numpy(dtype=float)
+                times = pdf[time_col]
+                entry_px = _ffill(pd.Series(np.where(step == 1, price, np.nan)), gid, cross_state.get("entry_price"), cont)
+                entry_t = _ffill(times.where(step == 1), gid, cross_state.get("entry_time"), cont)
+                cols["position"] = pos.to_numpy().astype(np.int32)
+                cols["step"] = step.astype(np.int32)
+                cols["entry_price"] = entry_px.to_numpy(dtype=float)
+                cols["entry_time"] = entry_t.to_numpy()
+                cols["pnl"] = np.where(step == -1, price - cols["entry_price"], np.nan)
+                last_entry_t = entry_t.iloc[-1]
+                cross_state = {
+                    "position": float(pos.iloc[-1]),
+                    "entry_price": float(entry_px.iloc[-1]),
+                    "entry_time": None if pd.isna(last_entry_t) else last_entry_t,
+                }
             state_key = tuple(pdf[key].iloc[-1])
             state = new_state
             obs_state = new_obs
+            lag_state = new_lag
             out_pdf = pdf.assign(**{f.name: cols[f.name] for f in new_fields})
             yield out_pdf
 

@@ -192,12 +192,16 @@ def trade_signal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Bars whose BUY/SELL signal differs from the previous bar's."""
-    df = _signals(spark, root).withColumn("signal", labels.trade_signal())
-    w = win.series_window(KEY)
-    flagged = df.withColumn("prev_signal", F.lag("signal", 1).over(w))
-    return flagged.where(F.col("prev_signal").isNotNull() & (F.col("signal") != F.col("prev_signal"))).select(
-        *BAR, "signal", "prev_signal", "ema_12", "sma_20"
+    """Bars whose BUY/SELL signal differs from the previous bar's.
+
+    The previous signal comes from the previous bar's EMA (carried by the
+    ordered fold) and strict SMA (a lag in the same window), so no window
+    runs after the fold."""
+    df = _with(spark, root, ["n", "sma_strict", "prev_sma_strict", "ema_12", "prev_ema_12"])
+    sig = labels.trade_signal("ema_12", "sma_strict")
+    prev = labels.trade_signal("prev_ema_12", "prev_sma_strict")
+    return df.where((F.col("n") > 1) & (sig != prev)).select(
+        *BAR, sig.alias("signal"), prev.alias("prev_signal"), "ema_12", F.col("sma_strict").alias("sma_20")
     )
 
 
