@@ -26,15 +26,15 @@ def _step(prev: str, x: str, gap: str, a: str) -> str:
     )
 
 
-def indicator_cte(source: str, key: list[str], time_col: str = "bar_time") -> str:
+def indicator_cte(source: str, key: list[str], time_col: str = "bar_time", with_keyword: bool = True) -> str:
     """WITH clause defining view ``ind``: every row of ``source`` (one row
     per key and time, column ``close``) plus n, prev_close, the rolling
     means, bands and the exponential family."""
     k = ", ".join(key)
     on = " AND ".join(f"t.{c} IS NOT DISTINCT FROM s.{c}" for c in key)
     kt = ", ".join(f"t.{c}" for c in key)
-    return f"""
-WITH RECURSIVE
+    head = "WITH RECURSIVE\n" if with_keyword else ""
+    return head + f"""
 src AS ({source}),
 seq AS (
   SELECT *, row_number() OVER w AS n,

@@ -7,6 +7,7 @@ time, so jobs pin the session time zone to UTC before building a plan.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     """A path under the session's checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """Folder for job outputs and lineage cuts: ``spark.checkpoint.dir``.
+
+    Only when the session names none (a local run) is a fresh local folder
+    taken and recorded in the session, so later calls share it."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = tempfile.mkdtemp(prefix="barwise-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    return root.rstrip("/")
+
+
+def new_output_path(spark: SparkSession, name: str) -> str:
+    """A path under the scratch root that no earlier run used."""
+    import uuid
+
+    return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

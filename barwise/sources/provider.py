@@ -90,11 +90,25 @@ def current_series(
     )
 
 
-def daily_series(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
+def daily_series(
+    spark: SparkSession,
+    root: str,
+    extra: Sequence[str] = (),
+    where: Column | None = None,
+    symbols: DataFrame | None = None,
+) -> DataFrame:
     """Current daily bars (interval '1d'), NaN closes as NULL, partitioned by
-    symbol for the per-symbol windows that follow."""
+    symbol for the per-symbol windows that follow.
+
+    ``where`` (on raw provider columns) and ``symbols`` (a one-column
+    DataFrame of wanted symbols, semi-joined) cut rows before the shuffle."""
     cols = ["symbol", "bar_time", "open", "high", "low", "close", "volume", *extra, "fetched_at"]
-    rows = read_provider_bars(spark, root, intervals=["1d"], columns=cols)
+    rows = read_provider_bars(spark, root, intervals=["1d"])
+    if where is not None:
+        rows = rows.where(where)
+    rows = rows.select(*cols)
+    if symbols is not None:
+        rows = rows.join(symbols, "symbol", "left_semi")
     return current_series(rows, ["symbol"]).drop("fetched_at").withColumn(
         "close", nan_to_null("close")
     )
