@@ -303,3 +303,27 @@ def trailing_period(spark: SparkSession, root: str, period: str = "90d", as_of=N
     return bars.where((F.col("bar_time") > start) & (F.col("bar_time") <= as_of_col)).select(
         *BAR, "open", "high", "low", "close", "volume"
     )
+
+
+def ai_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Plain-language summary of each symbol's latest indicators, generated
+    from a fixed template (no model involved): price and change, trend with
+    the two averages, RSI with its zone, and the signal."""
+    ov = overview(spark, root)
+    money = formatting.format_money
+    trend_words = F.when(
+        F.col("trend") == labels.BULLISH, F.lit("above")
+    ).otherwise(F.when(F.col("sma_20").isNull() | F.col("ema_12").isNull(), F.lit("not comparable to")).otherwise(F.lit("at or below")))
+    rsi_text = F.when(
+        F.col("rsi_14").isNull(), F.lit("RSI 14 is not available yet")
+    ).otherwise(F.concat(F.lit("RSI 14 is "), F.call_function("format_number", F.col("rsi_14"), F.lit("0.0")), F.lit(" ("), F.col("rsi_zone"), F.lit(")")))
+    change = F.coalesce(F.concat(F.lit(" ("), F.col("change_pct_text"), F.lit(" on the previous bar)")), F.lit(""))
+    sma_text = F.coalesce(money("sma_20"), F.lit("n/a"))
+    summary = F.concat(
+        F.col("symbol"), F.lit(" closed at "), F.coalesce(F.col("price_text"), F.lit("n/a")), change, F.lit(" on "),
+        F.date_format("bar_time", "yyyy-MM-dd"), F.lit(". "),
+        F.col("trend"), F.lit(" trend: the 12-bar EMA ("), F.coalesce(money("ema_12"), F.lit("n/a")), F.lit(") is "),
+        trend_words, F.lit(" the 20-bar SMA ("), sma_text, F.lit("). "),
+        F.col("momentum"), F.lit(". "), rsi_text, F.lit(". Signal: "), F.col("signal"), F.lit("."),
+    )
+    return ov.select("symbol", "bar_time", "trend", "rsi_zone", "signal", summary.alias("summary"))
