@@ -13,3 +13,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``; projections and filters applied
     later are pushed into the Parquet scan by Catalyst."""
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_path(path: str) -> str:
+    """A path a file stream source accepts whether ``path`` is one file or a
+    folder of files: the last character becomes a one-letter glob class, so
+    the source globs it instead of requiring a folder."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
