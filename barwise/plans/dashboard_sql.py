@@ -15,7 +15,7 @@ def _request_bars(requests: str) -> str:
     request_id, symbol, interval, period, bar_time, OHLC, volume)."""
     return f"""
 SELECT w.request_id, w.symbol, w.interval, w.period, p.bar_time, p.open, p.high, p.low,
-       CASE WHEN isnan(p.close) THEN NULL ELSE p.close END AS close, p.volume
+       CASE WHEN (isnan(p.close) OR p.close::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE p.close END AS close, p.volume
 FROM (SELECT *, {_START} AS start FROM ({requests})) w
 JOIN provider_bars p ON p.symbol = w.symbol AND p.interval = w.interval
 WHERE p.fetched_at <= w.requested_at AND p.bar_time > w.start AND p.bar_time <= w.as_of

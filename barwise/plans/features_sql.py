@@ -15,7 +15,7 @@ WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT
 # Current bars of every (symbol, interval) series.
 CURRENT_BARS_SQL = """
 SELECT symbol, interval, bar_time, open, high, low,
-       CASE WHEN isnan(close) THEN NULL ELSE close END AS close, volume
+       CASE WHEN (isnan(close) OR close::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE close END AS close, volume
 FROM provider_bars
 QUALIFY row_number() OVER (PARTITION BY symbol, interval, bar_time ORDER BY fetched_at DESC) = 1
 """

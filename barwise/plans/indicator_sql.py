@@ -94,9 +94,11 @@ ind AS (
 
 
 # Current daily bars: latest fetch per (symbol, bar_time), NaN close as NULL.
+# (NaN is also tested through its text form: DuckDB's isnan misses some
+# NaN values read from Parquet.)
 DAILY_BARS_SQL = """
 SELECT symbol, bar_time, open, high, low,
-       CASE WHEN isnan(close) THEN NULL ELSE close END AS close, adj_close, volume
+       CASE WHEN (isnan(close) OR close::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE close END AS close, adj_close, volume
 FROM provider_bars WHERE interval = '1d'
 QUALIFY row_number() OVER (PARTITION BY symbol, bar_time ORDER BY fetched_at DESC) = 1
 """

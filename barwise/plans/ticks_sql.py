@@ -8,18 +8,18 @@ from barwise.plans.indicator_sql import DAILY_BARS_SQL
 CLEAN_PRINTS_SQL = """
 SELECT print_id, upper(trim(symbol)) AS symbol, ts, price, size, venue, received_at
 FROM trade_prints
-WHERE ts IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND price > 0
-  AND size IS NOT NULL AND NOT isnan(size) AND size > 0
+WHERE ts IS NOT NULL AND price IS NOT NULL AND NOT (isnan(price) OR price::VARCHAR IN ('nan', '-nan')) AND price > 0
+  AND size IS NOT NULL AND NOT (isnan(size) OR size::VARCHAR IN ('nan', '-nan')) AND size > 0
 QUALIFY row_number() OVER (PARTITION BY print_id ORDER BY received_at) = 1
 """
 
 PRINT_QUARANTINE_SQL = """
 SELECT DISTINCT print_id,
        CASE WHEN ts IS NULL THEN 'null_ts'
-            WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'bad_price'
-            WHEN size IS NULL OR isnan(size) OR size <= 0 THEN 'bad_size' END AS reason
+            WHEN price IS NULL OR (isnan(price) OR price::VARCHAR IN ('nan', '-nan')) OR price <= 0 THEN 'bad_price'
+            WHEN size IS NULL OR (isnan(size) OR size::VARCHAR IN ('nan', '-nan')) OR size <= 0 THEN 'bad_size' END AS reason
 FROM trade_prints
-WHERE ts IS NULL OR price IS NULL OR isnan(price) OR price <= 0 OR size IS NULL OR isnan(size) OR size <= 0
+WHERE ts IS NULL OR price IS NULL OR (isnan(price) OR price::VARCHAR IN ('nan', '-nan')) OR price <= 0 OR size IS NULL OR (isnan(size) OR size::VARCHAR IN ('nan', '-nan')) OR size <= 0
 """
 
 
@@ -55,10 +55,10 @@ FROM t FULL OUTER JOIN p ON t.symbol = p.symbol AND t.bar_time = p.bar_time
 BAR_QUALITY_REPORT_SQL = """
 WITH per_bar AS (
   SELECT symbol, interval, bar_time, count(*) AS n, count(DISTINCT fetched_at) AS f,
-         count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS missing_close,
-         count(*) FILTER (WHERE close IS NOT NULL AND NOT isnan(close) AND close <= 0) AS nonpositive_close,
+         count(*) FILTER (WHERE close IS NULL OR (isnan(close) OR close::VARCHAR IN ('nan', '-nan'))) AS missing_close,
+         count(*) FILTER (WHERE close IS NOT NULL AND NOT (isnan(close) OR close::VARCHAR IN ('nan', '-nan')) AND close <= 0) AS nonpositive_close,
          count(*) FILTER (WHERE high < low) AS inverted,
-         count(*) FILTER (WHERE close IS NOT NULL AND NOT isnan(close) AND (close < low OR close > high)) AS close_outside,
+         count(*) FILTER (WHERE close IS NOT NULL AND NOT (isnan(close) OR close::VARCHAR IN ('nan', '-nan')) AND (close < low OR close > high)) AS close_outside,
          count(*) FILTER (WHERE volume IS NULL) AS missing_volume
   FROM provider_bars GROUP BY 1, 2, 3
 )

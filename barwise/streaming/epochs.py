@@ -35,12 +35,64 @@ def read_table(spark: SparkSession, base: str, table: str, schema=None) -> DataF
         raise
 
 
-def earlier_max(rows: DataFrame, order_us: str, value: str, carry, bucket_us: int = 60_000_000) -> DataFrame:
+def batch_order_stats(rows: DataFrame, order_us: str, value: str) -> tuple:
+    """(greatest order, greatest value, greatest value among rows ordered
+    strictly before the greatest order) of one batch."""
+    top = rows.agg(F.max(order_us).alias("r")).first()["r"]
+    if top is None:
+        return None, None, None
+    row = rows.agg(
+        F.max(value).alias("v"),
+        F.max(F.when(F.col(order_us) < F.lit(top), F.col(value))).alias("vb"),
+    ).first()
+    return top, row["v"], row["vb"]
+
+
+def order_carry(summary: DataFrame | None, epoch: int) -> tuple:
+    """Combine the summaries of the epochs before ``epoch`` into
+    (last order value r, greatest value, greatest value among rows ordered
+    strictly before r).  Rows of the next batch that share order r with
+    earlier rows must not see those rows as strictly earlier."""
+    if summary is None:
+        return None, None, None
+    prior = summary.where(F.col("epoch") < epoch)
+    r_last = prior.agg(F.max("max_order")).first()[0]
+    if r_last is None:
+        return None, None, None
+    row = prior.agg(
+        F.max("max_value").alias("m"),
+        F.max(F.when(F.col("max_order") < F.lit(r_last), F.col("max_value")).otherwise(F.col("max_value_before"))).alias("mb"),
+    ).first()
+    return r_last, row["m"], row["mb"]
+
+
+def combine_carry(carry: tuple, batch: tuple) -> tuple:
+    """Carry after adding one batch's ``batch_order_stats``."""
+    r0, m0, b0 = carry
+    r1, m1, b1 = batch
+    if r1 is None:
+        return carry
+    if r0 is None:
+        return r1, m1, b1
+    vals = [v for v in (m0, m1) if v is not None]
+    m = max(vals) if vals else None
+    if r1 > r0:
+        before = [v for v in (m0, b1) if v is not None]
+        return r1, m, (max(before) if before else None)
+    if r1 == r0:
+        before = [v for v in (b0, b1) if v is not None]
+        return r0, m, (max(before) if before else None)
+    return r0, m, b0
+
+
+def earlier_max(rows: DataFrame, order_us: str, value: str, carry: tuple, bucket_us: int = 60_000_000) -> DataFrame:
     """Append ``_earlier_max``: the greatest ``value`` among rows whose
-    ``order_us`` is strictly smaller (and ``carry`` from earlier batches).
+    ``order_us`` is strictly smaller, in this batch or (through ``carry``,
+    see ``order_carry``) in earlier batches.
 
     Two levels keep it parallel: a range window inside fixed time buckets,
     plus a running maximum over the (small) table of bucket maxima."""
+    r_last, m_all, m_before = carry
     b = F.floor(F.col(order_us) / F.lit(bucket_us))
     staged = rows.withColumn("_b", b)
     within = F.max(value).over(
@@ -51,8 +103,14 @@ def earlier_max(rows: DataFrame, order_us: str, value: str, carry, bucket_us: in
         "_b",
         F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
-    carry_col = F.lit(carry) if carry is not None else F.lit(None)
+    vtype = rows.schema[value].dataType
+    if r_last is None:
+        carry_col = F.lit(None).cast(vtype)
+    else:
+        carry_col = F.when(F.col(order_us) > F.lit(r_last), F.lit(m_all).cast(vtype)).otherwise(
+            F.lit(m_before).cast(vtype)
+        )
     out = staged.withColumn("_within", within).join(before, "_b", "left")
     return out.withColumn(
-        "_earlier_max", F.greatest(F.col("_within"), F.col("_before"), carry_col.cast(rows.schema[value].dataType))
+        "_earlier_max", F.greatest(F.col("_within"), F.col("_before"), carry_col)
     ).drop("_b", "_within", "_before")

@@ -35,14 +35,13 @@ SUMMARY = "summary"
 
 
 def _carry(spark: SparkSession, base: str, epoch: int):
-    """(max bar_time seen, threshold of emitted bars) before ``epoch``."""
+    """(order carry, threshold of emitted bars) before ``epoch``."""
     summary = epochs.read_table(spark, base, SUMMARY)
+    carry = epochs.order_carry(summary, epoch)
     if summary is None:
-        return None, None
-    row = summary.where(F.col("epoch") < epoch).agg(
-        F.max("max_bar_time").alias("m"), F.max("emitted_through").alias("f")
-    ).first()
-    return row["m"], row["f"]
+        return carry, None
+    f = summary.where(F.col("epoch") < epoch).agg(F.max("emitted_through")).first()[0]
+    return carry, f
 
 
 def _counted(spark: SparkSession, base: str) -> DataFrame | None:
@@ -56,12 +55,12 @@ def _counted(spark: SparkSession, base: str) -> DataFrame | None:
 def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta) -> None:
     """Stage 1 for one micro-batch of provider rows."""
     spark = batch.sparkSession
-    m_prev, f_prev = _carry(spark, base, epoch)
+    carry, f_prev = _carry(spark, base, epoch)
     rows = batch.select(
         "symbol", "bar_time", nan_to_null("close").alias("close"), "fetched_at",
         F.unix_micros("fetched_at").alias("_f"),
     )
-    flagged = epochs.earlier_max(rows, "_f", "bar_time", m_prev)
+    flagged = epochs.earlier_max(rows, "_f", "bar_time", carry)
     limit = F.col("_earlier_max") - F.lit(lateness)
     late = F.col("_earlier_max").isNotNull() & (F.col("bar_time") <= limit)
     flagged = flagged.withColumn("_late", F.coalesce(late, F.lit(False))).cache()
@@ -74,13 +73,20 @@ def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta)
     new_rows = accepted.select("symbol", "bar_time", "close", "fetched_at")
     epochs.write_epoch(new_rows, base, COUNTED, epoch)
 
-    stats = flagged.agg(F.max("bar_time").alias("m"), F.count(F.when(F.col("_late"), 1)).alias("late")).first()
-    m_new = max([v for v in (m_prev, stats["m"]) if v is not None], default=None)
-    f_new = m_new - lateness if m_new is not None else None
+    stats = epochs.batch_order_stats(flagged, "_f", "bar_time")
+    late_count = flagged.where("_late").count()
+    after = epochs.combine_carry(carry, stats)
+    # Every later row sees at least after[2] as an earlier maximum, so bars
+    # at or before after[2] - lateness can no longer be preceded.
+    f_new = f_prev
+    if after[2] is not None:
+        candidate = after[2] - lateness
+        f_new = candidate if f_prev is None else max(f_prev, candidate)
     _emit(spark, base, epoch, f_prev, f_new)
     summary = spark.createDataFrame(
-        [(m_new, f_new, int(stats["late"]), False)],
-        "max_bar_time timestamp_ntz, emitted_through timestamp_ntz, late_rows long, flush boolean",
+        [(stats[0], stats[1], stats[2], f_new, int(late_count), False)],
+        "max_order long, max_value timestamp_ntz, max_value_before timestamp_ntz, "
+        "emitted_through timestamp_ntz, late_rows long, flush boolean",
     )
     epochs.write_epoch(summary, base, SUMMARY, epoch)
     flagged.unpersist()
@@ -103,11 +109,12 @@ def flush(spark: SparkSession, base: str) -> None:
     """At the end of a finite input: emit every counted bar not yet final."""
     summary = epochs.read_table(spark, base, SUMMARY)
     last = -1 if summary is None else summary.agg(F.max("epoch")).first()[0]
-    m_prev, f_prev = _carry(spark, base, last + 1)
+    _, f_prev = _carry(spark, base, last + 1)
     _emit(spark, base, last + 1, f_prev, None)
     row = spark.createDataFrame(
-        [(m_prev, None, 0, True)],
-        "max_bar_time timestamp_ntz, emitted_through timestamp_ntz, late_rows long, flush boolean",
+        [(None, None, None, None, 0, True)],
+        "max_order long, max_value timestamp_ntz, max_value_before timestamp_ntz, "
+        "emitted_through timestamp_ntz, late_rows long, flush boolean",
     )
     epochs.write_epoch(row, base, SUMMARY, last + 1)
 

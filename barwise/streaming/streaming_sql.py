@@ -12,7 +12,7 @@ def counted_bars_sql(interval: str = "1h", lateness_hours: int = 6) -> str:
     return f"""
 SELECT symbol, bar_time, close FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, bar_time ORDER BY fetched_at) AS r FROM (
-    SELECT symbol, bar_time, CASE WHEN isnan(close) THEN NULL ELSE close END AS close, fetched_at,
+    SELECT symbol, bar_time, CASE WHEN (isnan(close) OR close::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE close END AS close, fetched_at,
            max(bar_time) OVER (ORDER BY epoch_us(fetched_at)
                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
     FROM provider_bars WHERE interval = '{interval}'
@@ -38,8 +38,8 @@ SELECT * FROM (
                           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wmax
   FROM (
     SELECT print_id, upper(trim(symbol)) AS symbol, ts, price, size, received_at FROM trade_prints
-    WHERE ts IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND price > 0
-      AND size IS NOT NULL AND NOT isnan(size) AND size > 0
+    WHERE ts IS NOT NULL AND price IS NOT NULL AND NOT (isnan(price) OR price::VARCHAR IN ('nan', '-nan')) AND price > 0
+      AND size IS NOT NULL AND NOT (isnan(size) OR size::VARCHAR IN ('nan', '-nan')) AND size > 0
   )
 ) WHERE wmax IS NULL OR ts >= wmax - INTERVAL 10 MINUTE
 QUALIFY row_number() OVER (PARTITION BY print_id ORDER BY received_at) = 1
@@ -62,11 +62,13 @@ FROM ind
 
 
 BAR_UPSERT_SQL = """
-SELECT symbol, interval, bar_time,
-       arg_max(open, fetched_at) AS open, arg_max(high, fetched_at) AS high, arg_max(low, fetched_at) AS low,
-       arg_max(CASE WHEN isnan(close) THEN NULL ELSE close END, fetched_at) AS close,
-       arg_max(adj_close, fetched_at) AS adj_close, arg_max(volume, fetched_at) AS volume,
-       max(fetched_at) AS fetched_at, min(fetched_at) AS first_fetched_at,
-       count(DISTINCT fetched_at) AS revisions
-FROM provider_bars GROUP BY 1, 2, 3
+SELECT symbol, interval, bar_time, open, high, low,
+       CASE WHEN (isnan(close) OR close::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE close END AS close,
+       adj_close, volume, fetched_at, first_fetched_at, revisions
+FROM (
+  SELECT *, min(fetched_at) OVER k AS first_fetched_at,
+         count(DISTINCT fetched_at) OVER k AS revisions,
+         row_number() OVER (PARTITION BY symbol, interval, bar_time ORDER BY fetched_at DESC) AS r
+  FROM provider_bars WINDOW k AS (PARTITION BY symbol, interval, bar_time)
+) WHERE r = 1
 """

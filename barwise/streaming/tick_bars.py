@@ -42,13 +42,13 @@ SUMMARY = "summary"
 
 
 def _carry(spark: SparkSession, base: str, epoch: int):
+    """(order carry, threshold of closed buckets) before ``epoch``."""
     summary = epochs.read_table(spark, base, SUMMARY)
+    carry = epochs.order_carry(summary, epoch)
     if summary is None:
-        return None, None
-    row = summary.where(F.col("epoch") < epoch).agg(
-        F.max("max_ts").alias("w"), F.max("emitted_through").alias("f")
-    ).first()
-    return row["w"], row["f"]
+        return carry, None
+    f = summary.where(F.col("epoch") < epoch).agg(F.max("emitted_through")).first()[0]
+    return carry, f
 
 
 def _counted(spark: SparkSession, base: str) -> DataFrame | None:
@@ -64,39 +64,45 @@ def _counted(spark: SparkSession, base: str) -> DataFrame | None:
 
 def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta = LATENESS) -> None:
     spark = batch.sparkSession
-    w_prev, f_prev = _carry(spark, base, epoch)
+    carry, f_prev = _carry(spark, base, epoch)
+    # Any print that is not late has ts >= (guaranteed earlier max) - lateness.
+    w_floor = carry[2]
     rows = batch.withColumn("reason", tp.failure_reason()).withColumn("symbol", tp.normalize_symbol()).cache()
     epochs.write_epoch(
         rows.where(F.col("reason").isNotNull()).select("print_id", "symbol", "ts", "received_at", "reason"),
         base, QUARANTINE, epoch,
     )
     valid = rows.where(F.col("reason").isNull()).withColumn("_r", F.unix_micros("received_at"))
-    flagged = epochs.earlier_max(valid, "_r", "ts", w_prev)
+    flagged = epochs.earlier_max(valid, "_r", "ts", carry)
     late = F.col("_earlier_max").isNotNull() & (F.col("ts") < F.col("_earlier_max") - F.lit(lateness))
     flagged = flagged.withColumn("_late", F.coalesce(late, F.lit(False))).cache()
     accepted = flagged.where(~F.col("_late")).dropDuplicates(["print_id"]).withColumn(
         "bar_time", bucket_start("ts", BAR_SECONDS[BAR])
     ).withColumn("day", F.to_date("bar_time"))
     counted = _counted(spark, base)
-    if counted is not None and w_prev is not None:
-        floor_day = F.to_date(F.lit(w_prev - lateness).cast("timestamp_ntz") - F.make_dt_interval(F.lit(1)))
+    if counted is not None and w_floor is not None:
+        floor_day = F.to_date(F.lit(w_floor - lateness).cast("timestamp_ntz") - F.make_dt_interval(F.lit(1)))
         recent = counted.where(F.col("day") >= floor_day).select("print_id")
         accepted = accepted.join(recent, "print_id", "left_anti")
     accepted.select("print_id", "symbol", "ts", "price", "size", "bar_time", "day").write.mode("append").partitionBy(
         "day"
     ).parquet(f"{base}/{COUNTED}")
 
-    stats = flagged.agg(F.max("ts").alias("w"), F.count(F.when(F.col("_late"), 1)).alias("late")).first()
+    stats = epochs.batch_order_stats(flagged, "_r", "ts")
+    late_count = flagged.where("_late").count()
     q_count = rows.where(F.col("reason").isNotNull()).count()
-    w_new = max([v for v in (w_prev, stats["w"]) if v is not None], default=None)
-    # Bucket [s, s + 15m) is closed once W - lateness >= s + 15m.
-    f_new = None
-    if w_new is not None:
-        f_new = (w_new - lateness - timedelta(seconds=BAR_SECONDS[BAR])).replace(tzinfo=None)
+    after = epochs.combine_carry(carry, stats)
+    # Every later print sees at least after[2] as an earlier maximum: a
+    # bucket [s, s + 15m) is closed once after[2] - lateness >= s + 15m.
+    f_new = f_prev
+    if after[2] is not None:
+        candidate = (after[2] - lateness - timedelta(seconds=BAR_SECONDS[BAR])).replace(tzinfo=None)
+        f_new = candidate if f_prev is None else max(f_prev, candidate)
     _emit(spark, base, epoch, f_prev, f_new)
     summary = spark.createDataFrame(
-        [(w_new, f_new, int(stats["late"]), int(q_count), False)],
-        "max_ts timestamp, emitted_through timestamp_ntz, late_prints long, quarantined long, flush boolean",
+        [(stats[0], stats[1], stats[2], f_new, int(late_count), int(q_count), False)],
+        "max_order long, max_value timestamp, max_value_before timestamp, emitted_through timestamp_ntz, "
+        "late_prints long, quarantined long, flush boolean",
     )
     epochs.write_epoch(summary, base, SUMMARY, epoch)
     flagged.unpersist()
@@ -122,11 +128,12 @@ def flush(spark: SparkSession, base: str) -> None:
     """At the end of a finite input: close every remaining bucket."""
     summary = epochs.read_table(spark, base, SUMMARY)
     last = -1 if summary is None else summary.agg(F.max("epoch")).first()[0]
-    w_prev, f_prev = _carry(spark, base, last + 1)
+    _, f_prev = _carry(spark, base, last + 1)
     _emit(spark, base, last + 1, f_prev, None)
     row = spark.createDataFrame(
-        [(w_prev, None, 0, 0, True)],
-        "max_ts timestamp, emitted_through timestamp_ntz, late_prints long, quarantined long, flush boolean",
+        [(None, None, None, None, 0, 0, True)],
+        "max_order long, max_value timestamp, max_value_before timestamp, emitted_through timestamp_ntz, "
+        "late_prints long, quarantined long, flush boolean",
     )
     epochs.write_epoch(row, base, SUMMARY, last + 1)
 
