@@ -1,0 +1,133 @@
+"""Indicators for very long (hot) series, split into parallel blocks.
+
+``add_indicators`` processes a series in one task.  A series whose row count
+exceeds ``split_rows`` is instead cut into blocks of consecutive bars that
+run in parallel:
+
+1. Chunks by time: ``chunk = floor((t - t_min) / width)`` with a width that
+   gives about ``split_rows`` bars per chunk (bars are near-regular in
+   time).  One shuffle on (series, chunk) yields per-chunk row and
+   present-close counts and local ranks.
+2. A small table of chunks gives every row its global position n and
+   running count of present closes (prefix sums over chunks), and groups
+   chunks into blocks of about ``split_rows`` bars.
+3. Each block receives the ``HALO`` bars that precede it.  A
+   second shuffle on (series, block) brings them together; the ordinary
+   window expressions and exponential fold then run per block, and halo
+   rows are dropped.
+
+Rolling windows look back at most 49 bars, so with a halo of 640 bars they
+are exact.  The exponential smoothers forget their start geometrically:
+after 640 bars the start's weight is below (1 - 1/14)**640 < 1e-20, under
+double precision, so starting each block inside its halo gives the
+sequential values.  Position-based masks (RSI from bar 14, MACD after 26
+present closes, signal from the 9th MACD value) use the global counts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+HALO = 640
+
+
+def series_sizes(bars: DataFrame, series_key: Sequence[str], time_col: str) -> DataFrame:
+    """Rows and time span per series (a partial-aggregated count)."""
+    return bars.groupBy(*series_key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(F.unix_micros(F.col(time_col).cast("timestamp"))).alias("_t0"),
+        F.max(F.unix_micros(F.col(time_col).cast("timestamp"))).alias("_t1"),
+    )
+
+
+def split_by_size(
+    bars: DataFrame, series_key: Sequence[str], time_col: str, split_rows: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows of ordinary series, rows of hot series with their sizes, hot
+    series table)."""
+    sizes = series_sizes(bars, series_key, time_col)
+    hot = sizes.where(F.col("_rows") > split_rows)
+    normal = bars.join(hot.select(*series_key), list(series_key), "left_anti")
+    hot_rows = bars.join(hot, list(series_key), "inner")
+    return normal, hot_rows, hot
+
+
+def global_positions(
+    hot_rows: DataFrame, series_key: Sequence[str], time_col: str, close: str, split_rows: int
+) -> DataFrame:
+    """Hot-series rows with global ``n``, ``_present`` (running count of
+    present closes) and ``_block`` (chunks merged into blocks of about
+    ``split_rows`` bars)."""
+    key = list(series_key)
+    t = F.unix_micros(F.col(time_col).cast("timestamp"))
+    width = F.greatest(
+        F.lit(1.0), (F.col("_t1") - F.col("_t0") + F.lit(1)) * F.lit(float(split_rows)) / F.col("_rows")
+    )
+    chunked = hot_rows.withColumn("_chunk", F.floor((t - F.col("_t0")) / width).cast("long"))
+    w_chunk = Window.partitionBy(*key, "_chunk").orderBy(F.col(time_col))
+    ranked = chunked.repartition(*key, "_chunk").select(
+        "*",
+        F.row_number().over(w_chunk).alias("_local"),
+        F.count(F.col(close)).over(w_chunk.rowsBetween(Window.unboundedPreceding, 0)).alias("_local_present"),
+    )
+    chunks = ranked.groupBy(*key, "_chunk").agg(
+        F.count(F.lit(1)).alias("_c_rows"), F.count(F.col(close)).alias("_c_present")
+    )
+    w_series = Window.partitionBy(*key).orderBy("_chunk")
+    before = w_series.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(
+        *key,
+        "_chunk",
+        F.coalesce(F.sum("_c_rows").over(before), F.lit(0)).alias("_n_off"),
+        F.coalesce(F.sum("_c_present").over(before), F.lit(0)).alias("_p_off"),
+        "_c_rows",
+    ).withColumn("_block", F.floor(F.col("_n_off") / F.lit(split_rows)).cast("long"))
+    chunks = chunks.drop("_c_rows")
+    return ranked.join(chunks, [*key, "_chunk"]).select(
+        *[c for c in hot_rows.columns if c not in ("_rows", "_t0", "_t1")],
+        (F.col("_n_off") + F.col("_local")).alias("n"),
+        (F.col("_p_off") + F.col("_local_present")).alias("_present"),
+        "_block",
+    )
+
+
+def with_halos(positioned: DataFrame, series_key: Sequence[str]) -> DataFrame:
+    """Rows tagged with their target block, plus, flagged ``_halo``, copies
+    of the ``HALO`` rows before each block's first row (from however many
+    earlier blocks they span).
+
+    The halo lookup is an equi-join on (series, n // HALO): each block's halo
+    interval touches at most two such buckets, so the block table side has
+    at most two rows per block."""
+    key = list(series_key)
+    own = positioned.withColumn("_target", F.col("_block")).withColumn("_halo", F.lit(False))
+    firsts = positioned.groupBy(*key, "_block").agg(F.min("n").alias("_first"))
+    targets = firsts.where(F.col("_first") > 1).select(
+        *key,
+        F.col("_block").alias("_target"),
+        "_first",
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    F.floor((F.col("_first") - HALO) / HALO),
+                    F.floor((F.col("_first") - 1) / HALO),
+                )
+            )
+        ).alias("_hb"),
+    )
+    halo = (
+        positioned.withColumn("_hb", F.floor(F.col("n") / HALO))
+        .join(targets, [*key, "_hb"])
+        .where((F.col("n") >= F.col("_first") - HALO) & (F.col("n") < F.col("_first")))
+        .drop("_hb", "_first")
+        .withColumn("_halo", F.lit(True))
+    )
+    return own.unionByName(halo)
+
+
+def first_macd_position(positioned: DataFrame, series_key: Sequence[str], warmup: int) -> DataFrame:
+    """Position of the ``warmup``-th present close per series."""
+    return positioned.where(F.col("_present") == warmup).groupBy(*series_key).agg(F.min("n").alias("_n_macd"))

@@ -82,17 +82,61 @@ def add_indicators(
     time_col: str = "bar_time",
     close: str = "close",
     params: IndicatorParams = IndicatorParams(),
+    split_rows: int | None = None,
 ) -> DataFrame:
     """Return ``bars`` with the requested indicator columns appended.
 
-    ``bars`` must hold one row per (series_key, time_col).
+    ``bars`` must hold one row per (series_key, time_col).  With
+    ``split_rows`` set, series longer than that are cut into parallel blocks
+    (``operators.blocked``); shorter ones take the one-task-per-series path.
+    The session setting ``barwise.series.splitRows`` supplies a default.
     """
+    if split_rows is None:
+        conf = bars.sparkSession.conf.get("barwise.series.splitRows", None)
+        split_rows = int(conf) if conf else None
     want = list(dict.fromkeys(columns))
+    if split_rows is None:
+        return _series_path(bars, series_key, want, time_col, close, params, None)
+    from barwise.operators import blocked
+
+    if "backtest" in want or "prev_ema_12" in want:
+        raise ValueError("the crossover rule and EMA lags run on whole series only")
+    normal, hot_rows, _ = blocked.split_by_size(bars, series_key, time_col, split_rows)
+    plain = _series_path(normal, series_key, want, time_col, close, params, None)
+    positioned = blocked.global_positions(hot_rows, series_key, time_col, close, split_rows)
+    sizes = blocked.series_sizes(bars, series_key, time_col).select(*series_key, "_rows")
+    positioned = positioned.join(sizes, list(series_key))
+    haloed = blocked.with_halos(positioned, series_key)
+    hot = _series_path(haloed, series_key, want, time_col, close, params, blocked)
+    hot = hot.where(~F.col("_halo"))
+    if {"macd_signal", "macd_hist"} & set(want):
+        first = blocked.first_macd_position(positioned, series_key, params.slow)
+        hot = hot.join(F.broadcast(first), list(series_key), "left")
+        obs = F.when(F.col("n") >= F.col("_n_macd"), F.col("n") - F.col("_n_macd") + 1).otherwise(F.lit(0))
+        signal = F.when(obs >= params.signal, F.col("_signal"))
+        if "macd_signal" in want:
+            hot = hot.withColumn("macd_signal", signal)
+        if "macd_hist" in want:
+            hot = hot.withColumn("macd_hist", F.col("macd") - signal)
+    keep = plain.columns
+    return plain.unionByName(hot.select(*keep))
+
+
+def _series_path(bars, series_key, want, time_col, close, params, blocked_mod):
+    """Window expressions then the exponential fold, per series (or, with
+    ``blocked_mod``, per block of a hot series with its halo)."""
+    want = list(want)
     unknown = set(want) - {"n", "is_last", "prev_close", "prev_sma_strict", "sma_strict", "bb_m", "bb_h", "bb_l", "sma_20", "sma_50"} - _EXPONENTIAL
     if unknown:
         raise ValueError(f"unknown indicator columns: {sorted(unknown)}")
     p = params
-    w = win.series_window(series_key, time_col)
+    if blocked_mod is None:
+        fold_key = list(series_key)
+        order = time_col
+    else:
+        fold_key = [*series_key, "_target"]
+        order = "n"
+    w = win.series_window(fold_key, order)
     need_exp = bool(_EXPONENTIAL & set(want))
     need_rsi = "rsi_14" in want
     need_macd = bool({"macd", "macd_signal", "macd_hist"} & set(want))
@@ -100,12 +144,17 @@ def add_indicators(
 
     exprs = []
     internal = []
-    if "n" in want or need_rsi:
+    if blocked_mod is None and ("n" in want or need_rsi):
         exprs.append(win.position(w).alias("n"))
         if "n" not in want:
             internal.append("n")
+    if blocked_mod is not None and "n" not in want:
+        internal.append("n")
     if "is_last" in want:
-        exprs.append(F.lead(F.col(time_col), 1).over(w).isNull().alias("is_last"))
+        if blocked_mod is None:
+            exprs.append(F.lead(F.col(time_col), 1).over(w).isNull().alias("is_last"))
+        else:
+            exprs.append((F.col("n") == F.col("_rows")).alias("is_last"))
     if "prev_close" in want:
         exprs.append(win.prev_value(close, w).alias("prev_close"))
     if ("backtest" in want or "prev_sma_strict" in want) and "sma_strict" not in want:
@@ -113,7 +162,6 @@ def add_indicators(
         internal.append("sma_strict")
     if "sma_strict" in want:
         exprs.append(win.sma_strict(close, w, p.sma_window).alias("sma_strict"))
-
     if "sma_20" in want:
         exprs.append(win.sma_partial(close, w, p.sma_window).alias("sma_20"))
     if "sma_50" in want:
@@ -123,8 +171,9 @@ def add_indicators(
         for name, expr in (("bb_m", mid), ("bb_h", upper), ("bb_l", lower)):
             if name in want:
                 exprs.append(expr.alias(name))
-    if need_macd:
+    if need_macd and blocked_mod is None:
         exprs.append(win.present_count(close, w).alias("_present"))
+    if need_macd:
         internal.append("_present")
     if need_rsi:
         gain, loss = win.gain_loss(close, w)
@@ -153,15 +202,16 @@ def add_indicators(
             macd_spec = ("ema_12", "ema_26", "_present", p.slow)
             if need_signal:
                 smoothers.append(Smoother("_signal", "macd", span_alpha(p.signal)))
-                counts.append("macd")
+                if blocked_mod is None:
+                    counts.append("macd")
         if need_rsi:
             smoothers.append(Smoother("_up", "_gain", 1.0 / p.rsi_window))
             smoothers.append(Smoother("_down", "_loss", 1.0 / p.rsi_window))
             internal += ["_up", "_down"]
         out = exponential_fold(
-            out, series_key, time_col, smoothers, macd=macd_spec, counts=counts, lags=lags, crossover=cross
+            out, fold_key, order, smoothers, macd=macd_spec, counts=counts, lags=lags, crossover=cross
         )
-        if need_signal:
+        if need_signal and blocked_mod is None:
             internal += ["_signal", "macd_obs"]
             out = out.withColumn(
                 "macd_signal", F.when(F.col("macd_obs") >= p.signal, F.col("_signal"))
@@ -177,6 +227,13 @@ def add_indicators(
                 ),
             )
             out = out.withColumn("rsi_14", rsi)
-        drop = [c for c in ("ema_12", "ema_26", "macd", "macd_signal") if c not in want and c in out.columns]
+        drop = [c for c in ("ema_12", "ema_26", "macd") if c not in want and c in out.columns]
+        if blocked_mod is None and "macd_signal" not in want:
+            drop.append("macd_signal")
         internal += drop
+    if blocked_mod is not None:
+        # The caller still needs these to finish the hot rows.
+        keep = {"_halo", "_signal", "macd", "n", "_present"}
+        internal = [c for c in internal if c not in keep]
+        return out.drop(*[c for c in dict.fromkeys(internal) if c in out.columns])
     return out.drop(*[c for c in dict.fromkeys(internal) if c in out.columns])

@@ -1,0 +1,43 @@
+"""Hot-series path: series longer than the split threshold are computed in
+parallel blocks with a warm-up halo and must give the same indicators as
+the one-task-per-series path (checked against the reference SQL)."""
+
+from __future__ import annotations
+
+import pytest
+
+from barwise.plans import daily, features, features_sql, indicator_sql
+from compare import assert_same, duck
+
+CASES = [
+    (features.daily_feature_table, features_sql.DAILY_FEATURE_TABLE_SQL, ["symbol", "bar_time"]),
+    (features.feature_table, features_sql.FEATURE_TABLE_SQL, ["symbol", "interval", "bar_time"]),
+    (features.signal_indicators, features_sql.SIGNAL_INDICATORS_SQL, ["symbol", "interval", "bar_time"]),
+    (daily.overview, indicator_sql.OVERVIEW_SQL, ["symbol"]),
+    (daily.bar_index, indicator_sql.BAR_INDEX_SQL, ["symbol", "bar_time"]),
+]
+
+
+@pytest.fixture()
+def split_mode(spark):
+    spark.conf.set("barwise.series.splitRows", "650")
+    yield
+    spark.conf.unset("barwise.series.splitRows")
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
+def test_split_series_match_reference(spark, split_mode, request, root_name, job, sql, key):
+    root = request.getfixturevalue(root_name)
+    assert_same(job(spark, root), duck(root, sql), key)
+
+
+def test_split_plan_shuffles_by_block(spark, split_mode, sf001):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        features.daily_feature_table(spark, sf001).explain()
+    plan = out.getvalue()
+    assert "_target" in plan and "_chunk" in plan
