@@ -83,10 +83,13 @@ def add_indicators(
     close: str = "close",
     params: IndicatorParams = IndicatorParams(),
     split_rows: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Return ``bars`` with the requested indicator columns appended.
 
-    ``bars`` must hold one row per (series_key, time_col).  With
+    ``bars`` must hold one row per (series_key, time_col).  ``keep`` limits
+    the other columns carried along (the Python fold cannot prune unused
+    columns itself, so naming them saves Arrow transfer).  With
     ``split_rows`` set, series longer than that are cut into parallel blocks
     (``operators.blocked``); shorter ones take the one-task-per-series path.
     The session setting ``barwise.series.splitRows`` supplies a default.
@@ -95,6 +98,8 @@ def add_indicators(
         conf = bars.sparkSession.conf.get("barwise.series.splitRows", None)
         split_rows = int(conf) if conf else None
     want = list(dict.fromkeys(columns))
+    if keep is not None:
+        bars = bars.select(*dict.fromkeys([*series_key, time_col, close, *keep]))
     if split_rows is None:
         return _series_path(bars, series_key, want, time_col, close, params, None)
     from barwise.operators import blocked

@@ -45,7 +45,7 @@ def balances(per_bar: DataFrame, key: Sequence[str], initial: float = INITIAL_BA
 
 
 def _daily_rule(spark: SparkSession, root: str) -> DataFrame:
-    return crossover_bars(_daily(spark, root), ["symbol"])
+    return crossover_bars(_daily(spark, root).select("symbol", "bar_time", "close"), ["symbol"])
 
 
 def position(spark: SparkSession, root: str) -> DataFrame:

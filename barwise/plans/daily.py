@@ -29,8 +29,10 @@ def _daily(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFra
     return provider.daily_series(spark, root, extra=extra)
 
 
-def _with(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    return add_indicators(_daily(spark, root), KEY, columns)
+def _with(spark: SparkSession, root: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Daily bars with indicator ``columns``; of the bar columns only
+    symbol, bar_time, close and ``keep`` are carried."""
+    return add_indicators(_daily(spark, root), KEY, columns, keep=list(keep))
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +164,7 @@ def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
     """OHLC with the strict 20-bar mean and the 12-bar EMA on every bar."""
-    df = _with(spark, root, ["sma_strict", "ema_12"])
+    df = _with(spark, root, ["sma_strict", "ema_12"], keep=["open", "high", "low"])
     return df.select(*BAR, "open", "high", "low", "close", F.col("sma_strict").alias("sma_20"), "ema_12")
 
 
@@ -233,7 +235,7 @@ def latest_values(df: DataFrame, columns: Sequence[str], key: Sequence[str] = KE
 
 def latest_bar(spark: SparkSession, root: str) -> DataFrame:
     """Values of each symbol's last bar, NULLs included."""
-    df = _with(spark, root, ["is_last", "sma_strict", "ema_12", "rsi_14"])
+    df = _with(spark, root, ["is_last", "sma_strict", "ema_12", "rsi_14"], keep=["volume"])
     return df.where("is_last").select(
         "symbol", "bar_time", "close", "volume", "ema_12", F.col("sma_strict").alias("sma_20"), "rsi_14"
     )
@@ -264,7 +266,7 @@ def overview_frame(bars: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 def overview(spark: SparkSession, root: str) -> DataFrame:
     """Latest overview of every symbol: price, change, volume, trend,
     momentum, RSI zone, signal and their display texts."""
-    df = _with(spark, root, ["is_last", "prev_close", "sma_strict", "ema_12", "rsi_14"]).withColumnRenamed(
+    df = _with(spark, root, ["is_last", "prev_close", "sma_strict", "ema_12", "rsi_14"], keep=["volume"]).withColumnRenamed(
         "sma_strict", "sma_20"
     )
     ov = overview_frame(df)

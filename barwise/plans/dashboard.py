@@ -79,25 +79,27 @@ def require_bars(spark: SparkSession, root: str) -> DataFrame:
     return missing_bars(req, assets, bars)
 
 
-def _request_indicators(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+def _request_indicators(spark: SparkSession, root: str, columns: list[str], keep: list[str]) -> DataFrame:
     ensure_utc(spark)
     valid = valid_requests(_requests(spark, root), _assets(spark, root))
     bars = request_bars(valid, _provider_rows(spark, root))
     from barwise.operators.indicators import add_indicators
 
-    return add_indicators(bars, ["request_id"], columns).withColumnRenamed("sma_strict", "sma_20")
+    return add_indicators(bars, ["request_id"], columns, keep=keep).withColumnRenamed("sma_strict", "sma_20")
 
 
 def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
     """Overview tiles of every request that gets bars, from its last bar."""
-    df = _request_indicators(spark, root, ["is_last", "prev_close", "sma_strict", "ema_12", "rsi_14"])
+    df = _request_indicators(
+        spark, root, ["is_last", "prev_close", "sma_strict", "ema_12", "rsi_14"], keep=["symbol", "volume"]
+    )
     ov = overview_frame(df, key=["request_id", "symbol"])
     return ov
 
 
 def dashboard_chart(spark: SparkSession, root: str) -> DataFrame:
     """Candlestick series of every request with strict SMA 20 and EMA 12."""
-    df = _request_indicators(spark, root, ["sma_strict", "ema_12"])
+    df = _request_indicators(spark, root, ["sma_strict", "ema_12"], keep=["symbol", "open", "high", "low"])
     return df.select("request_id", "symbol", "bar_time", "open", "high", "low", "close", "sma_20", "ema_12")
 
 
@@ -106,7 +108,7 @@ def dashboard_backtest(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     valid = valid_requests(_requests(spark, root), _assets(spark, root))
     bars = request_bars(valid, _provider_rows(spark, root))
-    per_bar = crossover_bars(bars, ["request_id"])
+    per_bar = crossover_bars(bars.select("request_id", "symbol", "bar_time", "close"), ["request_id"])
     return balances(per_bar, ["request_id", "symbol"]).select("request_id", "symbol", "final_balance", "trades")
 
 
@@ -142,7 +144,7 @@ def period_sweep_backtest(spark: SparkSession, root: str, as_of=None) -> DataFra
     sweep = sweep.withColumn("request_id", F.concat_ws("|", "symbol", "interval", "period"))
     valid = valid_requests(sweep.drop("symbol"), _assets(spark, root))
     bars = request_bars(valid, rows)
-    per_bar = crossover_bars(bars, ["request_id"])
+    per_bar = crossover_bars(bars.select("request_id", "bar_time", "close"), ["request_id"])
     result = per_bar.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("bars"),
         (F.lit(INITIAL_BALANCE) + F.coalesce(F.sum("pnl"), F.lit(0.0))).alias("final_balance"),

@@ -21,6 +21,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import functions as F
 
 from barwise.session import ensure_utc, new_output_path
@@ -44,11 +45,19 @@ def _carry(spark: SparkSession, base: str, epoch: int):
     return carry, f
 
 
-def _counted(spark: SparkSession, base: str) -> DataFrame | None:
-    df = epochs.read_table(spark, base, COUNTED)
-    if df is None:
-        return None
-    # A retried batch may have written its rows twice; they are identical.
+def _counted(spark: SparkSession, base: str, after=None) -> DataFrame | None:
+    """Counted bars (optionally only those after ``after``), read from a
+    table partitioned by UTC day so the time cut prunes whole days.  A
+    retried batch may have appended its rows twice; they are identical."""
+    try:
+        df = spark.read.parquet(f"{base}/{COUNTED}")
+    except (AnalysisException, IllegalArgumentException) as err:
+        if any(m in str(err) for m in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")):
+            return None
+        raise
+    if after is not None:
+        cut = F.lit(after).cast("timestamp_ntz")
+        df = df.where((F.col("day") >= F.to_date(cut)) & (F.col("bar_time") > cut))
     return df.dropDuplicates(["symbol", "bar_time"])
 
 
@@ -67,11 +76,14 @@ def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta)
     accepted = flagged.where(~F.col("_late"))
     first = Window.partitionBy("symbol", "bar_time").orderBy("_f")
     accepted = accepted.withColumn("_r", F.row_number().over(first)).where("_r = 1")
-    counted = _counted(spark, base)
+    # An accepted row has bar_time > (guaranteed earlier max) - lateness, so
+    # earlier counted bars at or before that cut cannot be its duplicates.
+    floor = carry[2] - lateness if carry[2] is not None else None
+    counted = _counted(spark, base, after=floor)
     if counted is not None:
-        accepted = accepted.join(counted.where(F.col("epoch") < epoch), ["symbol", "bar_time"], "left_anti")
-    new_rows = accepted.select("symbol", "bar_time", "close", "fetched_at")
-    epochs.write_epoch(new_rows, base, COUNTED, epoch)
+        accepted = accepted.join(counted.select("symbol", "bar_time"), ["symbol", "bar_time"], "left_anti")
+    new_rows = accepted.select("symbol", "bar_time", "close", "fetched_at", F.to_date("bar_time").alias("day"))
+    new_rows.write.mode("append").partitionBy("day").parquet(f"{base}/{COUNTED}")
 
     stats = epochs.batch_order_stats(flagged, "_f", "bar_time")
     late_count = flagged.where("_late").count()
@@ -94,14 +106,12 @@ def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta)
 
 def _emit(spark: SparkSession, base: str, epoch: int, f_prev, f_new) -> None:
     """Write the counted bars that became final: bar_time in (f_prev, f_new]."""
-    counted = _counted(spark, base)
-    if counted is None:
+    final = _counted(spark, base, after=f_prev)
+    if final is None:
         return
-    final = counted
-    if f_prev is not None:
-        final = final.where(F.col("bar_time") > F.lit(f_prev).cast("timestamp_ntz"))
     if f_new is not None:
-        final = final.where(F.col("bar_time") <= F.lit(f_new).cast("timestamp_ntz"))
+        cut = F.lit(f_new).cast("timestamp_ntz")
+        final = final.where((F.col("day") <= F.to_date(cut)) & (F.col("bar_time") <= cut))
     epochs.write_epoch(final.select("symbol", "bar_time", "close"), base, FINAL, epoch)
 
 
