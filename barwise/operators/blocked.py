@@ -131,3 +131,54 @@ def with_halos(positioned: DataFrame, series_key: Sequence[str]) -> DataFrame:
 def first_macd_position(positioned: DataFrame, series_key: Sequence[str], warmup: int) -> DataFrame:
     """Position of the ``warmup``-th present close per series."""
     return positioned.where(F.col("_present") == warmup).groupBy(*series_key).agg(F.min("n").alias("_n_macd"))
+
+
+def crossover_columns(
+    rows: DataFrame, series_key: Sequence[str], close: str = "close", time_col: str = "bar_time"
+) -> DataFrame:
+    """The long-only EMA-over-strict-SMA rule on blocked rows (columns
+    ``n``, ``_target`` block, ``ema_12``, ``sma_strict``, ``close``, halo
+    rows removed): ``position``, ``step``, ``entry_price``, ``entry_time``
+    (from ``time_col`` = bar_time) and ``pnl``.
+
+    The position is the last strict comparison seen, so each block needs
+    only the last decision and the last entry of the blocks before it: two
+    "last non-null" carries over the small table of blocks."""
+    key = list(series_key)
+    w = Window.partitionBy(*key, "_target").orderBy("n")
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    want = F.when(F.col("ema_12") > F.col("sma_strict"), F.lit(1)).when(
+        F.col("ema_12") < F.col("sma_strict"), F.lit(0)
+    )
+    staged = rows.withColumn("_want", want).withColumn(
+        "_local_pos", F.last("_want", ignorenulls=True).over(run)
+    )
+    blocks = staged.groupBy(*key, "_target").agg(
+        F.max_by("_local_pos", "n").alias("_end_pos"),
+    )
+    prior = Window.partitionBy(*key).orderBy("_target").rowsBetween(Window.unboundedPreceding, -1)
+    carries = blocks.select(*key, "_target", F.last("_end_pos", ignorenulls=True).over(prior).alias("_pos_in"))
+    with_pos = staged.join(carries, [*key, "_target"]).withColumn(
+        "position", F.coalesce(F.col("_local_pos"), F.col("_pos_in"), F.lit(0)).cast("int")
+    )
+    prev_pos = F.coalesce(F.lag("position", 1).over(w), F.col("_pos_in"), F.lit(0))
+    stepped = with_pos.withColumn("step", (F.col("position") - prev_pos).cast("int"))
+    entry_px = F.when(F.col("step") == 1, F.col(close))
+    entry_t = F.when(F.col("step") == 1, F.col(time_col))
+    stepped = stepped.withColumn("_local_px", F.last(entry_px, ignorenulls=True).over(run)).withColumn(
+        "_local_t", F.last(entry_t, ignorenulls=True).over(run)
+    )
+    ends = stepped.groupBy(*key, "_target").agg(
+        F.max_by(F.struct("_local_px", "_local_t"), "n").alias("_end"),
+    )
+    entry_carry = ends.select(
+        *key,
+        "_target",
+        F.last(F.col("_end._local_px"), ignorenulls=True).over(prior).alias("_px_in"),
+        F.last(F.col("_end._local_t"), ignorenulls=True).over(prior).alias("_t_in"),
+    )
+    out = stepped.join(entry_carry, [*key, "_target"]).withColumn(
+        "entry_price", F.coalesce("_local_px", "_px_in")
+    ).withColumn("entry_time", F.coalesce("_local_t", "_t_in"))
+    out = out.withColumn("pnl", F.when(F.col("step") == -1, F.col(close) - F.col("entry_price")))
+    return out.drop("_want", "_local_pos", "_pos_in", "_local_px", "_local_t", "_px_in", "_t_in")

@@ -104,8 +104,12 @@ def add_indicators(
         return _series_path(bars, series_key, want, time_col, close, params, None)
     from barwise.operators import blocked
 
-    if "backtest" in want or "prev_ema_12" in want:
-        raise ValueError("the crossover rule and EMA lags run on whole series only")
+    backtest = "backtest" in want
+    if backtest:
+        want = [c for c in want if c != "backtest"]
+        for c in ("n", "sma_strict", "ema_12"):
+            if c not in want:
+                want.append(c)
     normal, hot_rows, _ = blocked.split_by_size(bars, series_key, time_col, split_rows)
     plain = _series_path(normal, series_key, want, time_col, close, params, None)
     positioned = blocked.global_positions(hot_rows, series_key, time_col, close, split_rows)
@@ -123,6 +127,10 @@ def add_indicators(
             hot = hot.withColumn("macd_signal", signal)
         if "macd_hist" in want:
             hot = hot.withColumn("macd_hist", F.col("macd") - signal)
+    if backtest:
+        plain_cols = [c for c in columns if c != "backtest"]
+        plain = _series_path(normal, series_key, list(dict.fromkeys([*plain_cols, "backtest"])), time_col, close, params, None)
+        hot = blocked.crossover_columns(hot, series_key, close, time_col)
     keep = plain.columns
     return plain.unionByName(hot.select(*keep))
 

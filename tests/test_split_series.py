@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from barwise.plans import daily, features, features_sql, indicator_sql
+from barwise.plans import backtest, backtest_sql, daily, features, features_sql, indicator_sql
 from compare import assert_same, duck
 
 CASES = [
@@ -15,6 +15,11 @@ CASES = [
     (features.signal_indicators, features_sql.SIGNAL_INDICATORS_SQL, ["symbol", "interval", "bar_time"]),
     (daily.overview, indicator_sql.OVERVIEW_SQL, ["symbol"]),
     (daily.bar_index, indicator_sql.BAR_INDEX_SQL, ["symbol", "bar_time"]),
+    (daily.signal_changes, indicator_sql.SIGNAL_CHANGES_SQL, ["symbol", "bar_time"]),
+    (backtest.position, backtest_sql.POSITION_SQL, ["symbol", "bar_time"]),
+    (backtest.entry_price, backtest_sql.ENTRY_PRICE_SQL, ["symbol", "bar_time"]),
+    (backtest.trade_list, backtest_sql.TRADE_LIST_SQL, ["symbol", "entry_time"]),
+    (backtest.crossover_backtest, backtest_sql.CROSSOVER_BACKTEST_SQL, ["symbol"]),
 ]
 
 
