@@ -43,6 +43,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.operators import windows as win
+from barwise.session import SPLIT_ROWS_SETTING
 from barwise.operators.smoothing import Crossover, Smoother, exponential_fold, span_alpha
 
 FEATURE_COLUMNS = (
@@ -92,10 +93,11 @@ def add_indicators(
     columns itself, so naming them saves Arrow transfer).  With
     ``split_rows`` set, series longer than that are cut into parallel blocks
     (``operators.blocked``); shorter ones take the one-task-per-series path.
-    The session setting ``barwise.series.splitRows`` supplies a default.
+    The session setting ``barwise.series.splitRows`` supplies a default
+    (``session.build_session`` sets it for cluster sessions).
     """
     if split_rows is None:
-        conf = bars.sparkSession.conf.get("barwise.series.splitRows", None)
+        conf = bars.sparkSession.conf.get(SPLIT_ROWS_SETTING, None)
         split_rows = int(conf) if conf else None
     want = list(dict.fromkeys(columns))
     if keep is not None:

@@ -12,6 +12,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+# Series longer than this many bars are split into parallel blocks (see
+# operators.blocked).  Set on clusters by build_session; local runs leave it
+# unset, since checking sizes adds a few small stages to every job.
+SPLIT_ROWS_SETTING = "barwise.series.splitRows"
+CLUSTER_SPLIT_ROWS = 5_000_000
 
 
 def build_session(
@@ -39,6 +44,8 @@ def build_session(
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master is None or not master.startswith("local"):
+        conf[SPLIT_ROWS_SETTING] = str(CLUSTER_SPLIT_ROWS)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
