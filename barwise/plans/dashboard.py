@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.functions import formatting, labels, periods
+from barwise.functions import labels, periods
 from barwise.operators import windows as win
 from barwise.operators.requests import missing_bars, request_bars, resolve_labels, valid_requests
 from barwise.operators.ttl_cache import mark_fetches
