@@ -2,8 +2,9 @@
 
 Every micro-batch writes its outputs under ``<table>/epoch=<batch id>``
 with overwrite, so re-running a batch after a failure replaces its own
-output instead of adding to it.  Small per-batch summaries (running maxima,
-counts) are read back from the epochs before the current one.
+output instead of adding to it.  Each batch also writes a one-row summary
+holding the cumulative carry (running maxima, emitted threshold); the next
+batch reads only its predecessor's summary.
 """
 
 from __future__ import annotations
@@ -48,26 +49,31 @@ def batch_order_stats(rows: DataFrame, order_us: str, value: str) -> tuple:
     return top, row["v"], row["vb"]
 
 
-def order_carry(summary: DataFrame | None, epoch: int) -> tuple:
-    """Combine the summaries of the epochs before ``epoch`` into
-    (last order value r, greatest value, greatest value among rows ordered
-    strictly before r).  Rows of the next batch that share order r with
-    earlier rows must not see those rows as strictly earlier."""
-    if summary is None:
-        return None, None, None
-    prior = summary.where(F.col("epoch") < epoch)
-    r_last = prior.agg(F.max("max_order")).first()[0]
-    if r_last is None:
-        return None, None, None
-    row = prior.agg(
-        F.max("max_value").alias("m"),
-        F.max(F.when(F.col("max_order") < F.lit(r_last), F.col("max_value")).otherwise(F.col("max_value_before"))).alias("mb"),
-    ).first()
-    return r_last, row["m"], row["mb"]
+def latest_summary(spark: SparkSession, base: str, table: str, epoch: int):
+    """The summary row of the newest epoch before ``epoch``, or None.
+
+    Micro-batch ids are consecutive, so this normally reads one small file
+    (``epoch - 1``); only when that one is missing does it list the table."""
+    if epoch <= 0:
+        return None
+    try:
+        return spark.read.parquet(epoch_path(base, table, epoch - 1)).first()
+    except (AnalysisException, IllegalArgumentException) as err:
+        missing = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "must be a directory")
+        if not any(m in str(err) for m in missing):
+            raise
+    df = read_table(spark, base, table)
+    if df is None:
+        return None
+    return df.where(F.col("epoch") < epoch).orderBy(F.col("epoch").desc()).limit(1).first()
 
 
 def combine_carry(carry: tuple, batch: tuple) -> tuple:
-    """Carry after adding one batch's ``batch_order_stats``."""
+    """Carry after adding one batch's ``batch_order_stats``.
+
+    A carry is (last order value r, greatest value, greatest value among
+    rows ordered strictly before r): rows of a later batch that share order
+    r with earlier rows must not see those rows as strictly earlier."""
     r0, m0, b0 = carry
     r1, m1, b1 = batch
     if r1 is None:
@@ -88,7 +94,7 @@ def combine_carry(carry: tuple, batch: tuple) -> tuple:
 def earlier_max(rows: DataFrame, order_us: str, value: str, carry: tuple, bucket_us: int = 60_000_000) -> DataFrame:
     """Append ``_earlier_max``: the greatest ``value`` among rows whose
     ``order_us`` is strictly smaller, in this batch or (through ``carry``,
-    see ``order_carry``) in earlier batches.
+    see ``combine_carry``) in earlier batches.
 
     Two levels keep it parallel: a range window inside fixed time buckets,
     plus a running maximum over the (small) table of bucket maxima."""

@@ -36,13 +36,12 @@ SUMMARY = "summary"
 
 
 def _carry(spark: SparkSession, base: str, epoch: int):
-    """(order carry, threshold of emitted bars) before ``epoch``."""
-    summary = epochs.read_table(spark, base, SUMMARY)
-    carry = epochs.order_carry(summary, epoch)
-    if summary is None:
-        return carry, None
-    f = summary.where(F.col("epoch") < epoch).agg(F.max("emitted_through")).first()[0]
-    return carry, f
+    """(order carry, threshold of emitted output) before ``epoch``, from the
+    cumulative summary the previous batch wrote."""
+    row = epochs.latest_summary(spark, base, SUMMARY, epoch)
+    if row is None:
+        return (None, None, None), None
+    return (row["max_order"], row["max_value"], row["max_value_before"]), row["emitted_through"]
 
 
 def _counted(spark: SparkSession, base: str, after=None) -> DataFrame | None:
@@ -96,7 +95,7 @@ def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta)
         f_new = candidate if f_prev is None else max(f_prev, candidate)
     _emit(spark, base, epoch, f_prev, f_new)
     summary = spark.createDataFrame(
-        [(stats[0], stats[1], stats[2], f_new, int(late_count), False)],
+        [(after[0], after[1], after[2], f_new, int(late_count), False)],
         "max_order long, max_value timestamp_ntz, max_value_before timestamp_ntz, "
         "emitted_through timestamp_ntz, late_rows long, flush boolean",
     )
@@ -119,10 +118,10 @@ def flush(spark: SparkSession, base: str) -> None:
     """At the end of a finite input: emit every counted bar not yet final."""
     summary = epochs.read_table(spark, base, SUMMARY)
     last = -1 if summary is None else summary.agg(F.max("epoch")).first()[0]
-    _, f_prev = _carry(spark, base, last + 1)
+    carry, f_prev = _carry(spark, base, last + 1)
     _emit(spark, base, last + 1, f_prev, None)
     row = spark.createDataFrame(
-        [(None, None, None, None, 0, True)],
+        [(carry[0], carry[1], carry[2], f_prev, 0, True)],
         "max_order long, max_value timestamp_ntz, max_value_before timestamp_ntz, "
         "emitted_through timestamp_ntz, late_rows long, flush boolean",
     )
