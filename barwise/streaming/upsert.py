@@ -7,7 +7,9 @@ count; copies of one fetch count once).  In update mode every micro-batch
 emits the keys it touched with their complete new values; ``foreachBatch``
 writes those rows as the batch's change set (replacing it on a retry).
 The current table is the newest change per key, so re-running a batch or
-splitting the input differently gives the same table.
+splitting the input differently gives the same table.  ``compact`` writes
+a snapshot of the table so that reads start from it instead of from the
+first change set.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from barwise.sources.tables import stream_path, table_path
 from barwise.streaming import epochs
 
 CHANGES = "changes"
+SNAPSHOTS = "snapshots"
 VALUES = ("open", "high", "low", "close", "adj_close", "volume")
 
 
@@ -55,16 +58,45 @@ def start(rows: DataFrame, base: str, trigger: dict | None = None):
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _latest_snapshot(spark: SparkSession, base: str):
+    """(epoch, rows) of the newest compacted snapshot, or (None, None)."""
+    snaps = epochs.read_table(spark, base, SNAPSHOTS)
+    if snaps is None:
+        return None, None
+    top = snaps.agg(F.max("epoch")).first()[0]
+    return top, snaps.where(F.col("epoch") == top)
+
+
 def current_table(spark: SparkSession, base: str) -> DataFrame:
-    """The bar table: the newest change of every key."""
-    changes = epochs.read_table(spark, base, CHANGES)
+    """The bar table: the newest change of every key, read from the latest
+    compacted snapshot plus the change sets written after it (the epoch
+    filter prunes older change sets)."""
     cols = [*VALUES, "fetched_at", "first_fetched_at", "revisions"]
+    snap_epoch, snapshot = _latest_snapshot(spark, base)
+    changes = epochs.read_table(spark, base, CHANGES)
+    if snap_epoch is not None:
+        changes = changes.where(F.col("epoch") > snap_epoch).unionByName(snapshot)
     latest = changes.groupBy(*BAR_KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), "epoch").alias("r")
     )
     return latest.select(*BAR_KEY, *[F.col("r")[c].alias(c) for c in cols])
 
 
+def compact(spark: SparkSession, base: str) -> None:
+    """Write the current table as a snapshot at the newest change epoch, so
+    later reads skip every change set before it.  Safe to run while the
+    stream runs: a snapshot only summarises committed change sets."""
+    changes = epochs.read_table(spark, base, CHANGES)
+    if changes is None:
+        return
+    top = changes.agg(F.max("epoch")).first()[0]
+    snap_epoch, _ = _latest_snapshot(spark, base)
+    if snap_epoch is not None and snap_epoch >= top:
+        return
+    table = current_table(spark, base)
+    epochs.write_epoch(table, base, SNAPSHOTS, top)
+
+
 def provider_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)

@@ -95,7 +95,13 @@ def test_bar_upsert_equal_batch_across_restart(spark, request, root_name):
     def start(folder):
         return upsert.start(upsert.provider_stream(spark, folder, max_files=1), base)
 
-    _run_in_two_parts(files, start, 2)
+    folder = tempfile.mkdtemp(prefix="barwise-landing-")
+    _landing(files, 2, folder)
+    start(folder).awaitTermination()
+    # Compact half-way, then stream the rest: reads start from the snapshot.
+    upsert.compact(spark, base)
+    _landing(files, len(files), folder)
+    start(folder).awaitTermination()
     got = upsert.current_table(spark, base)
     exp = duck(root, streaming_sql.BAR_UPSERT_SQL)
     assert_same(got.select(*exp.columns), exp, ["symbol", "interval", "bar_time"])
