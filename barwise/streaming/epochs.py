@@ -91,15 +91,21 @@ def combine_carry(carry: tuple, batch: tuple) -> tuple:
     return r0, m, b0
 
 
-def earlier_max(rows: DataFrame, order_us: str, value: str, carry: tuple, bucket_us: int = 60_000_000) -> DataFrame:
+def earlier_max(rows: DataFrame, order_us: str, value: str, carry: tuple, buckets: int = 256) -> DataFrame:
     """Append ``_earlier_max``: the greatest ``value`` among rows whose
     ``order_us`` is strictly smaller, in this batch or (through ``carry``,
     see ``combine_carry``) in earlier batches.
 
-    Two levels keep it parallel: a range window inside fixed time buckets,
-    plus a running maximum over the (small) table of bucket maxima."""
+    Two levels keep it parallel and balanced: rows fall into ``buckets``
+    ranges cut at approximate quantiles of ``order_us`` (so a burst of
+    arrivals is split too); a range window runs inside each bucket, and a
+    running maximum over the small table of bucket maxima covers the rest."""
     r_last, m_all, m_before = carry
-    b = F.floor(F.col(order_us) / F.lit(bucket_us))
+    qs = [i / buckets for i in range(1, buckets)]
+    # A fixed number of cut points (a small summary, not the data).
+    cuts = rows.select(F.percentile_approx(F.col(order_us), qs, 10 * buckets)).first()[0] or []
+    bounds = F.array(*[F.lit(int(c)) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<bigint>")
+    b = F.size(F.filter(bounds, lambda x: x <= F.col(order_us)))
     staged = rows.withColumn("_b", b)
     within = F.max(value).over(
         Window.partitionBy("_b").orderBy(F.col(order_us)).rangeBetween(Window.unboundedPreceding, -1)
