@@ -3,11 +3,15 @@
 Per cache key, in request-time order, the first request fetches; a later
 request fetches when it comes at least ``ttl`` after the key's latest fetch
 and is served from the cache otherwise.  Whether a request fetches depends
-on the previous *fetch*, not the previous request, so this is a fold:
-requests are hash-partitioned by key and sorted, and ``mapInPandas`` walks
-each partition.  Within a batch the fold jumps from fetch to fetch with a
-binary search (``searchsorted``), so the Python work is per fetch, not per
-request; the key's latest fetch time is carried into the next batch.
+on the previous *fetch*, not the previous request, so this is a fold.
+
+- ``mark_fetches`` flags every request: requests are hash-partitioned by
+  key and sorted, and ``mapInPandas`` walks each partition, jumping from
+  fetch to fetch with a binary search and carrying the key's latest fetch
+  into the next Arrow batch.  One key is one task.
+- ``count_fetches_blocked`` counts fetches per key with the key's requests
+  cut into time blocks that run in parallel (a popular key is spread over
+  many tasks); only a small candidate table per block is replayed in order.
 """
 
 from __future__ import annotations
@@ -88,3 +92,145 @@ def mark_fetches(
             yield pdf.assign(fetch=fetch)
 
     return staged.mapInPandas(fold, schema).drop("_t")
+
+
+def _block_candidates(times: np.ndarray, ttl: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For one block's sorted request times: every request that can be the
+    block's first fetch (those within ``ttl`` of the first request, and the
+    first one after that), with the last fetch and fetch count of the chain
+    that starts there."""
+    limit = int(np.searchsorted(times, times[0] + ttl, side="left"))
+    cand = np.arange(min(limit + 1, len(times)))
+    last = times[cand].copy()
+    count = np.ones(len(cand), dtype=np.int64)
+    cur = cand.copy()
+    active = np.ones(len(cand), dtype=bool)
+    while active.any():
+        nxt = np.searchsorted(times, times[cur] + ttl, side="left")
+        active = nxt < len(times)
+        cur = np.where(active, nxt, cur)
+        last = np.where(active, times[np.minimum(cur, len(times) - 1)], last)
+        count = count + active.astype(np.int64)
+    return times[cand], last, count
+
+
+def count_fetches_blocked(
+    requests: DataFrame,
+    key: Sequence[str],
+    time_col: str,
+    tie_col: str,
+    ttl_seconds: int = 300,
+    block_ttls: int = 64,
+) -> DataFrame:
+    """Requests and fetches per cache key, with a key's requests cut into
+    time blocks of ``block_ttls`` lifetimes that are replayed in parallel.
+
+    A block's outcome depends on the fetch before it only through which
+    request becomes its first fetch, and only requests within one lifetime
+    of the block's first request (plus the next one) can be that.  Stage 1
+    walks the chain from every such candidate (vectorised, per block);
+    stage 2 replays each key over its blocks' candidate tables, which hold
+    about 1/``block_ttls`` of the requests."""
+    k = list(key)
+    ttl = int(ttl_seconds) * 1_000_000
+    block_us = ttl * int(block_ttls)
+    staged = (
+        requests.select(*k, F.unix_micros(F.col(time_col)).alias("_t"), F.col(tie_col).alias("_tie"))
+        .withColumn("_blk", F.floor(F.col("_t") / F.lit(block_us)).cast("long"))
+        .repartition(*k, "_blk")
+        .sortWithinPartitions(*k, "_blk", "_t", "_tie")
+    )
+    cand_schema = T.StructType(
+        [staged.schema[c] for c in k]
+        + [
+            T.StructField("_blk", T.LongType()),
+            T.StructField("_cand", T.LongType()),
+            T.StructField("_exit", T.LongType()),
+            T.StructField("_n", T.LongType()),
+        ]
+    )
+    group_cols = [*k, "_blk"]
+
+    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[pd.DataFrame] = []
+
+        def flush(frames):
+            pdf = pd.concat(frames)
+            times = pdf["_t"].to_numpy(dtype=np.int64)
+            cand, last, count = _block_candidates(times, ttl)
+            head = pdf.iloc[0]
+            out = {c: [head[c]] * len(cand) for c in group_cols}
+            out.update({"_cand": cand, "_exit": last, "_n": count})
+            return pd.DataFrame(out)
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            gid = pdf[group_cols].astype(str).agg("\x1f".join, axis=1).to_numpy()
+            starts = np.flatnonzero(np.r_[True, gid[1:] != gid[:-1]])
+            ends = np.r_[starts[1:], len(pdf)]
+            for a, b in zip(starts, ends):
+                part = pdf.iloc[a:b]
+                if pending and tuple(pending[-1].iloc[0][group_cols]) != tuple(part.iloc[0][group_cols]):
+                    yield flush(pending)
+                    pending = []
+                pending.append(part)
+        if pending:
+            yield flush(pending)
+
+    cands = staged.mapInPandas(candidates, cand_schema)
+    ordered = cands.repartition(*k).sortWithinPartitions(*k, "_blk", "_cand")
+    out_schema = T.StructType([staged.schema[c] for c in k] + [T.StructField("fetches", T.LongType())])
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur_key = None
+        cur_blk = None
+        block_cands: list[pd.DataFrame] = []
+        last_fetch = None
+        total = 0
+        results = []
+
+        def close_block():
+            nonlocal last_fetch, total
+            pdf = pd.concat(block_cands)
+            cand = pdf["_cand"].to_numpy(dtype=np.int64)
+            if last_fetch is None:
+                i = 0
+            else:
+                i = int(np.searchsorted(cand, last_fetch + ttl, side="left"))
+            if i < len(cand):
+                last_fetch = int(pdf["_exit"].iloc[i])
+                total += int(pdf["_n"].iloc[i])
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[k].astype(str).agg("\x1f".join, axis=1).to_numpy()
+            blks = pdf["_blk"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (blks[1:] != blks[:-1])])
+            ends = np.r_[starts[1:], len(pdf)]
+            for a, b in zip(starts, ends):
+                part = pdf.iloc[a:b]
+                kk, bb = keys[a], int(blks[a])
+                if cur_key is not None and (kk != cur_key or bb != cur_blk):
+                    close_block()
+                    block_cands = []
+                    if kk != cur_key:
+                        results.append(tuple(prev_key_vals) + (total,))
+                        last_fetch, total = None, 0
+                if kk != cur_key:
+                    prev_key_vals = list(part.iloc[0][k])
+                cur_key, cur_blk = kk, bb
+                block_cands.append(part)
+            if len(results) > 1000:
+                yield pd.DataFrame(results, columns=[*k, "fetches"])
+                results = []
+        if cur_key is not None:
+            close_block()
+            results.append(tuple(prev_key_vals) + (total,))
+        if results:
+            yield pd.DataFrame(results, columns=[*k, "fetches"])
+
+    fetches = ordered.mapInPandas(replay, out_schema)
+    counts = requests.groupBy(*k).agg(F.count(F.lit(1)).alias("requests"))
+    return counts.join(fetches, k)

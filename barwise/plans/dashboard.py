@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barwise.functions import labels, periods
 from barwise.operators import windows as win
 from barwise.operators.requests import missing_bars, request_bars, resolve_labels, valid_requests
-from barwise.operators.ttl_cache import mark_fetches
+from barwise.operators.ttl_cache import count_fetches_blocked
 from barwise.plans.backtest import INITIAL_BALANCE, balances, crossover_bars
 from barwise.plans.daily import overview_frame
 from barwise.plans import daily
@@ -163,14 +163,13 @@ def period_sweep_backtest(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 def cache_refreshes(spark: SparkSession, root: str, ttl_seconds: int = 300) -> DataFrame:
     """Fetches a shared cache with a ``ttl_seconds`` lifetime needs per
-    (symbol, interval, effective period), and its hit rate."""
+    (symbol, interval, effective period), and its hit rate.  Each key's
+    request log is replayed in parallel time blocks."""
     ensure_utc(spark)
     valid = valid_requests(_requests(spark, root), _assets(spark, root))
     key = ["symbol", "interval", "period"]
-    marked = mark_fetches(valid.select(*key, "request_id", "requested_at"), key, "requested_at", "request_id", ttl_seconds)
-    agg = marked.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("fetch"), 1)).alias("fetches"),
+    agg = count_fetches_blocked(
+        valid.select(*key, "request_id", "requested_at"), key, "requested_at", "request_id", ttl_seconds
     )
     return agg.select(
         "symbol",

@@ -30,3 +30,22 @@ def test_matches_reference_sql(spark, sf001, job, sql, key):
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql, key):
     assert_same(job(spark, odd), duck(odd, sql), key)
+
+
+def test_request_flags_match_block_counts(spark, odd):
+    """Per-request fetch flags (one fold per key) add up to the blocked
+    per-key counts, for several block sizes."""
+    from pyspark.sql import functions as F
+
+    from barwise.operators.requests import valid_requests
+    from barwise.operators.ttl_cache import count_fetches_blocked, mark_fetches
+    from barwise.sources.tables import read_table
+
+    valid = valid_requests(read_table(spark, odd, "dashboard_requests"), read_table(spark, odd, "assets"))
+    key = ["symbol", "interval", "period"]
+    reqs = valid.select(*key, "request_id", "requested_at")
+    flags = mark_fetches(reqs, key, "requested_at", "request_id", 300)
+    want = {tuple(r[:3]): r[3] for r in flags.groupBy(*key).agg(F.count(F.when(F.col("fetch"), 1))).collect()}
+    for blocks in (1, 3, 64):
+        got = {tuple(r[:3]): r.fetches for r in count_fetches_blocked(reqs, key, "requested_at", "request_id", 300, blocks).select(*key, "fetches").collect()}
+        assert got == want
