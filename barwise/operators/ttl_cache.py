@@ -29,6 +29,16 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _boundaries(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """True where a row starts a new group of ``cols`` (rows are sorted)."""
+    change = np.zeros(len(pdf), dtype=bool)
+    change[0] = True
+    for c in cols:
+        v = pdf[c].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    return change
+
+
 def _mark(times: np.ndarray, gid: np.ndarray, ttl: int, carry: int | None) -> np.ndarray:
     """Fetch flags for sorted ``times`` (microseconds) grouped by ``gid``;
     ``carry`` is the first group's latest fetch from an earlier batch."""
@@ -94,24 +104,33 @@ def mark_fetches(
     return staged.mapInPandas(fold, schema).drop("_t")
 
 
-def _block_candidates(times: np.ndarray, ttl: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For one block's sorted request times: every request that can be the
-    block's first fetch (those within ``ttl`` of the first request, and the
-    first one after that), with the last fetch and fetch count of the chain
-    that starts there."""
-    limit = int(np.searchsorted(times, times[0] + ttl, side="left"))
-    cand = np.arange(min(limit + 1, len(times)))
-    last = times[cand].copy()
-    count = np.ones(len(cand), dtype=np.int64)
+_SHIFT = 1 << 40
+
+
+def _candidates_vectorised(t: np.ndarray, gid: np.ndarray, ttl: int):
+    """For rows sorted by (group, time): the rows that can be their block's
+    first fetch (within ``ttl`` of the block's first request, plus the first
+    one after), and for each the last fetch and fetch count of the chain
+    that starts there.  All blocks of the batch are walked together."""
+    starts = np.flatnonzero(np.r_[True, gid[1:] != gid[:-1]])
+    first_t = t[starts]
+    g = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(t)]))
+    comp = g.astype(np.int64) * _SHIFT + (t - first_t[g])
+    within = (t - first_t[g]) < ttl
+    after = np.searchsorted(comp, np.arange(len(starts), dtype=np.int64) * _SHIFT + ttl, side="left")
+    after_ok = (after < len(t)) & (g[np.minimum(after, len(t) - 1)] == np.arange(len(starts)))
+    cand = np.union1d(np.flatnonzero(within), after[after_ok])
     cur = cand.copy()
+    count = np.ones(len(cand), dtype=np.int64)
     active = np.ones(len(cand), dtype=bool)
     while active.any():
-        nxt = np.searchsorted(times, times[cur] + ttl, side="left")
-        active = nxt < len(times)
-        cur = np.where(active, nxt, cur)
-        last = np.where(active, times[np.minimum(cur, len(times) - 1)], last)
-        count = count + active.astype(np.int64)
-    return times[cand], last, count
+        nxt = np.searchsorted(comp, comp[cur] + ttl, side="left")
+        ok = active & (nxt < len(t))
+        ok &= g[np.minimum(nxt, len(t) - 1)] == g[cur]
+        cur = np.where(ok, nxt, cur)
+        count = count + ok.astype(np.int64)
+        active = ok
+    return cand, t[cur], count
 
 
 def count_fetches_blocked(
@@ -128,9 +147,9 @@ def count_fetches_blocked(
     A block's outcome depends on the fetch before it only through which
     request becomes its first fetch, and only requests within one lifetime
     of the block's first request (plus the next one) can be that.  Stage 1
-    walks the chain from every such candidate (vectorised, per block);
-    stage 2 replays each key over its blocks' candidate tables, which hold
-    about 1/``block_ttls`` of the requests."""
+    walks the chain from every such candidate (vectorised over all blocks of
+    an Arrow batch); stage 2 replays each key over its blocks' candidate
+    tables, which hold about 1/``block_ttls`` of the requests."""
     k = list(key)
     ttl = int(ttl_seconds) * 1_000_000
     block_us = ttl * int(block_ttls)
@@ -152,31 +171,21 @@ def count_fetches_blocked(
     group_cols = [*k, "_blk"]
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[pd.DataFrame] = []
-
-        def flush(frames):
-            pdf = pd.concat(frames)
-            times = pdf["_t"].to_numpy(dtype=np.int64)
-            cand, last, count = _block_candidates(times, ttl)
-            head = pdf.iloc[0]
-            out = {c: [head[c]] * len(cand) for c in group_cols}
-            out.update({"_cand": cand, "_exit": last, "_n": count})
-            return pd.DataFrame(out)
-
+        carry = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            gid = pdf[group_cols].astype(str).agg("\x1f".join, axis=1).to_numpy()
-            starts = np.flatnonzero(np.r_[True, gid[1:] != gid[:-1]])
-            ends = np.r_[starts[1:], len(pdf)]
-            for a, b in zip(starts, ends):
-                part = pdf.iloc[a:b]
-                if pending and tuple(pending[-1].iloc[0][group_cols]) != tuple(part.iloc[0][group_cols]):
-                    yield flush(pending)
-                    pending = []
-                pending.append(part)
-        if pending:
-            yield flush(pending)
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            change = _boundaries(pdf, group_cols)
+            last_start = int(np.flatnonzero(change)[-1])
+            # The last block may continue in the next batch: hold it back.
+            carry = pdf.iloc[last_start:].reset_index(drop=True)
+            done = pdf.iloc[:last_start]
+            if not done.empty:
+                yield _candidate_rows(done, change[:last_start], group_cols, ttl)
+        if carry is not None and not carry.empty:
+            yield _candidate_rows(carry, _boundaries(carry, group_cols), group_cols, ttl)
 
     cands = staged.mapInPandas(candidates, cand_schema)
     ordered = cands.repartition(*k).sortWithinPartitions(*k, "_blk", "_cand")
@@ -184,53 +193,67 @@ def count_fetches_blocked(
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur_key = None
-        cur_blk = None
-        block_cands: list[pd.DataFrame] = []
         last_fetch = None
         total = 0
+        pending = None
         results = []
 
-        def close_block():
+        def close_block(cand, exits, ns):
             nonlocal last_fetch, total
-            pdf = pd.concat(block_cands)
-            cand = pdf["_cand"].to_numpy(dtype=np.int64)
-            if last_fetch is None:
-                i = 0
-            else:
-                i = int(np.searchsorted(cand, last_fetch + ttl, side="left"))
+            i = 0 if last_fetch is None else int(np.searchsorted(cand, last_fetch + ttl, side="left"))
             if i < len(cand):
-                last_fetch = int(pdf["_exit"].iloc[i])
-                total += int(pdf["_n"].iloc[i])
+                last_fetch = int(exits[i])
+                total += int(ns[i])
 
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[k].astype(str).agg("\x1f".join, axis=1).to_numpy()
-            blks = pdf["_blk"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (blks[1:] != blks[:-1])])
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            blk_change = _boundaries(pdf, [*k, "_blk"])
+            key_change = _boundaries(pdf, k)
+            starts = np.flatnonzero(blk_change)
+            last_start = int(starts[-1])
+            pending = pdf.iloc[last_start:].reset_index(drop=True)
+            cand = pdf["_cand"].to_numpy(dtype=np.int64)
+            exits = pdf["_exit"].to_numpy(dtype=np.int64)
+            ns = pdf["_n"].to_numpy(dtype=np.int64)
+            keyvals = pdf[k].to_numpy(dtype=object)
             ends = np.r_[starts[1:], len(pdf)]
-            for a, b in zip(starts, ends):
-                part = pdf.iloc[a:b]
-                kk, bb = keys[a], int(blks[a])
-                if cur_key is not None and (kk != cur_key or bb != cur_blk):
-                    close_block()
-                    block_cands = []
-                    if kk != cur_key:
-                        results.append(tuple(prev_key_vals) + (total,))
-                        last_fetch, total = None, 0
-                if kk != cur_key:
-                    prev_key_vals = list(part.iloc[0][k])
-                cur_key, cur_blk = kk, bb
-                block_cands.append(part)
+            for a, b in zip(starts[:-1], ends[:-1]):
+                kk = tuple(keyvals[a])
+                if cur_key is not None and kk != cur_key:
+                    results.append((*cur_key, total))
+                    last_fetch, total = None, 0
+                cur_key = kk
+                close_block(cand[a:b], exits[a:b], ns[a:b])
             if len(results) > 1000:
                 yield pd.DataFrame(results, columns=[*k, "fetches"])
                 results = []
+        if pending is not None and not pending.empty:
+            kk = tuple(pending[k].to_numpy(dtype=object)[0])
+            if cur_key is not None and kk != cur_key:
+                results.append((*cur_key, total))
+                last_fetch, total = None, 0
+            cur_key = kk
+            close_block(
+                pending["_cand"].to_numpy(dtype=np.int64),
+                pending["_exit"].to_numpy(dtype=np.int64),
+                pending["_n"].to_numpy(dtype=np.int64),
+            )
         if cur_key is not None:
-            close_block()
-            results.append(tuple(prev_key_vals) + (total,))
+            results.append((*cur_key, total))
         if results:
             yield pd.DataFrame(results, columns=[*k, "fetches"])
 
     fetches = ordered.mapInPandas(replay, out_schema)
     counts = requests.groupBy(*k).agg(F.count(F.lit(1)).alias("requests"))
     return counts.join(fetches, k)
+
+
+def _candidate_rows(pdf: pd.DataFrame, change: np.ndarray, group_cols: list[str], ttl: int) -> pd.DataFrame:
+    t = pdf["_t"].to_numpy(dtype=np.int64)
+    gid = np.cumsum(change)
+    cand, exits, ns = _candidates_vectorised(t, gid, ttl)
+    out = pdf.iloc[cand][group_cols].reset_index(drop=True)
+    return out.assign(_cand=t[cand], _exit=exits, _n=ns)

@@ -164,13 +164,13 @@ def period_sweep_backtest(spark: SparkSession, root: str, as_of=None) -> DataFra
 def cache_refreshes(spark: SparkSession, root: str, ttl_seconds: int = 300) -> DataFrame:
     """Fetches a shared cache with a ``ttl_seconds`` lifetime needs per
     (symbol, interval, effective period), and its hit rate.  Each key's
-    request log is replayed in parallel time blocks."""
+    request log is replayed in parallel time blocks, so a popular key is
+    spread over many tasks."""
     ensure_utc(spark)
     valid = valid_requests(_requests(spark, root), _assets(spark, root))
     key = ["symbol", "interval", "period"]
-    agg = count_fetches_blocked(
-        valid.select(*key, "request_id", "requested_at"), key, "requested_at", "request_id", ttl_seconds
-    )
+    reqs = valid.select(*key, "request_id", "requested_at")
+    agg = count_fetches_blocked(reqs, key, "requested_at", "request_id", ttl_seconds)
     return agg.select(
         "symbol",
         "interval",
