@@ -99,42 +99,41 @@ def add_indicators(
     if split_rows is None:
         conf = bars.sparkSession.conf.get(SPLIT_ROWS_SETTING, None)
         split_rows = int(conf) if conf else None
-    want = list(dict.fromkeys(columns))
+    requested = list(dict.fromkeys(columns))
     if keep is not None:
         bars = bars.select(*dict.fromkeys([*series_key, time_col, close, *keep]))
     if split_rows is None:
-        return _series_path(bars, series_key, want, time_col, close, params, None)
+        return _series_path(bars, series_key, requested, time_col, close, params, None)
     from barwise.operators import blocked
 
-    backtest = "backtest" in want
-    if backtest:
-        want = [c for c in want if c != "backtest"]
-        for c in ("n", "sma_strict", "ema_12"):
-            if c not in want:
-                want.append(c)
     normal, hot_rows, _ = blocked.split_by_size(bars, series_key, time_col, split_rows)
-    plain = _series_path(normal, series_key, want, time_col, close, params, None)
+    plain = _series_path(normal, series_key, requested, time_col, close, params, None)
+
+    # Hot series: the crossover rule runs after the blocks (it needs the
+    # whole-series "last decision"), from n, the strict mean and the EMA.
+    backtest = "backtest" in requested
+    hot_want = [c for c in requested if c != "backtest"]
+    if backtest:
+        hot_want += [c for c in ("n", "sma_strict", "ema_12") if c not in hot_want]
     positioned = blocked.global_positions(hot_rows, series_key, time_col, close, split_rows)
     sizes = blocked.series_sizes(bars, series_key, time_col).select(*series_key, "_rows")
     positioned = positioned.join(sizes, list(series_key))
     haloed = blocked.with_halos(positioned, series_key)
-    hot = _series_path(haloed, series_key, want, time_col, close, params, blocked)
+    hot = _series_path(haloed, series_key, hot_want, time_col, close, params, blocked)
     hot = hot.where(~F.col("_halo"))
-    if {"macd_signal", "macd_hist"} & set(want):
+    if {"macd_signal", "macd_hist"} & set(hot_want):
+        # One row per hot series: at most total rows / split_rows rows.
         first = blocked.first_macd_position(positioned, series_key, params.slow)
         hot = hot.join(F.broadcast(first), list(series_key), "left")
         obs = F.when(F.col("n") >= F.col("_n_macd"), F.col("n") - F.col("_n_macd") + 1).otherwise(F.lit(0))
         signal = F.when(obs >= params.signal, F.col("_signal"))
-        if "macd_signal" in want:
+        if "macd_signal" in hot_want:
             hot = hot.withColumn("macd_signal", signal)
-        if "macd_hist" in want:
+        if "macd_hist" in hot_want:
             hot = hot.withColumn("macd_hist", F.col("macd") - signal)
     if backtest:
-        plain_cols = [c for c in columns if c != "backtest"]
-        plain = _series_path(normal, series_key, list(dict.fromkeys([*plain_cols, "backtest"])), time_col, close, params, None)
         hot = blocked.crossover_columns(hot, series_key, close, time_col)
-    keep = plain.columns
-    return plain.unionByName(hot.select(*keep))
+    return plain.unionByName(hot.select(*plain.columns))
 
 
 def _series_path(bars, series_key, want, time_col, close, params, blocked_mod):

@@ -4,7 +4,9 @@ Each micro-batch appends its daily rows to a raw table partitioned by
 symbol, then rebuilds the features of the symbols it touched, from their
 whole history (a revision of an old bar changes every later feature), and
 replaces exactly those symbols' partitions of the feature table (dynamic
-partition overwrite).  Reading a touched symbol's history prunes to its
+partition overwrite).  A touched symbol left with no complete row gets a
+single marker row (``_empty``), so its old partition is replaced too;
+readers drop markers.  Reading a touched symbol's history prunes to its
 partition.  Re-running a batch appends identical rows (the latest-fetch
 rule makes them harmless) and rewrites the same partitions, so the final
 table equals a full rebuild whatever the batch split.
@@ -33,13 +35,21 @@ def process_batch(batch: DataFrame, epoch: int, base: str) -> None:
     touched = daily.select("symbol").distinct()
     history = spark.read.parquet(f"{base}/{RAW}").join(touched, "symbol", "left_semi")
     bars = current_series(history, ["symbol"]).drop("fetched_at").withColumn("close", nan_to_null("close"))
-    feats = feature_frame(bars, ["symbol"])
+    # Used twice (the rows and the marker check): computed once.
+    feats = feature_frame(bars, ["symbol"]).withColumn("_empty", F.lit(False)).cache()
+    markers = touched.join(feats.select("symbol").distinct(), "symbol", "left_anti")
+    empty = markers.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "symbol" else F.col("symbol")
+          for f in feats.schema.fields if f.name != "_empty"],
+        F.lit(True).alias("_empty"),
+    )
     (
-        feats.write.mode("overwrite")
+        feats.unionByName(empty).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("symbol")
         .parquet(f"{base}/{FEATURES}")
     )
+    feats.unpersist()
 
 
 def start(rows: DataFrame, base: str, trigger: dict | None = None):
@@ -51,7 +61,7 @@ def start(rows: DataFrame, base: str, trigger: dict | None = None):
 
 def feature_table(spark: SparkSession, base: str) -> DataFrame:
     """The feature table as the stream left it."""
-    df = spark.read.parquet(f"{base}/{FEATURES}")
+    df = spark.read.parquet(f"{base}/{FEATURES}").where(~F.col("_empty"))
     cols = ["symbol", "bar_time", "open", "high", "low", "close", "volume",
             "sma_20", "sma_50", "ema_12", "ema_26", "macd", "macd_signal", "macd_hist",
             "rsi_14", "bb_h", "bb_l", "bb_m"]

@@ -141,3 +141,39 @@ def test_daily_features_equal_rebuild_across_restart(spark, request, root_name):
     got = daily_features.feature_table(spark, base)
     exp = duck(root, features_sql.DAILY_FEATURE_TABLE_SQL)
     assert_same(got.select(*exp.columns), exp, ["symbol", "bar_time"])
+
+
+def test_daily_features_clear_a_symbol_left_without_complete_rows(spark, sf0001):
+    """A revision that leaves a symbol with fewer than 34 usable bars must
+    remove its earlier feature rows (made-up revision for the test)."""
+    import pyarrow as pa
+
+    data = pq.read_table(os.path.join(sf0001, "provider_bars.parquet"))
+    daily = data.filter(pa.compute.equal(data["interval"], "1d"))
+    symbol = daily["symbol"][0].as_py()
+    first = daily.filter(pa.compute.equal(daily["symbol"], symbol))
+    staging = tempfile.mkdtemp(prefix="barwise-split-")
+    pq.write_table(first, os.path.join(staging, "part-000.parquet"))
+    # Every bar fetched again later with a missing close.
+    later = first.set_column(
+        first.schema.get_field_index("close"), "close", pa.array([None] * first.num_rows, pa.float64())
+    )
+    later = later.set_column(
+        later.schema.get_field_index("fetched_at"),
+        "fetched_at",
+        pa.compute.add(later["fetched_at"], pa.scalar(10**12, pa.duration("us"))),
+    )
+    pq.write_table(later, os.path.join(staging, "part-001.parquet"))
+    files = [os.path.join(staging, f) for f in ("part-000.parquet", "part-001.parquet")]
+    base = tempfile.mkdtemp(prefix="barwise-feats-")
+
+    def start(folder):
+        return daily_features.start(upsert.provider_stream(spark, folder, max_files=1), base)
+
+    folder = tempfile.mkdtemp(prefix="barwise-landing-")
+    _landing(files, 1, folder)
+    start(folder).awaitTermination()
+    assert daily_features.feature_table(spark, base).where(f"symbol = '{symbol}'").count() > 0
+    _landing(files, 2, folder)
+    start(folder).awaitTermination()
+    assert daily_features.feature_table(spark, base).where(f"symbol = '{symbol}'").count() == 0
