@@ -64,6 +64,16 @@ def test_live_signals_equal_batch_across_restart(spark, request, root_name):
     got = spark.read.parquet(f"{base}/signals")
     exp = duck(root, streaming_sql.LIVE_SIGNALS_SQL)
     assert_same(got.select(*exp.columns), exp, ["symbol", "bar_time"])
+    late = duck(
+        root,
+        """SELECT count(*) AS n FROM (
+             SELECT bar_time, max(bar_time) OVER (ORDER BY epoch_us(fetched_at)
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+             FROM provider_bars WHERE interval = '1h')
+           WHERE m IS NOT NULL AND bar_time <= m - INTERVAL 6 HOUR""",
+    )["n"][0]
+    counted = live_signals.late_rows(spark, base).agg({"late_rows": "sum"}).first()[0]
+    assert counted == late
 
 
 @pytest.mark.parametrize("root_name", ["sf0001", "odd"])
@@ -77,6 +87,13 @@ def test_tick_bars_equal_batch_across_restart(spark, request, root_name):
 
     _run_in_two_parts(files, start, 2)
     tick_bars.flush(spark, base)
+    quarantined = tick_bars.quarantined_prints(spark, base).count()
+    bad = duck(
+        root,
+        """SELECT count(*) AS n FROM trade_prints WHERE ts IS NULL OR price IS NULL
+           OR isnan(price) OR price::VARCHAR IN ('nan', '-nan') OR price <= 0 OR size IS NULL OR size <= 0""",
+    )["n"][0]
+    assert quarantined == bad
     got = spark.read.option("basePath", f"{base}/bars").parquet(f"{base}/bars").drop("epoch")
     exp = duck(root, streaming_sql.TICK_BAR_STREAM_SQL)
     assert_same(got.select(*exp.columns), exp, ["symbol", "bar_time"])
