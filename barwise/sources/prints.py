@@ -39,9 +39,14 @@ def failure_reason() -> Column:
 
 
 def clean_prints(prints: DataFrame) -> DataFrame:
-    """Valid prints, once per print_id, symbols normalised."""
+    """Valid prints, once per print_id, symbols normalised.
+
+    Rows sharing a print_id are whole-row copies, so ``distinct`` on the
+    projected columns keeps one per print_id; it plans as a hash aggregate
+    on the row (combined map-side), cheaper than keeping the first of a
+    group."""
     valid = prints.where(failure_reason().isNull())
-    return valid.dropDuplicates(["print_id"]).select(
+    return valid.select(
         "print_id",
         normalize_symbol().alias("symbol"),
         "ts",
@@ -49,10 +54,10 @@ def clean_prints(prints: DataFrame) -> DataFrame:
         "size",
         "venue",
         "received_at",
-    )
+    ).distinct()
 
 
 def quarantine(prints: DataFrame) -> DataFrame:
     """One row per invalid print_id with the first reason it fails."""
     bad = prints.select("print_id", failure_reason().alias("reason")).where(F.col("reason").isNotNull())
-    return bad.dropDuplicates(["print_id"])
+    return bad.distinct()
