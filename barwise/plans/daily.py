@@ -121,34 +121,17 @@ def sort_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars in (symbol, bar_time) order with their 1-based sequence
     number over the whole output.
 
-    The sequence comes from a range-partitioned sort plus per-partition
-    offsets (``zipWithIndex`` style) instead of a single-partition window.
-    """
-    df = _daily(spark, root).select(*BAR, "close")
-    ordered = df.orderBy("symbol", "bar_time")
-    return _global_sequence(ordered, "seq").select("seq", *BAR, "close")
-
-
-def _global_sequence(ordered: DataFrame, name: str) -> DataFrame:
-    """Append a 1-based position that follows the DataFrame's total order.
-
-    Counts rows per partition (one small aggregate), turns the counts into
-    offsets and adds the in-partition row number, so no step needs all rows
-    in one task."""
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id()
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
-    offsets = counts.select(
-        "_part",
-        "_first",
-        (F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    joined = tagged.join(F.broadcast(offsets), "_part")
-    return joined.withColumn(
-        name,
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") - F.col("_first") + 1).cast("long"),
-    ).drop("_part", "_local", "_offset", "_first")
+    seq = (bars of all symbols that sort before this one) + (position in
+    its own history).  Both parts are deterministic: the per-symbol
+    positions come from the series window (or the block split for hot
+    series) and the offsets from a running sum over the small table of
+    per-symbol counts, so a recomputed task gives the same numbers."""
+    df = _with(spark, root, ["n"])
+    counts = df.groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("symbol", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    seq = (F.col("_offset") + F.col("n")).cast("long")
+    return df.join(offsets, "symbol").select(seq.alias("seq"), *BAR, "close").orderBy("seq")
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:

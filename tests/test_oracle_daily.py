@@ -62,3 +62,17 @@ def test_matches_reference_sql(spark, sf001, job, sql, key):
 @pytest.mark.parametrize("job,sql,key", CASES[:20], ids=[c[0].__name__ for c in CASES[:20]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql, key):
     assert_same(job(spark, odd), duck(odd, sql), key)
+
+
+def test_sort_sequence_across_many_partitions(spark, sf001):
+    """The global sequence follows the total order when the sorted rows are
+    spread over many range partitions."""
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = daily.sort_bars(spark, sf001)
+        assert got.rdd.getNumPartitions() > 1
+        assert_same(got, duck(sf001, daily_sql.SORT_BARS_SQL), ["seq"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
