@@ -68,11 +68,11 @@ def test_sort_sequence_across_many_partitions(spark, sf001):
     """The global sequence follows the total order when the sorted rows are
     spread over many range partitions."""
     spark.conf.set("spark.sql.shuffle.partitions", "16")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         got = daily.sort_bars(spark, sf001)
         assert got.rdd.getNumPartitions() > 1
         assert_same(got, duck(sf001, daily_sql.SORT_BARS_SQL), ["seq"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
