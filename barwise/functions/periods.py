@@ -48,12 +48,3 @@ def period_start(as_of: Column, period: str | Column) -> Column:
     for token, days in PERIOD_DAYS.items():
         expr = expr.when(p == token, as_of - F.make_dt_interval(F.lit(days)))
     return expr
-
-
-def period_span_days(period: str | Column) -> Column:
-    """Upper bound of the window length in whole days (for bucketing)."""
-    p = _c(period)
-    expr = F.when(p == "1y", F.lit(366))
-    for token, days in PERIOD_DAYS.items():
-        expr = expr.when(p == token, F.lit(days))
-    return expr

@@ -43,7 +43,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.operators import windows as win
-from barwise.session import SPLIT_ROWS_SETTING
 from barwise.operators.smoothing import Crossover, Smoother, exponential_fold, span_alpha
 
 FEATURE_COLUMNS = (
@@ -83,74 +82,28 @@ def add_indicators(
     time_col: str = "bar_time",
     close: str = "close",
     params: IndicatorParams = IndicatorParams(),
-    split_rows: int | None = None,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Return ``bars`` with the requested indicator columns appended.
 
     ``bars`` must hold one row per (series_key, time_col).  ``keep`` limits
     the other columns carried along (the Python fold cannot prune unused
-    columns itself, so naming them saves Arrow transfer).  With
-    ``split_rows`` set, series longer than that are cut into parallel blocks
-    (``operators.blocked``); shorter ones take the one-task-per-series path.
-    The session setting ``barwise.series.splitRows`` supplies a default
-    (``session.build_session`` sets it for cluster sessions).
+    columns itself, so naming them saves Arrow transfer).
     """
-    if split_rows is None:
-        conf = bars.sparkSession.conf.get(SPLIT_ROWS_SETTING, None)
-        split_rows = int(conf) if conf else None
     requested = list(dict.fromkeys(columns))
     if keep is not None:
         bars = bars.select(*dict.fromkeys([*series_key, time_col, close, *keep]))
-    if split_rows is None:
-        return _series_path(bars, series_key, requested, time_col, close, params, None)
-    from barwise.operators import blocked
-
-    normal, hot_rows, _ = blocked.split_by_size(bars, series_key, time_col, split_rows)
-    plain = _series_path(normal, series_key, requested, time_col, close, params, None)
-
-    # Hot series: the crossover rule runs after the blocks (it needs the
-    # whole-series "last decision"), from n, the strict mean and the EMA.
-    backtest = "backtest" in requested
-    hot_want = [c for c in requested if c != "backtest"]
-    if backtest:
-        hot_want += [c for c in ("n", "sma_strict", "ema_12") if c not in hot_want]
-    positioned = blocked.global_positions(hot_rows, series_key, time_col, close, split_rows)
-    sizes = blocked.series_sizes(bars, series_key, time_col).select(*series_key, "_rows")
-    positioned = positioned.join(sizes, list(series_key))
-    haloed = blocked.with_halos(positioned, series_key)
-    hot = _series_path(haloed, series_key, hot_want, time_col, close, params, blocked)
-    hot = hot.where(~F.col("_halo"))
-    if {"macd_signal", "macd_hist"} & set(hot_want):
-        # One row per hot series: at most total rows / split_rows rows.
-        first = blocked.first_macd_position(positioned, series_key, params.slow)
-        hot = hot.join(F.broadcast(first), list(series_key), "left")
-        obs = F.when(F.col("n") >= F.col("_n_macd"), F.col("n") - F.col("_n_macd") + 1).otherwise(F.lit(0))
-        signal = F.when(obs >= params.signal, F.col("_signal"))
-        if "macd_signal" in hot_want:
-            hot = hot.withColumn("macd_signal", signal)
-        if "macd_hist" in hot_want:
-            hot = hot.withColumn("macd_hist", F.col("macd") - signal)
-    if backtest:
-        hot = blocked.crossover_columns(hot, series_key, close, time_col)
-    return plain.unionByName(hot.select(*plain.columns))
-
-
-def _series_path(bars, series_key, want, time_col, close, params, blocked_mod):
-    """Window expressions then the exponential fold, per series (or, with
-    ``blocked_mod``, per block of a hot series with its halo)."""
+    return _series_path(bars, series_key, requested, time_col, close, params)
+
+
+def _series_path(bars, series_key, want, time_col, close, params):
+    """Window expressions then the exponential fold, per series."""
     want = list(want)
     unknown = set(want) - {"n", "is_last", "prev_close", "prev_sma_strict", "sma_strict", "bb_m", "bb_h", "bb_l", "sma_20", "sma_50"} - _EXPONENTIAL
     if unknown:
         raise ValueError(f"unknown indicator columns: {sorted(unknown)}")
     p = params
-    if blocked_mod is None:
-        fold_key = list(series_key)
-        order = time_col
-    else:
-        fold_key = [*series_key, "_target"]
-        order = "n"
-    w = win.series_window(fold_key, order)
+    w = win.series_window(list(series_key), time_col)
     need_exp = bool(_EXPONENTIAL & set(want))
     need_rsi = "rsi_14" in want
     need_macd = bool({"macd", "macd_signal", "macd_hist"} & set(want))
@@ -158,17 +111,12 @@ def _series_path(bars, series_key, want, time_col, close, params, blocked_mod):
 
     exprs = []
     internal = []
-    if blocked_mod is None and ("n" in want or need_rsi):
+    if "n" in want or need_rsi:
         exprs.append(win.position(w).alias("n"))
         if "n" not in want:
             internal.append("n")
-    if blocked_mod is not None and "n" not in want:
-        internal.append("n")
     if "is_last" in want:
-        if blocked_mod is None:
-            exprs.append(F.lead(F.col(time_col), 1).over(w).isNull().alias("is_last"))
-        else:
-            exprs.append((F.col("n") == F.col("_rows")).alias("is_last"))
+        exprs.append(F.lead(F.col(time_col), 1).over(w).isNull().alias("is_last"))
     if "prev_close" in want:
         exprs.append(win.prev_value(close, w).alias("prev_close"))
     if ("backtest" in want or "prev_sma_strict" in want) and "sma_strict" not in want:
@@ -185,9 +133,8 @@ def _series_path(bars, series_key, want, time_col, close, params, blocked_mod):
         for name, expr in (("bb_m", mid), ("bb_h", upper), ("bb_l", lower)):
             if name in want:
                 exprs.append(expr.alias(name))
-    if need_macd and blocked_mod is None:
-        exprs.append(win.present_count(close, w).alias("_present"))
     if need_macd:
+        exprs.append(win.present_count(close, w).alias("_present"))
         internal.append("_present")
     if need_rsi:
         gain, loss = win.gain_loss(close, w)
@@ -216,16 +163,15 @@ def _series_path(bars, series_key, want, time_col, close, params, blocked_mod):
             macd_spec = ("ema_12", "ema_26", "_present", p.slow)
             if need_signal:
                 smoothers.append(Smoother("_signal", "macd", span_alpha(p.signal)))
-                if blocked_mod is None:
-                    counts.append("macd")
+                counts.append("macd")
         if need_rsi:
             smoothers.append(Smoother("_up", "_gain", 1.0 / p.rsi_window))
             smoothers.append(Smoother("_down", "_loss", 1.0 / p.rsi_window))
             internal += ["_up", "_down"]
         out = exponential_fold(
-            out, fold_key, order, smoothers, macd=macd_spec, counts=counts, lags=lags, crossover=cross
+            out, list(series_key), time_col, smoothers, macd=macd_spec, counts=counts, lags=lags, crossover=cross
         )
-        if need_signal and blocked_mod is None:
+        if need_signal:
             internal += ["_signal", "macd_obs"]
             out = out.withColumn(
                 "macd_signal", F.when(F.col("macd_obs") >= p.signal, F.col("_signal"))
@@ -242,12 +188,7 @@ def _series_path(bars, series_key, want, time_col, close, params, blocked_mod):
             )
             out = out.withColumn("rsi_14", rsi)
         drop = [c for c in ("ema_12", "ema_26", "macd") if c not in want and c in out.columns]
-        if blocked_mod is None and "macd_signal" not in want:
+        if "macd_signal" not in want:
             drop.append("macd_signal")
         internal += drop
-    if blocked_mod is not None:
-        # The caller still needs these to finish the hot rows.
-        keep = {"_halo", "_signal", "macd", "n", "_present"}
-        internal = [c for c in internal if c not in keep]
-        return out.drop(*[c for c in dict.fromkeys(internal) if c in out.columns])
     return out.drop(*[c for c in dict.fromkeys(internal) if c in out.columns])

@@ -55,10 +55,12 @@ def valid_requests(requests: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
-def request_bars(valid: DataFrame, provider_rows: DataFrame) -> DataFrame:
-    """Bars each valid request sees: one row per (request_id, bar_time),
-    latest fetch at or before the request, NaN close as NULL; hash
-    partitioned by request_id for per-request windows."""
+def request_rows(valid: DataFrame, provider_rows: DataFrame) -> DataFrame:
+    """Provider rows each valid request sees, every fetch of a bar included.
+
+    Rows outside the range that all requests span are cut before the shuffle."""
+    first, last = valid.select(F.min("start")).scalar(), valid.select(F.max("as_of")).scalar()
+    provider_rows = provider_rows.where((F.col("bar_time") > first) & (F.col("bar_time") <= last))
     days = valid.select(
         "request_id",
         "symbol",
@@ -73,13 +75,20 @@ def request_bars(valid: DataFrame, provider_rows: DataFrame) -> DataFrame:
         "symbol", "interval", "bar_time", "open", "high", "low", "close", "volume", "fetched_at",
         F.to_date("bar_time").alias("day"),
     )
-    joined = days.join(rows, ["symbol", "interval", "day"]).where(
+    return days.join(rows, ["symbol", "interval", "day"]).where(
         (F.col("bar_time") > F.col("start"))
         & (F.col("bar_time") <= F.col("as_of"))
         & (F.col("fetched_at") <= F.col("requested_at"))
     )
+
+
+def request_bars(valid: DataFrame, provider_rows: DataFrame) -> DataFrame:
+    """Bars each valid request sees: one row per (request_id, bar_time),
+    latest fetch at or before the request, NaN close as NULL; hash
+    partitioned by request_id for per-request windows."""
+    rows = request_rows(valid, provider_rows).drop("day")
     return (
-        current_series(joined.drop("day"), ["request_id"])
+        current_series(rows, ["request_id"])
         .withColumn("close", nan_to_null("close"))
         .drop("fetched_at", "requested_at", "start", "as_of")
     )

@@ -104,9 +104,6 @@ def mark_fetches(
     return staged.mapInPandas(fold, schema).drop("_t")
 
 
-_SHIFT = 1 << 40
-
-
 def _candidates_vectorised(t: np.ndarray, gid: np.ndarray, ttl: int):
     """For rows sorted by (group, time): the rows that can be their block's
     first fetch (within ``ttl`` of the block's first request, plus the first
@@ -115,9 +112,10 @@ def _candidates_vectorised(t: np.ndarray, gid: np.ndarray, ttl: int):
     starts = np.flatnonzero(np.r_[True, gid[1:] != gid[:-1]])
     first_t = t[starts]
     g = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(t)]))
-    comp = g.astype(np.int64) * _SHIFT + (t - first_t[g])
+    shift = int((t - first_t[g]).max()) + ttl + 1 if len(t) else 1  # keeps the blocks apart
+    comp = g.astype(np.int64) * shift + (t - first_t[g])
     within = (t - first_t[g]) < ttl
-    after = np.searchsorted(comp, np.arange(len(starts), dtype=np.int64) * _SHIFT + ttl, side="left")
+    after = np.searchsorted(comp, np.arange(len(starts), dtype=np.int64) * shift + ttl, side="left")
     after_ok = (after < len(t)) & (g[np.minimum(after, len(t) - 1)] == np.arange(len(starts)))
     cand = np.union1d(np.flatnonzero(within), after[after_ok])
     cur = cand.copy()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barwise.functions import formatting, labels, prices
 from barwise.operators import windows as win
 from barwise.operators.indicators import add_indicators
-from barwise.session import ensure_utc
+from barwise.session import ensure_utc, wall_time
 from barwise.sources import provider
 from barwise.sources.tables import read_table
 
@@ -205,17 +205,6 @@ def format_percent(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*BAR, "change_pct", formatting.format_percent("change_pct").alias("change_pct_text"))
 
 
-def latest_values(df: DataFrame, columns: Sequence[str], key: Sequence[str] = KEY, time_col: str = "bar_time") -> DataFrame:
-    """Values of the row with the greatest ``time_col`` per key, NULLs kept.
-
-    A grouped ``max_by`` over a struct: partial aggregation keeps one row
-    per key and partition before the shuffle."""
-    packed = F.struct(F.col(time_col).alias(time_col), *[F.col(c) for c in columns])
-    return df.groupBy(*key).agg(F.max_by(packed, F.col(time_col)).alias("_last")).select(
-        *key, *[F.col("_last")[c].alias(c) for c in [time_col, *columns]]
-    )
-
-
 def latest_bar(spark: SparkSession, root: str) -> DataFrame:
     """Values of each symbol's last bar, NULLs included."""
     df = _with(spark, root, ["is_last", "sma_strict", "ema_12", "rsi_14"], keep=["volume"])
@@ -283,7 +272,7 @@ def trailing_period(spark: SparkSession, root: str, period: str = "90d", as_of=N
         # Scalar subquery: evaluated once, no join.
         as_of_col = bars.select(F.max("bar_time")).scalar()
     else:
-        as_of_col = F.lit(as_of).cast("timestamp_ntz")
+        as_of_col = wall_time(as_of)
     start = period_start(as_of_col, F.lit(period))
     return bars.where((F.col("bar_time") > start) & (F.col("bar_time") <= as_of_col)).select(
         *BAR, "open", "high", "low", "close", "volume"

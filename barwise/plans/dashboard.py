@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions import labels, periods
 from barwise.operators import windows as win
-from barwise.operators.requests import missing_bars, request_bars, resolve_labels, valid_requests
+from barwise.operators.requests import missing_bars, request_bars, request_rows, resolve_labels, valid_requests
 from barwise.operators.ttl_cache import count_fetches_blocked
 from barwise.plans.backtest import INITIAL_BALANCE, balances, crossover_bars
 from barwise.plans.daily import overview_frame
@@ -75,7 +75,7 @@ def require_bars(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     req = _requests(spark, root)
     assets = _assets(spark, root)
-    bars = request_bars(valid_requests(req, assets), _provider_rows(spark, root))
+    bars = request_rows(valid_requests(req, assets), _provider_rows(spark, root))
     return missing_bars(req, assets, bars)
 
 
@@ -141,8 +141,11 @@ def period_sweep_backtest(spark: SparkSession, root: str, as_of=None) -> DataFra
         F.col("c.period").alias("period"),
         as_of_col.alias("requested_at"),
     )
-    sweep = sweep.withColumn("request_id", F.concat_ws("|", "symbol", "interval", "period"))
-    valid = valid_requests(sweep.drop("symbol"), _assets(spark, root))
+    # Long look-backs of intraday bars end up the same: each is computed once.
+    sweep = sweep.withColumn("effective_period", periods.clamp_period())
+    sweep = sweep.withColumn("request_id", F.concat_ws("|", "symbol", "interval", "effective_period"))
+    different = sweep.where(F.col("period") == F.col("effective_period")).drop("symbol", "effective_period")
+    valid = valid_requests(different, _assets(spark, root))
     bars = request_bars(valid, rows)
     per_bar = crossover_bars(bars.select("request_id", "bar_time", "close"), ["request_id"])
     result = per_bar.groupBy("request_id").agg(
@@ -154,7 +157,7 @@ def period_sweep_backtest(spark: SparkSession, root: str, as_of=None) -> DataFra
         "symbol",
         "interval",
         "period",
-        periods.clamp_period().alias("effective_period"),
+        "effective_period",
         F.coalesce("bars", F.lit(0)).cast("long").alias("bars"),
         F.coalesce("final_balance", F.lit(INITIAL_BALANCE)).alias("final_balance"),
         F.coalesce("trades", F.lit(0)).cast("long").alias("trades"),

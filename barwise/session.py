@@ -7,16 +7,14 @@ time, so jobs pin the session time zone to UTC before building a plan.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 UTC = "UTC"
-# Series longer than this many bars are split into parallel blocks (see
-# operators.blocked).  Set on clusters by build_session; local runs leave it
-# unset, since checking sizes adds a few small stages to every job.
-SPLIT_ROWS_SETTING = "barwise.series.splitRows"
-CLUSTER_SPLIT_ROWS = 5_000_000
 
 
 def build_session(
@@ -44,8 +42,6 @@ def build_session(
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if master is None or not master.startswith("local"):
-        conf[SPLIT_ROWS_SETTING] = str(CLUSTER_SPLIT_ROWS)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -58,37 +54,26 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and lineage cuts.
-
-    Reads ``spark.checkpoint.dir`` from the session; a cluster must name a
-    folder every executor can reach there.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
-    return root.rstrip("/")
-
-
-def checkpoint_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the session's checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), *parts)
-
-
 def scratch_root(spark: SparkSession) -> str:
     """Folder for job outputs and lineage cuts: ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run) is a fresh local folder
-    taken and recorded in the session, so later calls share it."""
+    Only when the session names none in a local run is a fresh local folder
+    taken and recorded in the session, so later calls share it.  On a cluster
+    every executor would write to a disk of its own, so that is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="barwise-")
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def wall_time(value: datetime) -> Column:
+    """A zone-less time as a literal, whatever the time zone of this process."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A path under the scratch root that no earlier run used."""
     import uuid

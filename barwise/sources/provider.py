@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.session import SPLIT_ROWS_SETTING
 from barwise.sources.tables import read_table
 
 BAR_KEY = ("symbol", "interval", "bar_time")
@@ -81,14 +80,7 @@ def current_series(
     The ranking window sorts by (series_key, time, version desc); later
     windows over ``partitionBy(series_key).orderBy(time)`` find that order
     already in place, so the whole indicator chain costs one shuffle.
-
-    When hot-series splitting is on (``barwise.series.splitRows``), a series
-    must not be gathered into one task here, so the pick is a map-side
-    combined aggregate on (series_key, time) instead.
     """
-    if rows.sparkSession.conf.get(SPLIT_ROWS_SETTING, None):
-        picked = latest_revision(rows, key=[*series_key, time_col], version=version)
-        return picked.select(*rows.columns)
     w = Window.partitionBy(*series_key, time_col).orderBy(F.col(version).desc())
     return (
         rows.repartition(*series_key)

@@ -25,6 +25,11 @@ from barwise.streaming.upsert import provider_stream
 
 RAW = "raw_daily"
 FEATURES = "features"
+FEATURE_SCHEMA = (
+    "symbol string, bar_time timestamp_ntz, open double, high double, low double, close double, volume bigint, "
+    "sma_20 double, sma_50 double, ema_12 double, ema_26 double, macd double, macd_signal double, "
+    "macd_hist double, rsi_14 double, bb_h double, bb_l double, bb_m double, _empty boolean"
+)
 RAW_COLUMNS = ["symbol", "bar_time", "open", "high", "low", "close", "volume", "fetched_at"]
 
 
@@ -33,7 +38,8 @@ def process_batch(batch: DataFrame, epoch: int, base: str) -> None:
     daily = batch.where(F.col("interval") == "1d").select(*RAW_COLUMNS)
     daily.write.mode("append").partitionBy("symbol").parquet(f"{base}/{RAW}")
     touched = daily.select("symbol").distinct()
-    history = spark.read.parquet(f"{base}/{RAW}").join(touched, "symbol", "left_semi")
+    # Named, as Spark would read a partition "0700" as a number.
+    history = spark.read.schema(daily.schema).parquet(f"{base}/{RAW}").join(touched, "symbol", "left_semi")
     bars = current_series(history, ["symbol"]).drop("fetched_at").withColumn("close", nan_to_null("close"))
     # Used twice (the rows and the marker check): computed once.
     feats = feature_frame(bars, ["symbol"]).withColumn("_empty", F.lit(False)).cache()
@@ -61,7 +67,7 @@ def start(rows: DataFrame, base: str, trigger: dict | None = None):
 
 def feature_table(spark: SparkSession, base: str) -> DataFrame:
     """The feature table as the stream left it."""
-    df = spark.read.parquet(f"{base}/{FEATURES}").where(~F.col("_empty"))
+    df = spark.read.schema(FEATURE_SCHEMA).parquet(f"{base}/{FEATURES}").where(~F.col("_empty"))
     cols = ["symbol", "bar_time", "open", "high", "low", "close", "volume",
             "sma_20", "sma_50", "ema_12", "ema_26", "macd", "macd_signal", "macd_hist",
             "rsi_14", "bb_h", "bb_l", "bb_m"]

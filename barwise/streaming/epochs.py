@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+
+from barwise.session import wall_time
 from pyspark.errors import AnalysisException, IllegalArgumentException
 
 
@@ -91,7 +93,7 @@ def combine_carry(carry: tuple, batch: tuple) -> tuple:
     return r0, m, b0
 
 
-def earlier_max(rows: DataFrame, order_us: str, value: str, carry: tuple, buckets: int = 256) -> DataFrame:
+def earlier_max(rows: DataFrame, order_us: str, value: str, carry: tuple, buckets: int | None = None) -> DataFrame:
     """Append ``_earlier_max``: the greatest ``value`` among rows whose
     ``order_us`` is strictly smaller, in this batch or (through ``carry``,
     see ``combine_carry``) in earlier batches.
@@ -101,6 +103,7 @@ def earlier_max(rows: DataFrame, order_us: str, value: str, carry: tuple, bucket
     arrivals is split too); a range window runs inside each bucket, and a
     running maximum over the small table of bucket maxima covers the rest."""
     r_last, m_all, m_before = carry
+    buckets = buckets or 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     qs = [i / buckets for i in range(1, buckets)]
     # A fixed number of cut points (a small summary, not the data).
     cuts = rows.select(F.percentile_approx(F.col(order_us), qs, 10 * buckets)).first()[0] or []
@@ -119,8 +122,8 @@ def earlier_max(rows: DataFrame, order_us: str, value: str, carry: tuple, bucket
     if r_last is None:
         carry_col = F.lit(None).cast(vtype)
     else:
-        carry_col = F.when(F.col(order_us) > F.lit(r_last), F.lit(m_all).cast(vtype)).otherwise(
-            F.lit(m_before).cast(vtype)
+        carry_col = F.when(F.col(order_us) > F.lit(r_last), (F.lit(None) if m_all is None else wall_time(m_all)).cast(vtype)).otherwise(
+            (F.lit(None) if m_before is None else wall_time(m_before)).cast(vtype)
         )
     out = staged.withColumn("_within", within).join(before, "_b", "left")
     return out.withColumn(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import functions as F
 
-from barwise.session import ensure_utc, new_output_path
+from barwise.session import ensure_utc, new_output_path, wall_time
 from barwise.sources.provider import nan_to_null
 from barwise.sources.tables import stream_path, table_path
 from barwise.streaming import epochs
@@ -55,7 +55,7 @@ def _counted(spark: SparkSession, base: str, after=None) -> DataFrame | None:
             return None
         raise
     if after is not None:
-        cut = F.lit(after).cast("timestamp_ntz")
+        cut = wall_time(after)
         df = df.where((F.col("day") >= F.to_date(cut)) & (F.col("bar_time") > cut))
     return df.dropDuplicates(["symbol", "bar_time"])
 
@@ -93,7 +93,8 @@ def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta)
     if after[2] is not None:
         candidate = after[2] - lateness
         f_new = candidate if f_prev is None else max(f_prev, candidate)
-    _emit(spark, base, epoch, f_prev, f_new)
+    if f_new is not None:  # until then, every bar may still be preceded
+        _emit(spark, base, epoch, f_prev, f_new)
     summary = spark.createDataFrame(
         [(after[0], after[1], after[2], f_new, int(late_count), False)],
         "max_order long, max_value timestamp_ntz, max_value_before timestamp_ntz, "
@@ -109,7 +110,7 @@ def _emit(spark: SparkSession, base: str, epoch: int, f_prev, f_new) -> None:
     if final is None:
         return
     if f_new is not None:
-        cut = F.lit(f_new).cast("timestamp_ntz")
+        cut = wall_time(f_new)
         final = final.where((F.col("day") <= F.to_date(cut)) & (F.col("bar_time") <= cut))
     epochs.write_epoch(final.select("symbol", "bar_time", "close"), base, FINAL, epoch)
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators.resample import BAR_SECONDS, bucket_start, ohlcv
-from barwise.session import ensure_utc, new_output_path
+from barwise.session import ensure_utc, new_output_path, wall_time
 from barwise.sources import prints as tp
 from barwise.sources.tables import stream_path, table_path
 from barwise.streaming import epochs
@@ -72,22 +72,23 @@ def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta =
         base, QUARANTINE, epoch,
     )
     valid = rows.where(F.col("reason").isNull()).withColumn("_r", F.unix_micros("received_at"))
-    flagged = epochs.earlier_max(valid, "_r", "ts", carry)
-    late = F.col("_earlier_max").isNotNull() & (F.col("ts") < F.col("_earlier_max") - F.lit(lateness))
+    valid = valid.withColumn("_ts", F.col("ts").cast("timestamp_ntz"))
+    flagged = epochs.earlier_max(valid, "_r", "_ts", carry)
+    late = F.col("_earlier_max").isNotNull() & (F.col("_ts") < F.col("_earlier_max") - F.lit(lateness))
     flagged = flagged.withColumn("_late", F.coalesce(late, F.lit(False))).cache()
     accepted = flagged.where(~F.col("_late")).dropDuplicates(["print_id"]).withColumn(
         "bar_time", bucket_start("ts", BAR_SECONDS[BAR])
     ).withColumn("day", F.to_date("bar_time"))
     counted = _counted(spark, base)
     if counted is not None and w_floor is not None:
-        floor_day = F.to_date(F.lit(w_floor - lateness).cast("timestamp_ntz") - F.make_dt_interval(F.lit(1)))
+        floor_day = F.to_date(wall_time(w_floor - lateness) - F.make_dt_interval(F.lit(1)))
         recent = counted.where(F.col("day") >= floor_day).select("print_id")
         accepted = accepted.join(recent, "print_id", "left_anti")
     accepted.select("print_id", "symbol", "ts", "price", "size", "bar_time", "day").write.mode("append").partitionBy(
         "day"
     ).parquet(f"{base}/{COUNTED}")
 
-    stats = epochs.batch_order_stats(flagged, "_r", "ts")
+    stats = epochs.batch_order_stats(flagged, "_r", "_ts")
     late_count = flagged.where("_late").count()
     q_count = rows.where(F.col("reason").isNotNull()).count()
     after = epochs.combine_carry(carry, stats)
@@ -95,12 +96,13 @@ def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta =
     # bucket [s, s + 15m) is closed once after[2] - lateness >= s + 15m.
     f_new = f_prev
     if after[2] is not None:
-        candidate = (after[2] - lateness - timedelta(seconds=BAR_SECONDS[BAR])).replace(tzinfo=None)
+        candidate = after[2] - lateness - timedelta(seconds=BAR_SECONDS[BAR])
         f_new = candidate if f_prev is None else max(f_prev, candidate)
-    _emit(spark, base, epoch, f_prev, f_new)
+    if f_new is not None:  # until then, every bucket is still open
+        _emit(spark, base, epoch, f_prev, f_new)
     summary = spark.createDataFrame(
         [(after[0], after[1], after[2], f_new, int(late_count), int(q_count), False)],
-        "max_order long, max_value timestamp, max_value_before timestamp, emitted_through timestamp_ntz, "
+        "max_order long, max_value timestamp_ntz, max_value_before timestamp_ntz, emitted_through timestamp_ntz, "
         "late_prints long, quarantined long, flush boolean",
     )
     epochs.write_epoch(summary, base, SUMMARY, epoch)
@@ -115,9 +117,9 @@ def _emit(spark: SparkSession, base: str, epoch: int, f_prev, f_new) -> None:
         return
     sel = counted
     if f_prev is not None:
-        sel = sel.where((F.col("bar_time") > F.lit(f_prev).cast("timestamp_ntz")) & (F.col("day") >= F.to_date(F.lit(f_prev).cast("timestamp_ntz"))))
+        sel = sel.where((F.col("bar_time") > wall_time(f_prev)) & (F.col("day") >= F.to_date(wall_time(f_prev))))
     if f_new is not None:
-        sel = sel.where((F.col("bar_time") <= F.lit(f_new).cast("timestamp_ntz")) & (F.col("day") <= F.to_date(F.lit(f_new).cast("timestamp_ntz"))))
+        sel = sel.where((F.col("bar_time") <= wall_time(f_new)) & (F.col("day") <= F.to_date(wall_time(f_new))))
     sel = sel.dropDuplicates(["print_id"])
     bars = ohlcv(sel.drop("bar_time", "day"), BAR)
     epochs.write_epoch(bars, base, BARS, epoch)
@@ -131,7 +133,7 @@ def flush(spark: SparkSession, base: str) -> None:
     _emit(spark, base, last + 1, f_prev, None)
     row = spark.createDataFrame(
         [(carry[0], carry[1], carry[2], f_prev, 0, 0, True)],
-        "max_order long, max_value timestamp, max_value_before timestamp, emitted_through timestamp_ntz, "
+        "max_order long, max_value timestamp_ntz, max_value_before timestamp_ntz, emitted_through timestamp_ntz, "
         "late_prints long, quarantined long, flush boolean",
     )
     epochs.write_epoch(row, base, SUMMARY, last + 1)
