@@ -114,18 +114,22 @@ def node_links(docs: np.ndarray, sketch: np.ndarray, least: float) -> list[tuple
 
     A large node is compared piece by piece, in the order of the labels, which
     keeps the longest common prefixes together; then one member of each group
-    found is compared with those of the other pieces."""
+    found is compared with those of the other pieces.  Once that hardly shortens
+    the node any more, its rest is compared as a whole."""
     links: list[tuple[int, int]] = []
+    rows = NODE_ROWS
     while len(docs) > 1:
-        order = np.lexsort(sketch.T[::-1]) if len(docs) > NODE_ROWS else np.arange(len(docs))
+        order = np.lexsort(sketch.T[::-1]) if len(docs) > rows else np.arange(len(docs))
         seeds = []
-        for start in range(0, len(docs), NODE_ROWS):
-            own = order[start : start + NODE_ROWS]
+        for start in range(0, len(docs), rows):
+            own = order[start : start + rows]
             for seed, group in similar_groups(sketch[own], least):
                 links += [(int(docs[own[seed]]), int(d)) for d in docs[own[group]]]
                 seeds.append(own[seed])
-        if len(docs) <= NODE_ROWS or len(seeds) > len(docs) // 2:
+        if len(docs) <= rows:
             break
+        if len(seeds) > len(docs) // 2:
+            rows = len(seeds)
         docs, sketch = docs[seeds], sketch[seeds]
     return links
 
