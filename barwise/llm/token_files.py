@@ -13,6 +13,7 @@ import os
 import sys
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,13 +23,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.tables import documents, join_group_facts, saved
-from barwise.llm.words import ragged, slices, split_words
+from barwise.llm.words import Words, ragged, slices, split_words
 from barwise.session import new_output_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_TOKENS = 1 << 16
-KNOWN_WORDS = 1_000_000  # words whose ids a task remembers
+KNOWN_WORDS = 500_000  # words whose ids a task remembers
+LEARNED_AT_ONCE = 5_000
+SENTENCE_MARK = np.array([chr(b) in ".,;:!?" for b in range(256)])
+ASCII_ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 BLOCKS = (
     "shard int, first_token long, n_tokens int, width int, "
     "doc_ids array<long>, doc_tokens array<int>, ids binary"
@@ -64,37 +68,63 @@ def unpack(data: bytes, width: int, start: int, count: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
-    Exact for tokenizers that never join characters across white space."""
+    Exact for tokenizers that join no characters across white space, nor a
+    letter or digit with the sentence marks that end its word."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def learn(self, words: list[bytes]) -> None:
+        ids, size = [self.ids], []
+        for start in range(0, len(words), LEARNED_AT_ONCE):  # encodings are large objects
+            part = [w.decode() for w in words[start : start + LEARNED_AT_ONCE]]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            size += [len(x) for x in found]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.size, self.ids = np.append(self.size, np.array(size, np.int64)), np.concatenate(ids)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and how many each text has."""
         words = split_words(texts)
-        length = words.end - words.start
-        offsets = np.concatenate([[0], np.cumsum(length)])
-        letters = words.data[ragged(words.start, length)]
+        cut = word_ends(words)
+        tail = cut < words.end
+        # Cut words count as two: the word itself and the marks after it.
+        begin = np.insert(words.start, np.flatnonzero(tail) + 1, cut[tail])
+        length = np.insert(cut, np.flatnonzero(tail) + 1, words.end[tail]) - begin
+        first = words.first + np.append(0, np.cumsum(tail))[words.first]
+        offsets = np.append(0, np.cumsum(length))
+        letters = words.data[ragged(begin, length)]
         column = pa.Array.from_buffers(
             pa.large_binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
         ).dictionary_encode()
         distinct = column.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.uint32)) for w, e in zip(new, encoded, strict=True))
-        ids = [self.known[w] for w in distinct]
-        size = np.array([len(x) for x in ids], np.int64)
-        flat = np.concatenate([np.zeros(0, np.uint32), *ids])
-        code = column.indices.to_numpy()
-        out = flat[ragged((np.cumsum(size) - size)[code], size[code])]
-        before = np.concatenate([[0], np.cumsum(size[code])])
-        return out, np.diff(before[words.first])
+            self.forget()
+        self.learn([w for w in distinct if w not in self.known])
+        code = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))[column.indices.to_numpy()]
+        out = self.ids[ragged((np.cumsum(self.size) - self.size)[code], self.size[code])]
+        return out, np.diff(np.append(0, np.cumsum(self.size[code]))[first])
+
+
+def word_ends(words: Words) -> np.ndarray:
+    """Where the sentence marks at the end of each word begin, if they follow an
+    ASCII letter or digit; else the end of the word."""
+    end = words.end.copy()
+    live = np.arange(len(end))
+    while live.size:
+        live = live[(end[live] > words.start[live]) & SENTENCE_MARK[words.data[end[live] - 1]]]
+        end[live] -= 1
+    plain = (end > words.start) & ASCII_ALPHANUMERIC[words.data[end - 1]] if len(end) else end == 0
+    return np.where(plain, end, words.end)
 
 
 def write_token_files(
