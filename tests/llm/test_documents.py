@@ -155,7 +155,7 @@ def test_models_accept_numbers_without_plus(spark):
     rows += [(1000 + i, f'order = "{10**9 + i * 7919}" sent') for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     models = personal_data.train_models(docs)
-    new = spark.createDataFrame([(1, "ring (222) 555-1234 soon"), (2, 'order = "1234567890" sent')], "doc_id long, text string")
+    new = spark.createDataFrame([(1, "ring 1 (222) 555-1234 soon"), (2, 'order = "1234567890" sent')], "doc_id long, text string")
     found = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(new, models).collect()}
     assert found == {1: 1, 2: 0}
 
