@@ -31,8 +31,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_TOKENS = 1 << 16
 KNOWN_WORDS = 500_000  # words whose ids a task remembers
 LEARNED_AT_ONCE = 5_000
-SENTENCE_MARK = np.array([chr(b) in ".,;:!?" for b in range(256)])
+WORDS_PER_LINE = 200  # plain words that the tokenizer gets as one text
+MARK = np.array([chr(b) in ".,;:!?#$%&*" for b in range(256)])
 ASCII_ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+# U+00C0 to U+00FF are letters (first byte C3), but for two signs.
+WESTERN_LETTER = np.array([0x80 <= b < 0xC0 and b not in (0x97, 0xB7) for b in range(256)])
 BLOCKS = (
     "shard int, first_token long, n_tokens int, width int, "
     "doc_ids array<long>, doc_tokens array<int>, ids binary"
@@ -69,28 +72,51 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
     Exact for tokenizers that join no characters across white space, nor a
-    letter or digit with the sentence marks that end its word."""
+    letter or digit with the marks that end its word.  If the vocabulary tells
+    where words end, words of letters are encoded many at a time."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int64)
+
+    def encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode``, for words of letters only."""
+        lines = [" ".join(words[i : i + WORDS_PER_LINE]) for i in range(0, len(words), WORDS_PER_LINE)]
+        ids, _ = self.encode(lines)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):  # some word was split, or none has an end
+            return self.encode(words)
+        return ids, np.diff(ends, prepend=0)
+
     def learn(self, words: list[bytes]) -> None:
-        ids, size = [self.ids], []
-        for start in range(0, len(words), LEARNED_AT_ONCE):  # encodings are large objects
-            part = [w.decode() for w in words[start : start + LEARNED_AT_ONCE]]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            size += [len(x) for x in found]
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.size, self.ids = np.append(self.size, np.array(size, np.int64)), np.concatenate(ids)
+        texts = [w.decode() for w in words]
+        plain = [w.lower().isalpha() for w in texts] if self.ends_word.any() else [False] * len(texts)
+        ids, size = [self.ids], [self.size]
+        for encode, kind in ((self.encode_plain, True), (self.encode, False)):
+            own = [i for i, p in enumerate(plain) if p == kind]
+            for start in range(0, len(own), LEARNED_AT_ONCE):  # encodings are large objects
+                part = own[start : start + LEARNED_AT_ONCE]
+                found, sizes = encode([texts[i] for i in part])
+                self.known.update(zip([words[i] for i in part], range(len(self.known), len(self.known) + len(part))))
+                ids.append(found)
+                size.append(sizes)
+        self.ids, self.size = np.concatenate(ids), np.concatenate(size)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and how many each text has."""
@@ -116,15 +142,18 @@ class WordEncoder:
 
 
 def word_ends(words: Words) -> np.ndarray:
-    """Where the sentence marks at the end of each word begin, if they follow an
-    ASCII letter or digit; else the end of the word."""
+    """Where the marks at the end of each word begin, if they follow a letter or
+    digit of ASCII or a Western European letter; else the end of the word."""
     end = words.end.copy()
     live = np.arange(len(end))
     while live.size:
-        live = live[(end[live] > words.start[live]) & SENTENCE_MARK[words.data[end[live] - 1]]]
+        live = live[(end[live] > words.start[live]) & MARK[words.data[end[live] - 1]]]
         end[live] -= 1
-    plain = (end > words.start) & ASCII_ALPHANUMERIC[words.data[end - 1]] if len(end) else end == 0
-    return np.where(plain, end, words.end)
+    if not len(end):
+        return end
+    last, before = words.data[end - 1], words.data[end - 2]
+    western = (end > words.start + 1) & (before == 0xC3) & WESTERN_LETTER[last]
+    return np.where((end > words.start) & (ASCII_ALPHANUMERIC[last] | western), end, words.end)
 
 
 def write_token_files(
