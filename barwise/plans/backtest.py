@@ -21,6 +21,7 @@ from barwise.operators import windows as win
 from barwise.operators.smoothing import Crossover, Smoother, exponential_fold
 from barwise.plans.daily import _daily
 from barwise.session import ensure_utc
+from barwise.sources import provider
 from barwise.sources.tables import read_table
 from barwise.operators.indicators import add_indicators
 
@@ -69,14 +70,13 @@ def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
     return balances(_daily_rule(spark, root), ["symbol"])
 
 
-def trade_list(spark: SparkSession, root: str) -> DataFrame:
-    """Every trade: closed ones end on an exit bar; the open one (if any)
-    shows on the symbol's last bar with no exit."""
-    df = _daily_rule(spark, root)
+def trades(per_bar: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every trade of each series: closed ones end on an exit bar; the open one
+    (if any) shows on the series' last bar with no exit."""
     closed = (F.col("step") == -1)
     still_open = F.col("is_last") & (F.col("position") == 1)
-    return df.where(closed | still_open).select(
-        "symbol",
+    return per_bar.where(closed | still_open).select(
+        *key,
         "entry_time",
         "entry_price",
         F.when(closed, F.col("bar_time")).alias("exit_time"),
@@ -85,6 +85,20 @@ def trade_list(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trade_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade of the crossover rule on daily bars."""
+    return trades(_daily_rule(spark, root), ["symbol"])
+
+
+def trade_list_intraday(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade of the crossover rule on hourly and on 15-minute bars, to
+    compare bar sizes.  Open trades carry over nights and weekends."""
+    ensure_utc(spark)
+    key = ["symbol", "interval"]
+    bars = provider.interval_series(spark, root, intervals=["1h", "15m"])
+    return trades(crossover_bars(bars.select(*key, "bar_time", "close"), key), key)
+
+
 def backtest_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` symbols per market by final balance (ties by symbol)."""
     result = crossover_backtest(spark, root)

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from barwise.plans.indicator_sql import DAILY_INDICATORS_CTE
+from barwise.plans.features_sql import CURRENT_BARS_SQL
+from barwise.plans.indicator_sql import DAILY_INDICATORS_CTE, indicator_cte
 
-_RULE = DAILY_INDICATORS_CTE + """
+
+def _rule(indicators: str, key: str = "symbol") -> str:
+    """View ``rule``: the crossover rule walked over each series of ``ind``."""
+    return indicators + f"""
 , want AS (
   SELECT *, CASE WHEN ema_12 > sma_strict THEN 1 WHEN ema_12 < sma_strict THEN 0 END AS target FROM ind
 ), pos AS (
-  SELECT *, coalesce(last_value(target IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY bar_time
+  SELECT *, coalesce(last_value(target IGNORE NULLS) OVER (PARTITION BY {key} ORDER BY bar_time
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS position FROM want
 ), steps2 AS (
-  SELECT *, position - coalesce(lag(position) OVER (PARTITION BY symbol ORDER BY bar_time), 0) AS step FROM pos
+  SELECT *, position - coalesce(lag(position) OVER (PARTITION BY {key} ORDER BY bar_time), 0) AS step FROM pos
 ), rule AS (
-  SELECT *, last_value(CASE WHEN step = 1 THEN close END IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY bar_time
+  SELECT *, last_value(CASE WHEN step = 1 THEN close END IGNORE NULLS) OVER (PARTITION BY {key} ORDER BY bar_time
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS entry_price,
-            last_value(CASE WHEN step = 1 THEN bar_time END IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY bar_time
+            last_value(CASE WHEN step = 1 THEN bar_time END IGNORE NULLS) OVER (PARTITION BY {key} ORDER BY bar_time
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS entry_time
   FROM steps2
 )
 """
 
+
+_RULE = _rule(DAILY_INDICATORS_CTE)
+
 POSITION_SQL = _RULE + "SELECT symbol, bar_time, position::INTEGER AS position FROM rule"
 ENTRY_PRICE_SQL = _RULE + "SELECT symbol, bar_time, entry_price FROM rule"
 TRADE_PNL_SQL = _RULE + "SELECT symbol, bar_time, close - entry_price AS pnl FROM rule WHERE step = -1"
@@ -33,13 +40,20 @@ FINAL_BALANCE_SQL = _RULE + """
 SELECT symbol, 10000 + coalesce(sum(CASE WHEN step = -1 THEN close - entry_price END), 0) AS final_balance
 FROM rule GROUP BY symbol
 """
-TRADE_LIST_SQL = _RULE + """
-SELECT symbol, entry_time, entry_price,
+_TRADES = """
+       entry_time, entry_price,
        CASE WHEN step = -1 THEN bar_time END AS exit_time,
        CASE WHEN step = -1 THEN close END AS exit_price,
        CASE WHEN step = -1 THEN close - entry_price END AS pnl
 FROM rule WHERE step = -1 OR (is_last AND position = 1)
 """
+TRADE_LIST_SQL = _RULE + "SELECT symbol," + _TRADES
+
+_INTRADAY_BARS = f"SELECT * FROM ({CURRENT_BARS_SQL}) WHERE interval IN ('1h', '15m')"
+TRADE_LIST_INTRADAY_SQL = (
+    _rule(indicator_cte(_INTRADAY_BARS, ["symbol", "interval"]), "symbol, interval")
+    + "SELECT symbol, interval," + _TRADES
+)
 BACKTEST_LEADERBOARD_SQL = _RULE + """
 , bal AS (
   SELECT symbol, 10000 + coalesce(sum(CASE WHEN step = -1 THEN close - entry_price END), 0) AS final_balance,

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.operators.resample import ohlcv
+from barwise.operators.resample import BAR_SECONDS, bucket_start, ohlcv
 from barwise.session import ensure_utc
 from barwise.sources import prints as tp
 from barwise.sources import provider
@@ -38,6 +38,21 @@ def resample_bars_1d(spark: SparkSession, root: str) -> DataFrame:
     return _bars(spark, root, "1d")
 
 
+def volume_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each symbol's daily volume that trades in each 15-minute bucket.
+
+    Prints are summed per bucket first, so the daily total is taken over at
+    most 96 rows a symbol and day.  Infinite sizes are left out."""
+    ensure_utc(spark)
+    prints = clean_prints(spark, root).where(F.col("size") < float("inf"))
+    buckets = prints.groupBy("symbol", bucket_start("ts", BAR_SECONDS["15m"]).alias("bar_time")).agg(
+        F.sum("size").alias("volume")
+    )
+    day = F.to_date("bar_time")
+    total = F.sum("volume").over(Window.partitionBy("symbol", "day"))
+    return buckets.select("symbol", day.alias("day"), "bar_time", "volume").withColumn("share", F.col("volume") / total)
+
+
 def bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars built from prints against provider daily bars over the
     days the prints cover: status, both closes and volumes, close gap %."""

@@ -36,6 +36,15 @@ RESAMPLE_BARS_15M_SQL = _resample(15 * 60)
 RESAMPLE_BARS_1H_SQL = _resample(60 * 60)
 RESAMPLE_BARS_1D_SQL = _resample(24 * 60 * 60)
 
+VOLUME_PROFILE_SQL = f"""
+SELECT symbol, bar_time::DATE AS day, bar_time, volume,
+       volume / sum(volume) OVER (PARTITION BY symbol, bar_time::DATE) AS share
+FROM (
+  SELECT symbol, make_timestamp((epoch_us(ts) // 900000000) * 900000000) AS bar_time, sum(size) AS volume
+  FROM ({CLEAN_PRINTS_SQL}) WHERE NOT isinf(size) GROUP BY 1, 2
+)
+"""
+
 BAR_RECONCILIATION_SQL = f"""
 WITH t AS ({RESAMPLE_BARS_1D_SQL}),
 p AS (

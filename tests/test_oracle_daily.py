@@ -50,6 +50,7 @@ CASES = [
     (backtest.final_balance, backtest_sql.FINAL_BALANCE_SQL, ["symbol"]),
     (backtest.crossover_backtest, backtest_sql.CROSSOVER_BACKTEST_SQL, ["symbol"]),
     (backtest.trade_list, backtest_sql.TRADE_LIST_SQL, ["symbol", "entry_time"]),
+    (backtest.trade_list_intraday, backtest_sql.TRADE_LIST_INTRADAY_SQL, ["symbol", "interval", "entry_time"]),
     (backtest.backtest_leaderboard, backtest_sql.BACKTEST_LEADERBOARD_SQL, ["market", "rank"]),
 ]
 

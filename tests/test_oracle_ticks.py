@@ -16,6 +16,7 @@ CASES = [
     (ticks.resample_bars_15m, ticks_sql.RESAMPLE_BARS_15M_SQL, ["symbol", "bar_time"]),
     (ticks.resample_bars_1h, ticks_sql.RESAMPLE_BARS_1H_SQL, ["symbol", "bar_time"]),
     (ticks.resample_bars_1d, ticks_sql.RESAMPLE_BARS_1D_SQL, ["symbol", "bar_time"]),
+    (ticks.volume_profile, ticks_sql.VOLUME_PROFILE_SQL, ["symbol", "bar_time"]),
     (ticks.bar_reconciliation, ticks_sql.BAR_RECONCILIATION_SQL, ["symbol", "bar_time"]),
     (quality.bar_quality_report, ticks_sql.BAR_QUALITY_REPORT_SQL, ["symbol", "interval"]),
 ]
