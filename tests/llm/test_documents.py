@@ -49,6 +49,18 @@ def test_token_files_hold_the_ids_of_whole_texts(docs, empty):
     assert token_files.token_index(empty, path).count() == 0
 
 
+def test_words_are_encoded_as_in_their_texts():
+    """Made-up texts where case, signs, marks and joined characters matter."""
+    import pyarrow as pa
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    said = ["İstanbul İ ÿ× ×. ß. <|endoftext|>. <|endoftext|>*** a'S. don't* ñ%%", "ﬁ Å 한국어 ไทย. a̧b ª. ẞ ’s. 12. 3$ .", None, "", "³. Ã. ÷* '.LL"]
+    encode = token_files.WordEncoder(open(path).read())
+    ids, counts = encode(pa.array(said))
+    whole = [encode.tokenizer.encode(t or "", add_special_tokens=False).ids for t in said]
+    assert ids.tolist() == sum(whole, []) and counts.tolist() == [len(x) for x in whole]
+
+
 def test_mix_reaches_limits_and_targets(spark, docs, empty):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 90), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in source_mix.source_targets(sizes, [1, 2, 3]).collect()}
