@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TRAINING_ROWS = 20_000
 WORD_FEATURES = 1 << 18
+PIECE_TEXTS = 4000  # training texts gone through at once
 RARE = 4  # a word must be in so many training texts to get a weight
 LEVELS = np.array([0.001, 0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8])
 SHAPES = 6
@@ -72,18 +73,32 @@ class TextModel:
         return np.bincount(text, self.weights[feature], minlength=n) + self.bias
 
 
-def fit(text: np.ndarray, feature: np.ndarray, label: np.ndarray, steps: int = 200, penalty: float = 2e-4) -> TextModel:
-    """Logistic regression by gradient steps scaled for each feature (Adam)."""
+def fit(feature: np.ndarray, count: np.ndarray, label: np.ndarray, steps: int = 200, penalty: float = 2e-4) -> TextModel:
+    """Logistic regression by gradient steps scaled for each feature (Adam).
+
+    ``feature`` lists the features of one text after the other, ``count`` of
+    them for each.  A step adds up its slope over pieces of PIECE_TEXTS texts,
+    so it needs little memory beside that list."""
     often = np.bincount(feature, minlength=FEATURES) >= RARE
-    text, feature = text[often[feature]], feature[often[feature]]
-    kept, code = np.unique(feature, return_inverse=True)
+    kept = np.flatnonzero(often)
+    place = np.zeros(FEATURES, np.int32)
+    place[kept] = np.arange(len(kept))
+    known = often[feature]
+    text = np.repeat(np.arange(len(label), dtype=np.int32), count)[known]
+    code = place[feature[known]]
+    starts = np.arange(0, len(label), PIECE_TEXTS, dtype=np.int32)
+    cuts = np.append(np.searchsorted(text, starts), len(text))
     weight, mean, square = (np.zeros(len(kept) + 1) for _ in range(3))
     share = np.clip(label.mean(), 0.01, 0.99) if len(label) else 0.5
     weight[-1] = np.log(share / (1 - share))
     for step in range(1, steps + 1 if len(label) else 1):
-        odds = np.bincount(text, weight[code], minlength=len(label)) + weight[-1]
-        error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - label
-        slope = np.append(np.bincount(code, error[text], minlength=len(kept)), error.sum()) / len(label)
+        slope = np.zeros(len(kept) + 1)
+        for start, a, b in zip(starts, cuts, cuts[1:]):
+            clean, own = label[start : start + PIECE_TEXTS], text[a:b] - start
+            odds = np.bincount(own, weight[code[a:b]], minlength=len(clean)) + weight[-1]
+            error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - clean
+            slope += np.append(np.bincount(code[a:b], error[own], minlength=len(kept)), error.sum())
+        slope /= len(label)
         slope[:-1] += penalty * weight[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weight -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -112,9 +127,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Text
 
     found = sample.mapInArrow(gather, "clean int, features binary").collect()
     found.sort(key=lambda r: bytes(r.features))  # the order of tasks must not matter
-    features = [np.frombuffer(r.features, "<i4") for r in found]
-    text = np.repeat(np.arange(len(found)), [len(f) for f in features])
-    return fit(text, np.concatenate([np.zeros(0, np.int32), *features]).astype(np.int64), np.array([r.clean for r in found], float))
+    count = np.array([len(r.features) // 4 for r in found], np.int64)
+    feature = np.frombuffer(b"".join(r.features for r in found), "<i4")
+    return fit(feature, count, np.array([r.clean for r in found], float))
 
 
 def text_odds(docs: DataFrame, model: TextModel) -> DataFrame:
