@@ -1,15 +1,11 @@
 """Current bar table kept by a stream of provider rows (upserts).
 
-The stream aggregates by (symbol, interval, bar_time) with Spark's state
-store: the latest fetch's values (``max_by`` on fetched_at), the first
-fetch time and the set of distinct fetch times (its size is the revision
-count; copies of one fetch count once).  In update mode every micro-batch
-emits the keys it touched with their complete new values; ``foreachBatch``
-writes those rows as the batch's change set (replacing it on a retry).
-The current table is the newest change per key, so re-running a batch or
-splitting the input differently gives the same table.  ``compact`` writes
-a snapshot of the table so that reads start from it instead of from the
-first change set.
+Every micro-batch reduces its rows to one per (symbol, interval, bar_time) and
+merges them into the months of the table that they touch: those months are
+written anew under the batch's id, the others stay as they are.  The current
+table is the newest version of each month.  A batch merges only into versions
+of earlier batches, so running it again gives the same table.  Nothing is kept
+in memory between batches.
 """
 
 from __future__ import annotations
@@ -22,86 +18,64 @@ from barwise.sources.provider import BAR_KEY, nan_to_null
 from barwise.sources.tables import stream_path, table_path
 from barwise.streaming import epochs
 
-CHANGES = "changes"
-SNAPSHOTS = "snapshots"
-VALUES = ("open", "high", "low", "close", "adj_close", "volume")
+BARS = "bars"
+VALUES = ("open", "high", "low", "close", "adj_close", "volume", "fetched_at")
+# Provider files that one micro-batch takes.
+FILES_PER_BATCH = 1000
 
 
-def upsert_changes(rows: DataFrame) -> DataFrame:
-    """Streaming aggregate: one row per touched bar key with its current
-    values, first fetch time and revision count."""
-    packed = F.struct(
-        *[nan_to_null(c).alias(c) if c == "close" else F.col(c) for c in VALUES],
-        F.col("fetched_at"),
-    )
-    return rows.groupBy(*BAR_KEY).agg(
-        F.max_by(packed, "fetched_at").alias("latest"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.collect_set("fetched_at").alias("fetches"),
-    ).select(
-        *BAR_KEY,
-        *[F.col("latest")[c].alias(c) for c in VALUES],
-        F.col("latest.fetched_at").alias("fetched_at"),
-        "first_fetched_at",
-        F.size("fetches").cast("long").alias("revisions"),
-    )
+def _newest_months(bars: DataFrame) -> DataFrame:
+    """The rows of each month's newest version.  The versions are found from
+    the partition columns alone."""
+    newest = bars.groupBy("month").agg(F.max("epoch").alias("epoch"))
+    return bars.join(newest, ["month", "epoch"], "left_semi").drop("epoch")
 
 
-def start(rows: DataFrame, base: str, trigger: dict | None = None):
-    """Start the upsert stream; change sets land under ``base``."""
-    changes = upsert_changes(rows)
-    writer = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: epochs.write_epoch(df, base, CHANGES, epoch))
-        .option("checkpointLocation", f"{base}/_checkpoint")
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def _as_state(rows: DataFrame) -> DataFrame:
+    """Provider rows in the table's form: values, month and fetch times seen."""
+    values = [nan_to_null(c).alias(c) if c == "close" else F.col(c) for c in VALUES]
+    month = F.year("bar_time") * 100 + F.month("bar_time")
+    return rows.select(*BAR_KEY, *values, F.array("fetched_at").alias("fetches"), month.alias("month"))
 
 
-def _latest_snapshot(spark: SparkSession, base: str):
-    """(epoch, rows) of the newest compacted snapshot, or (None, None)."""
-    snaps = epochs.read_table(spark, base, SNAPSHOTS)
-    if snaps is None:
-        return None, None
-    top = snaps.agg(F.max("epoch")).first()[0]
-    return top, snaps.where(F.col("epoch") == top)
+def merge_batch(rows: DataFrame, epoch: int, base: str) -> None:
+    """Merge one micro-batch into the table under ``base``."""
+    new = _as_state(rows)
+    table = epochs.read_table(rows.sparkSession, base, BARS)
+    if table is not None:
+        touched = new.select("month").distinct()
+        earlier = _newest_months(table.where(F.col("epoch") < epoch))
+        new = new.unionByName(earlier.join(touched, "month", "left_semi"))
+    merged = new.groupBy("month", *BAR_KEY).agg(
+        F.max_by(F.struct(*VALUES), "fetched_at").alias("latest"),
+        F.array_distinct(F.flatten(F.collect_list("fetches"))).alias("fetches"),
+    ).select("month", *BAR_KEY, "latest.*", "fetches")
+    # Ranges of symbols within a month: few files, and a large month is split.
+    merged = merged.repartitionByRange("month", "symbol", "bar_time")
+    merged.write.mode("overwrite").partitionBy("month").parquet(epochs.epoch_path(base, BARS, epoch))
 
 
-def current_table(spark: SparkSession, base: str) -> DataFrame:
-    """The bar table: the newest change of every key, read from the latest
-    compacted snapshot plus the change sets written after it (the epoch
-    filter prunes older change sets)."""
-    cols = [*VALUES, "fetched_at", "first_fetched_at", "revisions"]
-    snap_epoch, snapshot = _latest_snapshot(spark, base)
-    changes = epochs.read_table(spark, base, CHANGES)
-    if snap_epoch is not None:
-        changes = changes.where(F.col("epoch") > snap_epoch).unionByName(snapshot)
-    latest = changes.groupBy(*BAR_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), "epoch").alias("r")
+def start(rows: DataFrame, base: str, trigger: dict | None = None):
+    """Start the upsert stream; the table lands under ``base``."""
+    writer = rows.writeStream.foreachBatch(lambda df, epoch: merge_batch(df, epoch, base)).option(
+        "checkpointLocation", f"{base}/_checkpoint"
     )
-    return latest.select(*BAR_KEY, *[F.col("r")[c].alias(c) for c in cols])
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def compact(spark: SparkSession, base: str) -> None:
-    """Write the current table as a snapshot at the newest change epoch, so
-    later reads skip every change set before it.  Safe to run while the
-    stream runs: a snapshot only summarises committed change sets."""
-    changes = epochs.read_table(spark, base, CHANGES)
-    if changes is None:
-        return
-    top = changes.agg(F.max("epoch")).first()[0]
-    snap_epoch, _ = _latest_snapshot(spark, base)
-    if snap_epoch is not None and snap_epoch >= top:
-        return
-    table = current_table(spark, base)
-    epochs.write_epoch(table, base, SNAPSHOTS, top)
+def current_table(spark: SparkSession, base: str) -> DataFrame:
+    """One row per bar: its latest values, first fetch time and the number of
+    its revisions."""
+    return _newest_months(epochs.read_table(spark, base, BARS)).select(
+        *BAR_KEY, *VALUES,
+        F.array_min("fetches").alias("first_fetched_at"),
+        F.size("fetches").cast("long").alias("revisions"),
+    )
 
 
-def provider_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+def provider_stream(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_path(source))
 
 

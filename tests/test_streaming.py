@@ -115,8 +115,6 @@ def test_bar_upsert_equal_batch_across_restart(spark, request, root_name):
     folder = tempfile.mkdtemp(prefix="barwise-landing-")
     _landing(files, 2, folder)
     start(folder).awaitTermination()
-    # Compact half-way, then stream the rest: reads start from the snapshot.
-    upsert.compact(spark, base)
     _landing(files, len(files), folder)
     start(folder).awaitTermination()
     got = upsert.current_table(spark, base)
@@ -131,16 +129,8 @@ def test_bar_upsert_rerun_of_a_batch_changes_nothing(spark, sf0001):
     _landing(files, 2, folder)
     upsert.start(upsert.provider_stream(spark, folder, max_files=1), base).awaitTermination()
     before = sorted(map(tuple, upsert.current_table(spark, base).collect()))
-    # Run the same input again as a new stream into the same change sets:
-    # every key gets the same values, so the table does not change.
-    upsert.start(upsert.provider_stream(spark, folder, max_files=1), base + "/replay").awaitTermination()
-    from barwise.streaming import epochs
-
-    replay = epochs.read_table(spark, base + "/replay", upsert.CHANGES)
-    for row in replay.select("epoch").distinct().collect():
-        epochs.write_epoch(
-            replay.where(f"epoch = {row.epoch}").drop("epoch"), base, upsert.CHANGES, row.epoch
-        )
+    # Run the last batch again, as after a failure before its commit.
+    upsert.merge_batch(spark.read.parquet(files[-1]), 1, base)
     after = sorted(map(tuple, upsert.current_table(spark, base).collect()))
     assert before == after
 
