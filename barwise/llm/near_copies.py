@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.components import components
-from barwise.llm.tables import BROADCAST_ROWS, documents, saved
+from barwise.llm.tables import BROADCAST_ROWS, documents, join_group_facts, saved
 from barwise.llm.words import hash_runs, hash_words, mix, ragged, slices, split_words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,33 +109,11 @@ def similar_groups(sketch: np.ndarray, least: float) -> Iterator[tuple[int, np.n
         yield int(seed), group
 
 
-def node_links(docs: np.ndarray, sketch: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Links that join all similar documents of one node.
-
-    A large node is compared piece by piece, in the order of the labels, which
-    keeps the longest common prefixes together; then one member of each group
-    found is compared with those of the other pieces.  Once that hardly shortens
-    the node any more, its rest is compared as a whole."""
-    links: list[tuple[int, int]] = []
-    rows = NODE_ROWS
-    while len(docs) > 1:
-        order = np.lexsort(sketch.T[::-1]) if len(docs) > rows else np.arange(len(docs))
-        seeds = []
-        for start in range(0, len(docs), rows):
-            own = order[start : start + rows]
-            for seed, group in similar_groups(sketch[own], least):
-                links += [(int(docs[own[seed]]), int(d)) for d in docs[own[group]]]
-                seeds.append(own[seed])
-        if len(docs) <= rows:
-            break
-        if len(seeds) > len(docs) // 2:
-            rows = len(seeds)
-        docs, sketch = docs[seeds], sketch[seeds]
-    return links
-
-
 def possible_links(signed: DataFrame) -> DataFrame:
-    """Edges (a, b) that connect all documents with similar sketches."""
+    """Edges (a, b) that connect all documents of a node with similar sketches.
+
+    A node of over NODE_ROWS documents is dealt out in blocks of half as many,
+    and every two blocks are compared like a node of their own."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -147,7 +125,9 @@ def possible_links(signed: DataFrame) -> DataFrame:
             for a, b in zip([0, *cuts], [*cuts, len(node)]):
                 if b - a > 1:
                     sketch = b"".join(rows.column("sketch").slice(a, b - a).to_pylist())
-                    links += node_links(docs[a:b], np.frombuffer(sketch, np.uint8).reshape(b - a, -1), SIMILARITY - SKETCH_MARGIN)
+                    own = docs[a:b]
+                    for seed, group in similar_groups(np.frombuffer(sketch, np.uint8).reshape(b - a, -1), SIMILARITY - SKETCH_MARGIN):
+                        links += [(int(own[seed]), int(d)) for d in own[group]]
             pairs = np.array(links, np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -161,7 +141,13 @@ def possible_links(signed: DataFrame) -> DataFrame:
         if held:
             yield finish(pa.Table.from_batches(held))
 
-    nodes = signed.select(F.explode("nodes").alias("node"), "doc_id", "sketch")
+    large = signed.select(F.explode("nodes").alias("node")).groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > NODE_ROWS)
+    large = saved(large.select("node", F.ceil(F.col("n") * 2 / NODE_ROWS).cast("int").alias("blocks")), "large-nodes")
+    nodes = join_group_facts(signed.select(F.explode("nodes").alias("node"), "doc_id", "sketch"), large, ["node"])
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    pairs = F.transform(others, lambda other: F.xxhash64("node", F.least(own, other), F.greatest(own, other)))
+    nodes = nodes.select(F.explode(F.coalesce(pairs, F.array("node"))).alias("node"), "doc_id", "sketch")
     return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "a long, b long").distinct()
 
 

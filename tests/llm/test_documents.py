@@ -109,6 +109,16 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert {r.doc_id: r for r in near_copies.near_copies(docs).collect()} == whole
 
 
+def test_revisions_in_a_large_node_stay_linked(spark, monkeypatch):
+    """Made-up sketches of one node: each is like the next one only."""
+    monkeypatch.setattr(near_copies, "NODE_ROWS", 4)
+    rows = [(i, [7], bytes([1] * 12 * i + [0] * (128 - 12 * i))) for i in range(11)]
+    monkeypatch.setattr(near_copies, "SKETCH_MARGIN", near_copies.SIMILARITY - 0.9)
+    signed = spark.createDataFrame(rows, "doc_id long, nodes array<long>, sketch binary")
+    assert {r.component for r in components(near_copies.possible_links(signed)).collect()} == {0}
+    assert components(near_copies.possible_links(signed)).count() == len(rows)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100 + i, 99) for i in range(1, 20)] + [(7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
