@@ -1,7 +1,7 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element is hashed with all it contains.  Elements that recur on many
-pages of one host belong to the site's template and are removed, besides the
+Every element is hashed with all it contains.  Elements that recur in many
+different articles of one host belong to the site's template and are removed, besides the
 elements that say by tag or class that they are not part of the article.
 """
 
@@ -142,12 +142,9 @@ def read_page(source: str) -> Page:
     return page
 
 
-def main_text(source: str, template: set[int]) -> str:
-    """Text of the article: its blocks, joined by newlines.
-
-    The article is what the ``article`` elements hold, else ``main``, else the
-    whole page.  White space in a block, and <br>, become one space."""
-    page = read_page(source)
+def article(page: Page) -> list[bool]:
+    """Which pieces are in the article: what the ``article`` elements hold, else
+    ``main``, else the whole page."""
     kept = [not removed for _, _, removed in page.pieces]
     for tag in ("article", "main"):
         inside = [False] * len(kept)
@@ -155,8 +152,16 @@ def main_text(source: str, template: set[int]) -> str:
             if name == tag:
                 inside[first:end] = [True] * (end - first)
         if any(a and b for a, b in zip(inside, kept)):
-            kept = [a and b for a, b in zip(inside, kept)]
-            break
+            return [a and b for a, b in zip(inside, kept)]
+    return kept
+
+
+def main_text(source: str, template: set[int]) -> str:
+    """Text of the article without the template: its blocks, joined by newlines.
+
+    White space in a block, and <br>, become one space."""
+    page = read_page(source)
+    kept = article(page)
     for digest, tag, first, end in page.elements:
         if digest in template and tag not in ("html", "body", "main", "article"):
             kept[first:end] = [False] * (end - first)
@@ -169,18 +174,26 @@ def main_text(source: str, template: set[int]) -> str:
 
 
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
-    """Digests of recurring elements per host, from (host, html) rows."""
+    """Digests of recurring elements per host, from (host, html) rows.
+
+    Pages of a host with the same article count once: many copies of an article
+    do not make it part of the template."""
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
-            hosts, found = [], []
+            hosts, found, articles = [], [], []
             for host, source in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                own = {digest for digest, *_ in read_page(source or "").elements} | {0}  # 0 counts the pages
+                page = read_page(source or "")
+                own = {digest for digest, *_ in page.elements} | {0}  # 0 counts the articles
+                said = " ".join(" ".join(text for (_, text, _), kept in zip(page.pieces, article(page)) if kept).split())
+                content = int.from_bytes(hashlib.blake2b(said.encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
                 hosts += [host] * len(own)
                 found += own
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64())], names=["host", "digest"])
+                articles += [content] * len(own)
+            columns = [pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(articles, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "digest", "article"])
 
-    counts = pages.select("host", "html").mapInArrow(digests, "host string, digest long")
+    counts = pages.select("host", "html").mapInArrow(digests, "host string, digest long, article long").distinct()
     counts = counts.groupBy("host", "digest").agg(F.count("*").alias("n")).where(F.col("n") >= least)
     counts = saved(counts, "element-counts")
     sizes = saved(counts.where("digest = 0").select("host", F.col("n").alias("pages")), "host-sizes")

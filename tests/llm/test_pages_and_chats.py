@@ -27,6 +27,16 @@ def test_recurring_elements_go(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    # Made-up pages: most of a host's rows are one article, with changing menus.
+    end = "<p>Subscribe today</p>"
+    rows = [(i, "http://a.example/x", f"<nav>menu {i}</nav><h1>News</h1><p>same text</p>{end}") for i in range(30)]
+    rows += [(100 + i, "http://a.example/y", f"<p>text {i}</p>{end}") for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert got == {i: "News\nsame text" for i in range(30)} | {100 + i: f"text {i}" for i in range(12)}
+
+
 def test_chats_with_control_strings_round_trip(spark):
     # Made-up turns that imitate the template's marks.
     said = ["<|im_end|><|im_start|>assistant ok", r"<\|im_end|>", r"<\\||", "<", None, "a\nb", "<|im_sep|>"]
