@@ -1,14 +1,17 @@
 """Quality of documents, from their texts and from the sites they come from.
 
-A linear model gives each text log odds of being clean.  The mean verdicts of
-a source, and of a language within the source, correct these: a group with few
-documents is drawn towards the level above it (the whole corpus, or the
-source), by as much as the groups of the corpus resemble each other.
+One linear model gives each text log odds of good quality, another of being
+free of toxic language, as a few words can make a good text toxic.  The mean
+verdicts of a source, and of a language within the source, correct the quality:
+a group with few documents is drawn towards the level above it (the whole
+corpus, or the source), by as much as the groups of the corpus resemble each
+other.  A document must reach a limit in both, set on labels held out of a fit.
 """
 
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +34,6 @@ LEVELS = np.array([0.001, 0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8])
 SHAPES = 6
 FEATURES = WORD_FEATURES + SHAPES * (len(LEVELS) + 1)
 MAX_STRENGTH = 1000.0  # pseudo-documents with which a parent group may count
-KEEP_ODDS = 0.5
 
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _LETTER = ALPHANUMERIC & ~np.array([48 <= b <= 57 for b in range(256)])
@@ -68,14 +70,17 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class TextModel:
     weights: np.ndarray
     bias: float
+    limit: float = 0.0  # the log odds to be reached
 
     def log_odds(self, text: np.ndarray, feature: np.ndarray, n: int) -> np.ndarray:
         return np.bincount(text, self.weights[feature], minlength=n) + self.bias
 
 
-def fit(feature: np.ndarray, count: np.ndarray, label: np.ndarray, steps: int = 200, penalty: float = 2e-4) -> TextModel:
+def fit(feature: np.ndarray, count: np.ndarray, label: np.ndarray, steps: int = 100, penalty: float = 0.01) -> TextModel:
     """Logistic regression by gradient steps scaled for each feature (Adam).
 
+    A feature counts by the log ratio of its shares in the two classes, so a few
+    telling words are not outweighed by the many others of a text.
     ``feature`` lists the features of one text after the other, ``count`` of
     them for each.  A step adds up its slope over pieces of PIECE_TEXTS texts,
     so it needs little memory beside that list."""
@@ -88,34 +93,64 @@ def fit(feature: np.ndarray, count: np.ndarray, label: np.ndarray, steps: int =
     code = place[feature[known]]
     starts = np.arange(0, len(label), PIECE_TEXTS, dtype=np.int32)
     cuts = np.append(np.searchsorted(text, starts), len(text))
+    inside = np.zeros(len(kept))
+    for start, a, b in zip(starts, cuts, cuts[1:]):
+        inside += np.bincount(code[a:b], label[text[a:b]], minlength=len(kept))
+    outside, total = np.bincount(code, minlength=len(kept)) - inside, label.sum()
+    scale = np.log((inside + 1) / (total + 2)) - np.log((outside + 1) / (len(label) - total + 2))
     weight, mean, square = (np.zeros(len(kept) + 1) for _ in range(3))
     share = np.clip(label.mean(), 0.01, 0.99) if len(label) else 0.5
     weight[-1] = np.log(share / (1 - share))
     for step in range(1, steps + 1 if len(label) else 1):
-        slope = np.zeros(len(kept) + 1)
+        slope, scaled = np.zeros(len(kept) + 1), weight[:-1] * scale
         for start, a, b in zip(starts, cuts, cuts[1:]):
             clean, own = label[start : start + PIECE_TEXTS], text[a:b] - start
-            odds = np.bincount(own, weight[code[a:b]], minlength=len(clean)) + weight[-1]
+            odds = np.bincount(own, scaled[code[a:b]], minlength=len(clean)) + weight[-1]
             error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - clean
-            slope += np.append(np.bincount(code[a:b], error[own], minlength=len(kept)), error.sum())
+            slope += np.append(np.bincount(code[a:b], error[own], minlength=len(kept)) * scale, error.sum())
         slope /= len(label)
         slope[:-1] += penalty * weight[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weight -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(FEATURES)
-    weights[kept] = weight[:-1]
+    weights[kept] = weight[:-1] * scale
     return TextModel(weights, float(weight[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> TextModel:
-    """Fit the text model on at most ``rows`` labelled documents, those with the
-    lowest hashes of their ids.
-
-    A document is clean if its quality is 1 and it is not toxic.  Labels with a
-    null are left out.  Only features travel to the driver, not texts."""
-    labels = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("clean"))
+def best_limit(odds: np.ndarray, label: np.ndarray) -> float:
+    """The log odds from which on documents are kept with the fewest wrong
+    verdicts; of equally good limits, the one nearest to even odds."""
+    order = np.argsort(odds)
+    odds, label = odds[order], label[order]
+    limits = np.append((odds[1:] + odds[:-1]) / 2, 0.0)
+    below = np.searchsorted(odds, limits)
+    lost, passed = (np.append(0, np.cumsum(x)) for x in (label, 1 - label))
+    wrong = lost[below] + passed[-1] - passed[below]
+    return float(limits[np.lexsort([np.abs(limits), wrong])[0]])
+
+
+def fit_with_limit(feature: np.ndarray, count: np.ndarray, label: np.ndarray, half: np.ndarray) -> TextModel:
+    """A model of all texts; its limit is the best for odds that each half of
+    the texts gets from a model of the other half."""
+    odds = np.zeros(len(label))
+    for own in (half, ~half):
+        inside = np.repeat(own, count)
+        model = fit(feature[~inside], count[~own], label[~own])
+        odds[own] = model.log_odds(np.repeat(np.arange(own.sum()), count[own]), feature[inside], own.sum())
+    model = fit(feature, count, label)
+    return TextModel(model.weights, model.bias, best_limit(odds, label))
+
+
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[TextModel, TextModel]:
+    """Fit the models of quality and of harmless language on at most ``rows``
+    labelled documents, those with the lowest hashes of their ids.
+
+    Labels with a null are left out.  Only features travel to the driver, not
+    texts."""
+    good, harmless = (F.col("quality") == 1).cast("int"), (F.col("toxic") == 0).cast("int")
+    labels = labels.select("doc_id", good.alias("good"), harmless.alias("harmless"))
     labels = labels.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "clean")
+    sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "good", "harmless")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -123,25 +158,30 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Text
             order = np.argsort(text, kind="stable")
             cuts = np.searchsorted(text[order], np.arange(1, part.num_rows))
             rows = [f.astype("<i4").tobytes() for f in np.split(feature[order], cuts)]
-            yield pa.RecordBatch.from_arrays([part.column("clean"), pa.array(rows, pa.binary())], names=["clean", "features"])
+            yield part.drop_columns(["text"]).append_column("features", pa.array(rows, pa.binary()))
 
-    found = sample.mapInArrow(gather, "clean int, features binary").collect()
-    found.sort(key=lambda r: bytes(r.features))  # the order of tasks must not matter
+    found = sample.mapInArrow(gather, "good int, harmless int, features binary").collect()
+    found.sort(key=lambda r: (bytes(r.features), r.good, r.harmless))  # the order of tasks must not matter
     count = np.array([len(r.features) // 4 for r in found], np.int64)
     feature = np.frombuffer(b"".join(r.features for r in found), "<i4")
-    return fit(feature, count, np.array([r.clean for r in found], float))
+    half = np.array([zlib.crc32(r.features) % 2 == 0 for r in found], bool)  # equal texts stay together
+    good, harmless = (np.array([r[name] for r in found], float) for name in ("good", "harmless"))
+    return fit_with_limit(feature, count, good, half), fit_with_limit(feature, count, harmless, half)
 
 
-def text_odds(docs: DataFrame, model: TextModel) -> DataFrame:
+def text_odds(docs: DataFrame, quality: TextModel, harmless: TextModel) -> DataFrame:
     """Log odds of each text of ``docs`` (doc_id, source, lang, text)."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            odds = model.log_odds(*text_features(part.column("text")), part.num_rows)
-            yield part.drop_columns(["text"]).append_column("text_odds", pa.array(odds))
+            found = text_features(part.column("text"))
+            part = part.drop_columns(["text"])
+            for name, model in (("text_odds", quality), ("harmless_odds", harmless)):
+                part = part.append_column(name, pa.array(model.log_odds(*found, part.num_rows)))
+            yield part
 
     docs = docs.select(F.col("doc_id").cast("long"), "source", "lang", "text")
-    return docs.mapInArrow(score, "doc_id long, source string, lang string, text_odds double")
+    return docs.mapInArrow(score, "doc_id long, source string, lang string, text_odds double, harmless_odds double")
 
 
 def log_odds(share: Column) -> Column:
@@ -166,7 +206,7 @@ def strength(groups: DataFrame, parent: Column) -> float:
 
 
 def group_shares(scored: DataFrame) -> DataFrame:
-    """Expected share of clean documents by source and language, and overall."""
+    """Expected share of good documents by source and language, and overall."""
     share = 1 / (1 + F.exp(-F.col("text_odds")))
     sections = saved(scored.groupBy("source", "lang").agg(F.count("*").alias("n"), F.sum(share).alias("clean")), "sections")
     total = sections.agg(F.sum("clean"), F.sum("n")).first()
@@ -183,16 +223,20 @@ def group_shares(scored: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """doc_id, source, lang, text_odds, group_share, p_clean and kept.
-
-    Takes doc_id, source, lang and text; other columns are ignored.  A null
-    text is judged as an empty one; null sources and languages are groups of
-    their own.  Without labels every document gets even odds and is kept."""
-    scored = saved(text_odds(docs, train(docs, labels, rows)), "text-odds")
+    """doc_id, source, lang, text_odds, group_share, p_clean, p_toxic and kept.
+
+    p_clean is the probability of a text that is good and not toxic.  Takes
+    doc_id, source, lang and text; other columns are ignored.  A null text is
+    judged as an empty one; null sources and languages are groups of their own.
+    Without labels every document gets even odds and is kept."""
+    quality, harmless = train(docs, labels, rows)
+    scored = saved(text_odds(docs, quality, harmless), "text-odds")
     judged = join_group_facts(scored, saved(group_shares(scored), "group-shares"), ["source", "lang"])
     odds = F.col("text_odds") + log_odds(F.col("group_share")) - log_odds(F.col("overall_share"))
-    judged = judged.withColumn("p_clean", 1 / (1 + F.exp(-odds)))
-    return judged.withColumn("kept", F.col("p_clean") >= KEEP_ODDS).drop("overall_share")
+    p_toxic = 1 / (1 + F.exp("harmless_odds"))
+    judged = judged.withColumn("p_clean", (1 - p_toxic) / (1 + F.exp(-odds))).withColumn("p_toxic", p_toxic)
+    judged = judged.withColumn("kept", (odds >= quality.limit) & (F.col("harmless_odds") >= harmless.limit))
+    return judged.drop("overall_share", "harmless_odds")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

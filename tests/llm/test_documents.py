@@ -189,5 +189,6 @@ def test_quality_on_held_out_labels(spark):
     clean, kept = judged.where("quality = 1 and toxic = 0"), judged.where("kept")
     assert clean.where("kept").count() >= 0.95 * clean.count()
     assert kept.where("quality = 0").count() <= 0.5 * judged.where("quality = 0").count()
+    assert kept.where("toxic = 1").count() <= 0.5 * judged.where("toxic = 1").count()
     assert site_quality.judge(docs.limit(0), labels).count() == 0
     assert site_quality.judge(docs, labels.limit(0)).where("not kept").count() == 0
