@@ -7,7 +7,7 @@ occur inside a multi-byte UTF-8 character, so bytes can be classified alone.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ SPACED = np.ones(256, dtype=bool)
 SPACED[[0x20, *range(0x09, 0x0E)]] = False
 # ASCII letters, digits and everything beyond ASCII.
 ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+LATIN = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
 SLICE_BYTES = 4 << 20
@@ -58,8 +59,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(a, b - a)
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = False) -> Words:
-    """Split every text into words; a null text has none."""
+def latin_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a letter A-Z or a-z or to U+00C0 to U+00FF, whose
+    first byte is always C3."""
+    high = data == 0xC3
+    return LATIN[data] | high | np.append(False, high[:-1])[: len(data)]
+
+
+def split_words(texts: pa.Array, word_bytes: np.ndarray | Callable = SPACED, lower: bool = False) -> Words:
+    """Split every text into words; a null text has none.  ``word_bytes`` tells
+    for each byte value, or for all bytes of the texts, which belong to words."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, values = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -68,7 +77,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool =
     if lower:
         data = LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = word_bytes[data]
+    inside[1:-1] = word_bytes(data) if callable(word_bytes) else word_bytes[data]
     starts, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edge = offsets[1:-1]
     edge = edge[(edge > 0) & (edge < len(data))]
