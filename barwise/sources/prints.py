@@ -38,6 +38,11 @@ def failure_reason() -> Column:
     )
 
 
+def valid_prints(prints: DataFrame) -> DataFrame:
+    """Valid prints with normalised symbols, re-delivered copies included."""
+    return prints.where(failure_reason().isNull()).withColumn("symbol", normalize_symbol())
+
+
 def clean_prints(prints: DataFrame) -> DataFrame:
     """Valid prints, once per print_id, symbols normalised.
 
@@ -45,10 +50,9 @@ def clean_prints(prints: DataFrame) -> DataFrame:
     projected columns keeps one per print_id; it plans as a hash aggregate
     on the row (combined map-side), cheaper than keeping the first of a
     group."""
-    valid = prints.where(failure_reason().isNull())
-    return valid.select(
+    return valid_prints(prints).select(
         "print_id",
-        normalize_symbol().alias("symbol"),
+        "symbol",
         "ts",
         "price",
         "size",
