@@ -28,10 +28,12 @@ def feature_frame(
     series_key: Sequence[str],
     time_col: str = "bar_time",
     extra_complete: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Bars of each series with the eleven features, rows with any NULL in
     the output dropped.  ``extra_complete`` is an additional condition a
-    row must meet (used for extra CSV columns that take part in the test)."""
+    row must meet (used for extra CSV columns that take part in the test);
+    columns in ``keep`` are carried along and may be NULL."""
     df = add_indicators(bars, series_key, FEATURE_COLUMNS, time_col=time_col)
     cols = [*series_key, time_col, *OHLCV, *FEATURE_COLUMNS]
     complete = F.lit(True)
@@ -39,7 +41,7 @@ def feature_frame(
         complete = complete & F.col(c).isNotNull()
     if extra_complete is not None:
         complete = complete & extra_complete
-    return df.where(complete).select(*cols)
+    return df.where(complete).select(*cols, *keep)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
