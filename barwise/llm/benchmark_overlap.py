@@ -94,7 +94,7 @@ def find_phrases(terms: pa.Array, count: np.ndarray, place: np.ndarray, phrases:
     row = np.flatnonzero((code != -1).all(axis=1))
     code, size = code[row], phrases.size[row]
     begin = np.cumsum(count) - count
-    frequency = np.where(code >= 0, count[code], total)
+    frequency = np.where(code >= 0, count[np.maximum(code, 0)], total)
     order = np.argsort(frequency, axis=1, kind="stable")  # rarest term first
     rarest = np.take_along_axis(code, order[:, :1], 1)[:, 0]
     listed = ragged(begin[rarest], count[rarest])
@@ -146,8 +146,8 @@ def search_block(index: DataFrame, ids: list[str], texts: list[str | None], leng
                     hit = np.flatnonzero(np.diff(covered(size, start[own] - first[d], end[own] - first[d]), prepend=False, append=False))
                     out.append({
                         "segment": row["segment"], "place": int(d), "start": hit[::2].tolist(), "end": hit[1::2].tolist(),
-                        "items": sorted(set(phrases.ids[phrases.item[phrase[own]]])),
-                        "near": sorted(set(phrases.ids[phrases.item[near_phrase[near_doc == d]]])),
+                        "items": list(set(phrases.ids[phrases.item[phrase[own]]])),
+                        "near": list(set(phrases.ids[phrases.item[near_phrase[near_doc == d]]])),
                     })
                 if out:
                     yield pa.RecordBatch.from_pylist(out, schema=ARROW_HITS)
@@ -164,13 +164,13 @@ ARROW_HITS = pa.schema([
 def search(index: DataFrame, items: DataFrame, length: int = PHRASE_WORDS, near: int = NEAR_WORDS) -> DataFrame:
     """Look up every window of ``length`` words of ``items`` (item_id, text).
 
-    An item of fewer words is one window; one without words has none, and
-    items without an id are left out.  Returns one row per indexed document:
+    An item of fewer words is one window; one without words has none.  Items
+    without an id count as one item, null.  Returns one row per indexed document:
     doc_id, n_words, n_hit (words inside exact matches), items (ids of items
     with exact matches) and near_items (ids of items with a window whose words
     all occur close together, in any order).  Items are searched in blocks of
     bounded size against the whole index."""
-    items = saved(items.select(F.col("item_id").cast("string"), "text").dropna(subset=["item_id"]), "items")
+    items = saved(items.select(F.col("item_id").cast("string"), "text"), "items")
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
     found = []

@@ -14,21 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.tables import documents
+from barwise.llm.tables import documents, join_group_facts, saved
 from barwise.llm.words import covered, hash_runs, hash_words, ragged, slices, split_words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW = 13
 ANCHOR_WORDS = 3
-SAMPLE_ROWS = 20_000
 BUCKETS_PER_PARTITION = 4
-PIECES = "bucket int, doc binary, at binary, size binary, text binary"
-ARROW_PIECES = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("doc", "at", "size", "text")]])
+BUCKET_BYTES = 16 << 20  # of text, at most, as windows are dealt out evenly
+PIECES = "bucket int, doc binary, mark binary, at binary, size binary, text binary"
+ARROW_PIECES = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("doc", "mark", "at", "size", "text")]])
 
 
 def window_hashes(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,28 +70,34 @@ def runs(chosen: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def frequent_anchors(docs: DataFrame, window: int, buckets: int) -> np.ndarray:
-    """Anchors that alone would fill a bucket, judged by a sample of documents.
+    """Anchors that alone would fill half a bucket or more.
 
-    They only decide which way windows travel, not what is found.  There are at
-    most ``2 * buckets`` of them."""
-    rows = docs.count()
-    sample = docs.select("text").sample(min(1.0, SAMPLE_ROWS / max(rows, 1)), seed=5)
+    They only decide which way windows travel, not what is found.  A slice
+    reports an anchor that starts at least 1 / (4 * buckets) of its pieces.  What
+    slices leave out adds up to less than that share of all pieces, so an anchor
+    with twice the share is always found; there are at most ``4 * buckets``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             _, anchor = window_hashes(hash_words(split_words(part.column("text"))), window)
             start, _ = runs(np.ones(len(anchor), bool), anchor)
             value, n = np.unique(anchor[start], return_counts=True)
-            often = n > 1
+            often = n >= max(2, len(start) / (4 * buckets))
             value, n = np.append(value[often], np.uint64(0)), np.append(n[often], len(start))
             yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], names=["anchor", "n"])
 
-    counts = sample.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = saved(counts, "anchors")
     total = counts.where("anchor = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]  # 0 counts all pieces
-    found = counts.where((F.col("anchor") != 0) & (F.col("n") > max(total / (2 * buckets), 20))).collect()
+    found = counts.where((F.col("anchor") != 0) & (F.col("n") > max(total / (4 * buckets), 20))).collect()
     return np.sort(np.array([r.anchor for r in found], np.int64).view(np.uint64))
 
 
+def marks(values: np.ndarray) -> bytes | None:
+    """Marks of rows that share their id with another; mostly there are none."""
+    return values.tobytes() if values.any() else None
+
+
 def pack_pieces(docs: DataFrame, window: int, buckets: int, frequent: np.ndarray) -> DataFrame:
     """Send every window to its bucket, many in one piece of text.
 
@@ -99,9 +105,10 @@ def pack_pieces(docs: DataFrame, window: int, buckets: int, frequent: np.ndarray
     once: it is passed on as a place only, without text."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for number, part in enumerate(slices(batches)):
             words = split_words(part.column("text"))
-            doc = part.column("doc_id").to_numpy()
+            doc, mark = part.column("doc_id").to_numpy(), part.column("mark").to_numpy()
             text, first = words.text, words.first
             key, anchor = window_hashes(hash_words(words), window)
             n = len(key)
@@ -113,7 +120,7 @@ def pack_pieces(docs: DataFrame, window: int, buckets: int, frequent: np.ndarray
             known[place] = seen_earlier(key[place], anchor[place], owner[place])
             start, size = runs(known, text[:n])
             rows = [{
-                "bucket": number % buckets, "doc": owner[start].tobytes(),
+                "bucket": (task * 31 + number) % buckets, "doc": owner[start].tobytes(), "mark": marks(mark[text[start]]),
                 "at": (start - first[text[start]]).astype("<i4").tobytes(), "size": size.astype("<i4").tobytes(),
             }]
             route = anchor
@@ -132,7 +139,7 @@ def pack_pieces(docs: DataFrame, window: int, buckets: int, frequent: np.ndarray
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else []
             for a, b in zip(cuts, cuts[1:]):
                 rows.append({
-                    "bucket": int(bucket[a]), "doc": owner[start[a:b]].tobytes(),
+                    "bucket": int(bucket[a]), "doc": owner[start[a:b]].tobytes(), "mark": marks(mark[text[start[a:b]]]),
                     "at": (start[a:b] - first[text[start[a:b]]]).astype("<i4").tobytes(),
                     "size": size[a:b].astype("<i4").tobytes(),
                     "text": pa.compress(letters[edge[a] : edge[b]].tobytes(), "zstd", asbytes=True),
@@ -144,11 +151,14 @@ def pack_pieces(docs: DataFrame, window: int, buckets: int, frequent: np.ndarray
 
 
 def repeated_places(pieces: DataFrame, window: int) -> DataFrame:
-    """Runs of words (doc_id, start, end) that an earlier document also has."""
+    """Runs of words (doc_id, mark, start, end) that an earlier document also has."""
 
-    def places(doc: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
-        end = at + size + (window - 1)
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(at), pa.array(end.astype(np.int32))], names=["doc_id", "start", "end"])
+    def places(rows: list[dict], piece: np.ndarray, at: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+        doc = np.frombuffer(b"".join(r["doc"] for r in rows), "<i8")
+        mark = np.frombuffer(b"".join(r["mark"] or bytes(len(r["doc"])) for r in rows), "<i8")
+        end = (at + size + (window - 1)).astype(np.int32)
+        columns = (doc[piece], mark[piece], at.astype(np.int32), end)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "mark", "start", "end"])
 
     def search(rows: list[dict]) -> pa.RecordBatch:
         doc, at, size = (
@@ -166,14 +176,15 @@ def repeated_places(pieces: DataFrame, window: int) -> DataFrame:
         begin, length = runs(found, piece)
         own = piece[begin]
         offset = begin - (np.cumsum(size) - size)[own]
-        return places(doc[own], (at[own] + offset).astype(np.int32), length)
+        return places(rows, own, at[own] + offset, length)
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for batch in batches:
             for row in batch.to_pylist():
                 if row["text"] is None:
-                    yield places(*(np.frombuffer(row[k], t) for k, t in (("doc", "<i8"), ("at", "<i4"), ("size", "<i4"))))
+                    at, size = (np.frombuffer(row[k], "<i4") for k in ("at", "size"))
+                    yield places([row], np.arange(len(at)), at, size)
                     continue
                 if held and held[0]["bucket"] != row["bucket"]:
                     yield search(held)
@@ -183,7 +194,7 @@ def repeated_places(pieces: DataFrame, window: int) -> DataFrame:
             yield search(held)
 
     dealt = pieces.repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(buckets, "doc_id long, start int, end int")
+    return dealt.mapInArrow(buckets, "doc_id long, mark long, start int, end int")
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -195,11 +206,19 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     not remove each other; rows without an id neither lose words nor count as
     earlier documents."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+    ids = saved(ids, "ids")
+    size = ids.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    # Rows that share an id are told apart by their texts.
+    docs = join_group_facts(docs, ids.where("rows > 1").select("doc_id", "rows"), ["doc_id"])
+    mark = F.when(F.col("rows").isNotNull(), F.xxhash64("text")).otherwise(0)
+    docs = docs.select("doc_id", "text", mark.alias("mark"))
     named = docs.where("doc_id is not null")
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(BUCKETS_PER_PARTITION * partitions, 1 + size // BUCKET_BYTES)
     frequent = frequent_anchors(named, window, buckets)
     found = repeated_places(pack_pieces(named, window, buckets, frequent), window)
-    found = found.groupBy("doc_id").agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end"))
+    found = found.groupBy("doc_id", "mark").agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -222,7 +241,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             )
 
     schema = "doc_id long, n_words long, n_removed long, kept string"
-    return docs.join(found, "doc_id", "left").mapInArrow(keep, schema)
+    return docs.join(found, ["doc_id", "mark"], "left").mapInArrow(keep, schema)
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,21 @@ def test_passages_of_earlier_documents_go(docs, empty):
     assert shared_passages.without_repeats(empty).count() == 0
 
 
+def test_rows_of_one_id_keep_their_own_words(spark):
+    """Made-up rows: ids 2 and 3 stand for two texts each."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (2, b), (2, f"{c} {a}"), (2, b), (3, "short"), (3, f"x {b}")]
+    left = shared_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.kept) for r in left) == sorted([(1, a), (2, b), (2, c), (2, b), (3, "short"), (3, "x")])
+
+
+def test_anchors_of_every_document_count(spark):
+    shared = " ".join(f"shared{i}" for i in range(30))
+    rows = [(i, " ".join([shared, *(f"own{i}x{k}" for k in range(30))])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert 1 <= len(shared_passages.frequent_anchors(docs, 13, 20)) <= 80
+
+
 def test_near_copies_match_all_pairs(docs, empty):
     runs = {}
     for doc, text in texts(docs).items():
@@ -143,6 +158,14 @@ def test_benchmark_phrases(spark, docs, empty):
     assert benchmark_overlap.search(benchmark_overlap.build_index(empty), nothing).count() == 0
 
 
+def test_phrases_in_texts_of_one_word(spark):
+    docs = spark.createDataFrame([(1, "yes yes"), (2, "no")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "yes"), (None, "No"), (None, "yes yes"), ("b", "yes no")], "item_id string, text string")
+    found = benchmark_overlap.search(benchmark_overlap.build_index(docs), items).collect()
+    got = {r.doc_id: (r.n_words, r.n_hit, set(r.items)) for r in found}
+    assert got == {1: (2, 2, {"a", None}), 2: (1, 1, {None})}
+
+
 def test_repeated_windows(docs, empty):
     split = {d: t.encode().split() for d, t in texts(docs).items()}
     for row in quality_rules.quality_verdicts(docs).collect():
