@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
+
+import pytest
 
 import corpus_pipeline
 from barwise.llm import chat_format, page_text
@@ -17,6 +20,35 @@ def test_article_without_page_furniture():
     assert page_text.main_text("", set()) == "" and page_text.main_text("a < b", set()) == "a < b"
 
 
+def test_names_that_only_sound_like_page_furniture():
+    # Made-up pages: parts of longer names don't tell enough.
+    source = """<body><div class="layout-sidebar"><h1>T</h1><p class="market-share">grew</p><div class="safety-notice">careful</div>
+    <div class="left-sidebar">menu</div><div class="cookie-bar">ok?</div><div class="comments"><h2>Comments</h2>no!</div></div>"""
+    assert page_text.main_text(source, set()) == "T\ngrew\ncareful"
+    assert page_text.main_text('<p title="a > b">x</p><p title="open>y</p>z', set()) == "x\ny\nz"
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a "', "<b>", "</i>", "<article>x", "<!--", "<ul><li>", "<p><div><b>", "<script>", "<"])
+def test_broken_pages_take_little_time(piece):
+    start = time.time()
+    page_text.main_text("<i>" + piece * (1_000_000 // len(piece)), set())
+    assert time.time() - start < 15
+
+
+def test_menus_go_by_their_shape(spark, monkeypatch):
+    """The given pages have other words in every menu.  Without any knowledge of
+    tags and names, the template still removes the menus and no article."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pages = spark.read.parquet(f"{folder}/pages.parquet").where("html is not null")
+    known = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    monkeypatch.setattr(page_text, "marked", lambda tag, attributes: 0)
+    monkeypatch.setattr(page_text, "article", lambda page: [True] * len(page.pieces))
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    # Only an advert, plain text that differs on every page, is left before the article.
+    clean = [i for i, text in got.items() if known[i] and known[i] in text and text.split(known[i])[0].count("\n") <= 1]
+    assert len(clean) >= 0.95 * len(got)
+
+
 def test_recurring_elements_go(spark):
     # Made-up pages: one host repeats a block that no tag or class gives away.
     rows = [(i, "http://a.example/x", f"<div><p>text {i}</p><p>Subscribe today</p></div>") for i in range(12)]
