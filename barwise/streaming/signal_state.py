@@ -8,8 +8,8 @@ stream and a restart resumes exactly where the last committed batch ended.
 
 Input bars must reach it in time order per symbol, each once; a bar at or
 before the symbol's last processed time is ignored, which makes replays
-after a failure harmless.  The arithmetic is the batch rule of
-``operators.indicators`` bar by bar.
+after a failure harmless.  New bars of a symbol are computed together, with
+the smoothing of the batch jobs continued from the state.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barwise.functions import labels
+from barwise.operators.smoothing import _ewm, _trailing_missing
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -57,66 +59,54 @@ STATE = T.StructType(
 )
 
 
-def _smooth(prev, x, gap, alpha):
-    """One pandas ewm(adjust=False) step; returns (value, gap)."""
-    if x is None:
-        return prev, (gap + 1 if prev is not None else 0)
-    if prev is None:
-        return x, 0
-    if x == prev:
-        return prev, 0
-    w = 1.0
-    for _ in range(gap + 1):
-        w *= 1.0 - alpha
-    return (w * prev + alpha * x) / (w + alpha), 0
-
-
-def _present(v):
-    return None if v is None or (isinstance(v, float) and v != v) else float(v)
+def _strict_mean(closes: np.ndarray) -> np.ndarray:
+    """Mean of every SMA_WINDOW closes in a row; NaN if one is missing."""
+    rows = np.lib.stride_tricks.sliding_window_view(closes, SMA_WINDOW)
+    return np.where(rows.min(axis=1) == rows.max(axis=1), rows[:, -1], rows.mean(axis=1))
 
 
 def _step_bars(key, batches: Iterator[pd.DataFrame], state):
-    if state.exists:
-        last_time, n, closes, ema, gap, up, down, last_close = state.get
-        closes = [None if c is None else float(c) for c in (closes or [])]
-    else:
-        last_time, n, closes, ema, gap, up, down, last_close = None, 0, [], None, 0, None, None, None
+    """All new bars of a symbol at once, continued from its state."""
     frames = [b for b in batches if not b.empty]
     if not frames:
         return
-    pdf = pd.concat(frames).sort_values("bar_time")
-    out = []
-    for t, close in zip(pdf["bar_time"], pdf["close"]):
-        t = pd.Timestamp(t).to_pydatetime()
-        if last_time is not None and t <= pd.Timestamp(last_time).to_pydatetime():
-            continue
-        x = _present(close)
-        n += 1
-        closes = (closes + [x])[-SMA_WINDOW:]
-        sma = None
-        if len(closes) == SMA_WINDOW and all(c is not None for c in closes):
-            if min(closes) == max(closes):
-                sma = x
-            else:
-                total = 0.0
-                for c in closes:
-                    total += c
-                sma = total / SMA_WINDOW
-        ema, gap = _smooth(ema, x, gap, EMA_ALPHA)
-        d = None if (x is None or last_close is None) else x - last_close
-        gain = max(d, 0.0) if d is not None else 0.0
-        loss = max(-d, 0.0) if d is not None else 0.0
-        up, _ = _smooth(up, gain, 0, RSI_ALPHA)
-        down, _ = _smooth(down, loss, 0, RSI_ALPHA)
-        rsi = None
-        if n >= RSI_WINDOW:
-            rsi = 100.0 if down == 0.0 else 100.0 - 100.0 / (1.0 + up / down)
-        last_close = x
-        last_time = t
-        out.append((key[0], t, x, sma, ema, rsi))
-    state.update((last_time, n, closes, ema, gap, up, down, last_close))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
+    last_time, n, closes, ema, gap, up, down, last_close = state.get if state.exists else (None, 0, [], None, 0, None, None, None)
+    bars = pd.concat(frames).sort_values("bar_time").drop_duplicates("bar_time")
+    if last_time is not None:
+        bars = bars[bars["bar_time"] > pd.Timestamp(last_time)]
+    if bars.empty:
+        return
+    new = bars["close"].to_numpy(dtype=float)
+    one = np.zeros(len(new), dtype=int)  # a single series
+
+    def smoothed(values: np.ndarray, alpha: float, value: float | None, missing: int = 0) -> np.ndarray:
+        return _ewm(values, one, alpha, None if value is None else (value, missing))
+
+    kept = np.full(SMA_WINDOW - 1, np.nan)
+    if closes:
+        earlier = np.array(closes, dtype=float)[1 - SMA_WINDOW :]
+        kept[-len(earlier) :] = earlier
+    closes = np.append(kept, new)
+    change = np.nan_to_num(np.diff(new, prepend=np.nan if last_close is None else last_close))
+    emas = smoothed(new, EMA_ALPHA, ema, gap)
+    ups = smoothed(np.maximum(change, 0.0), RSI_ALPHA, up)
+    downs = smoothed(np.maximum(-change, 0.0), RSI_ALPHA, down)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        rsi = np.where(downs == 0.0, 100.0, 100.0 - 100.0 / (1.0 + ups / downs))
+    number = n + np.arange(1, len(new) + 1)
+    yield pd.DataFrame({
+        "symbol": key[0], "bar_time": bars["bar_time"].to_numpy(), "close": new, "sma_20": _strict_mean(closes),
+        "ema_12": emas, "rsi_14": np.where(number >= RSI_WINDOW, rsi, np.nan),
+    })
+
+    def present(value: float) -> float | None:
+        return None if np.isnan(value) else float(value)
+
+    missing = _trailing_missing(new, 0, gap) if present(emas[-1]) is not None else 0
+    state.update((
+        bars["bar_time"].iloc[-1].to_pydatetime(), int(number[-1]), [present(c) for c in closes[-SMA_WINDOW:]],
+        present(emas[-1]), missing, float(ups[-1]), float(downs[-1]), present(new[-1]),
+    ))
 
 
 def stream_signals(bars: DataFrame) -> DataFrame:
