@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from barwise.plans.backtest_sql import _RULE
 from barwise.plans.features_sql import CURRENT_BARS_SQL
 from barwise.plans.indicator_sql import PRICE_CHANGE_PCT_SQL
 
@@ -31,3 +32,36 @@ FROM changes a JOIN changes b ON a.market = b.market AND a.bar_time = b.bar_time
 GROUP BY ALL
 HAVING min(a.change_pct) < max(a.change_pct) AND min(b.change_pct) < max(b.change_pct)
 """
+
+
+def _suspects(source: str) -> str:
+    """CTEs ``closes`` and ``medians`` of the bars in ``source`` with a close."""
+    return f"""
+closes AS MATERIALIZED (SELECT * FROM ({source}) WHERE close IS NOT NULL),
+medians AS (
+  SELECT *, median(close) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS before,
+         median(close) OVER (w ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS after
+  FROM closes WINDOW w AS (PARTITION BY symbol, interval ORDER BY bar_time)
+)"""
+
+
+_SUSPECT = "((close > 2 * before AND close > 2 * after) OR (close < before / 2 AND close < after / 2))"
+
+SUSPECT_BARS_SQL = f"""
+WITH {_suspects(CURRENT_BARS_SQL)}
+SELECT symbol, interval, bar_time, close, before, after FROM medians WHERE {_SUSPECT}
+"""
+
+PORTFOLIO_BACKTEST_SQL = _RULE + f"""
+, {_suspects("SELECT r.symbol, a.market, '1d' AS interval, bar_time, close, position FROM rule r JOIN assets a USING (symbol)")},
+clean AS (
+  SELECT *, close / lag(close) OVER w - 1 AS gain, lag(position) OVER w AS held
+  FROM medians WHERE close > 0 AND NOT coalesce({_SUSPECT}, false) WINDOW w AS (PARTITION BY symbol ORDER BY bar_time)
+), days AS (
+  SELECT market, bar_time, count(CASE WHEN held = 1 THEN 1 END) AS held,
+         1 + coalesce(avg(CASE WHEN held = 1 THEN gain END), 0) AS signal, 1 + avg(gain) AS hold
+  FROM clean WHERE gain IS NOT NULL GROUP BY market, bar_time
+)
+SELECT market, bar_time, held, 10000 * exp(sum(ln(signal)) OVER w) AS signal_equity, 10000 * exp(sum(ln(hold)) OVER w) AS hold_equity
+FROM days WINDOW w AS (PARTITION BY market ORDER BY bar_time)
+"""

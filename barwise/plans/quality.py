@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.functions import prices
 from barwise.operators.indicators import add_indicators
 from barwise.plans.daily import _daily
+from barwise.session import ensure_utc
 from barwise.sources import provider
 
 
@@ -62,3 +63,34 @@ def return_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1000
     return chg.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "symbol", "n", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")
     )
+
+
+def add_medians(bars: DataFrame, series_key: list[str], reach: int = 5) -> DataFrame:
+    """Add ``before`` and ``after``, the medians of the ``reach`` closes on either
+    side of a bar, and ``suspect``: its close is more than twice both, or less than
+    half of both.  ``bars`` must all have a close.
+
+    A lasting change of level moves one of the medians along, so only a jump
+    straight back is suspect; a series' first and last bar never are."""
+    w = Window.partitionBy(*series_key).orderBy("bar_time")
+
+    def median(closes: Column) -> Column:
+        closes, half = F.array_sort(closes), F.size(closes) / 2
+        return (F.get(closes, F.ceil(half).cast("int") - 1) + F.get(closes, F.floor(half).cast("int"))) / 2
+
+    df = bars.withColumns({
+        "before": median(F.collect_list("close").over(w.rowsBetween(-reach, -1))),
+        "after": median(F.collect_list("close").over(w.rowsBetween(1, reach))),
+    })
+    close, low, high = F.col("close"), F.least("before", "after"), F.greatest("before", "after")
+    inside = F.col("before").isNotNull() & F.col("after").isNotNull()
+    return df.withColumn("suspect", inside & ((close > 2 * high) | (close < low / 2)))
+
+
+def suspect_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of every symbol and bar size whose close jumps far away and back."""
+    ensure_utc(spark)
+    key = ["symbol", "interval"]
+    bars = provider.interval_series(spark, root, intervals=None).where("close is not null")
+    found = add_medians(bars.select(*key, "bar_time", "close"), key).where("suspect")
+    return found.select(*key, "bar_time", "close", "before", "after")

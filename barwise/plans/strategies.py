@@ -17,9 +17,11 @@ from barwise.operators.indicators import add_indicators
 from barwise.operators.smoothing import Smoother, exponential_fold, span_alpha
 from barwise.plans.backtest import INITIAL_BALANCE, crossover_bars
 from barwise.plans.daily import _daily
+from barwise.plans.quality import add_medians
 from barwise.session import ensure_utc
 from barwise.sources import prints as tp
 from barwise.sources import provider
+from barwise.sources.tables import read_table
 
 EMA_SPANS = (12, 26)
 SMA_WINDOWS = (20, 50)
@@ -132,3 +134,27 @@ def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
         "symbol", "quarter", (-F.col("best.span")).alias("ema_span"), (-F.col("best.window")).alias("sma_window"),
         "best.train_profit", "best.test_profit", "default_profit",
     )
+
+
+def portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Two accounts per market: one spread over the assets whose crossover rule
+    is long, one over all assets.
+
+    An asset's return runs from its last usable close; bars whose close jumps
+    away and back are not used.  An account without any held asset stands still."""
+    markets = read_table(spark, root, "assets").select("symbol", "market")
+    bars = crossover_bars(_daily(spark, root).select("symbol", "bar_time", "close"), ["symbol"])
+    bars = bars.select("symbol", "bar_time", "close", "position").join(markets, "symbol").where("close is not null")
+    clean = add_medians(bars, ["symbol"]).where("not suspect and close > 0")
+    w = win.series_window(["symbol"])
+    gain = F.col("close") / F.lag("close").over(w) - 1
+    returns = clean.select("market", "bar_time", gain.alias("gain"), (F.lag("position").over(w) == 1).alias("long"))
+    held = F.when(F.col("long"), F.col("gain"))
+    days = returns.where("gain is not null").groupBy("market", "bar_time").agg(
+        F.count(held).alias("held"), (1 + F.coalesce(F.avg(held), F.lit(0.0))).alias("signal"), (1 + F.avg("gain")).alias("hold")
+    )
+    so_far = win.running(win.series_window(["market"]))
+    return days.select(
+        "market", "bar_time", "held",
+        *[(INITIAL_BALANCE * F.product(name).over(so_far)).alias(f"{name}_equity") for name in ("signal", "hold")],
+    )

@@ -137,9 +137,10 @@ def daily_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interval_series(
-    spark: SparkSession, root: str, intervals: Sequence[str] = INTERVALS
+    spark: SparkSession, root: str, intervals: Sequence[str] | None = INTERVALS
 ) -> DataFrame:
-    """Current bars of every (symbol, interval) series, partitioned by series."""
+    """Current bars of every (symbol, interval) series, partitioned by series;
+    without ``intervals``, of whatever bar sizes are stored."""
     cols = ["symbol", "interval", "bar_time", "open", "high", "low", "close", "volume", "fetched_at"]
     rows = read_provider_bars(spark, root, intervals=intervals, columns=cols)
     return (

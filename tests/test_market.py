@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barwise.plans import market, market_sql
+from barwise.plans import market, market_sql, quality, strategies
 from compare import assert_same, duck
 
 
@@ -49,3 +49,23 @@ def test_correlation_of_odd_rows():
     days, r = market.correlate(a, b)
     assert days.tolist() == [[3, 3], [3, 3], [0, 1]]
     assert np.isnan(r[0, 0]) and np.isnan(r[2]).all() and r[1, 1] == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_suspect_bars(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    found = quality.suspect_bars(spark, root)
+    assert_same(found, duck(root, market_sql.SUSPECT_BARS_SQL), ["symbol", "interval", "bar_time"])
+    assert found.count()
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_portfolio_backtest(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    assert_same(strategies.portfolio_backtest(spark, root), duck(root, market_sql.PORTFOLIO_BACKTEST_SQL), ["market", "bar_time"])
+
+
+def test_lasting_changes_are_not_suspect(spark):
+    closes = [10.0] * 6 + [100.0] + [10.0] * 6 + [5.0] * 6 + [2.0] + [5.0] * 3 + [50.0]
+    bars = spark.createDataFrame([("a", i, x) for i, x in enumerate(closes)], "symbol string, bar_time int, close double")
+    assert [r.bar_time for r in quality.add_medians(bars, ["symbol"]).where("suspect").collect()] == [6, 19]
