@@ -107,6 +107,8 @@ def score_blocks(anchors: DataFrame, rows: DataFrame, scale: int, pick: Callable
         block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - own] - 1)))
         names = ["anchor_block", "row_block"]
+        # Both sides come from one table; a cogroup needs columns of their own.
+        df = df.select(*[F.col(c).alias(c) for c in df.columns])
         return df.withColumn(names[own], block).withColumn(names[1 - own], every).groupBy(*names)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
