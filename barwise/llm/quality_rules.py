@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.tables import WORD, documents, join_group_facts, saved
@@ -14,7 +16,10 @@ MAX_REPEATED_PERCENT = 30
 # SPREADS interquartile ranges, and by at least the margin named here.
 SPREADS = 4.0
 MARGINS = {"symbol_rate": 0.05, "dup_line_rate": 0.3, "word_length": 4.0}
-MIN_GROUP = 200
+GROUP_STRENGTH = 100  # a source counts as much as its language from so many documents on
+# Rates are counted in buckets, each this much wider than the one before.
+BUCKET_GROWTH = 1.01
+ZERO_BUCKET = -100_000
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -71,31 +76,41 @@ def rates() -> dict[str, Column]:
     }
 
 
+def quartiles(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, name, low, high, n): quartiles of the rates in sketches ``counts``,
+    at most one percent too high."""
+    counts = counts.groupBy(*keys, "name", "bucket").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy(*keys, "name")
+    reached = F.sum("n").over(w.orderBy("bucket")) / F.sum("n").over(w)
+    rate = F.when(F.col("bucket") == ZERO_BUCKET, 0.0).otherwise(F.pow(F.lit(BUCKET_GROWTH), F.col("bucket")))
+    counts = counts.select(*keys, "name", "n", rate.alias("rate"), reached.alias("reached"))
+    low, high = (F.min(F.when(F.col("reached") >= q, F.col("rate"))) for q in (0.25, 0.75))
+    return counts.groupBy(*keys, "name").agg(low.alias("low"), high.alias("high"), F.sum("n").alias("n"))
+
+
 def adaptive_limits(measures: DataFrame) -> DataFrame:
     """The highest rates allowed in each language and source.
 
-    Each group's rates are kept as quantile sketches.  Sketches merge, so a
-    source with few documents in a language takes the limits of the whole
-    language."""
-    rate = rates()
-    groups = saved(
-        measures.groupBy("lang", "source").agg(
-            F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(k) for k, c in rate.items()]
-        ),
-        "rate-sketches",
-    )
-
-    def limit(name: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(SPREADS * (high - low), F.lit(MARGINS[name]))).alias(f"max_{name}")
-
-    known = F.kll_sketch_get_n_double("word_length") > 0
-    languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(k) for k in rate])
-    languages = languages.where(known).select("lang", *[limit(k).alias(f"lang_{k}") for k in rate])
-    own = groups.where(known & (F.col("n") >= MIN_GROUP)).select("lang", "source", *[limit(k) for k in rate])
-    out = join_group_facts(groups.select("lang", "source"), saved(own, "source-limits"), ["lang", "source"])
-    out = join_group_facts(out, saved(languages, "language-limits"), ["lang"])
-    return out.select("lang", "source", *[F.coalesce(f"max_{k}", f"lang_{k}").alias(f"max_{k}") for k in rate])
+    A group's sketch of a rate is the number of documents in each of its
+    buckets.  Sketches merge by adding, in any order with the same result.  The
+    quartiles of a source are drawn towards those of its language, the more the
+    fewer documents it has."""
+    named = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), c.alias("rate")) for k, c in rates().items()]))
+    bucket = F.when(F.col("_.rate") > 0, F.ceil(F.log("_.rate") / math.log(BUCKET_GROWTH))).otherwise(ZERO_BUCKET)
+    found = measures.where("n_words > 0").select("lang", "source", named.alias("_"))
+    found = found.groupBy("lang", "source", "_.name", bucket.cast("int").alias("bucket")).agg(F.count("*").alias("n"))
+    sketches = saved(found, "rate-sketches")
+    languages = quartiles(sketches, ["lang"]).select("lang", "name", F.col("low").alias("lang_low"), F.col("high").alias("lang_high"))
+    own = join_group_facts(quartiles(sketches, ["lang", "source"]), saved(languages, "language-quartiles"), ["lang", "name"])
+
+    def drawn(side: str) -> Column:
+        return (F.col("n") * F.col(side) + GROUP_STRENGTH * F.col(f"lang_{side}")) / (F.col("n") + GROUP_STRENGTH)
+
+    spread, margin = SPREADS * (drawn("high") - drawn("low")), F.lit(0.0)
+    for name, least in MARGINS.items():
+        margin = F.when(F.col("name") == name, least).otherwise(margin)
+    own = own.withColumn("limit", drawn("high") + F.greatest(spread, margin))
+    return own.groupBy("lang", "source").agg(*[F.max(F.when(F.col("name") == k, F.col("limit"))).alias(f"max_{k}") for k in MARGINS])
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

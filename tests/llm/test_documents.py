@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -180,6 +182,33 @@ def test_repeated_windows(docs, empty):
     assert quality_rules.quality_verdicts(empty).count() == 0
 
 
+def test_limits_of_each_source(spark):
+    """Made-up measures of groups of many and of few documents."""
+    rng = random.Random(5)
+    sizes = {("en", "a"): 900, ("en", None): 40, (None, "a"): 1, ("fr", "b"): 300}
+    rows = [
+        (*group, 100, rng.randint(400, 700), rng.choice([0, 0, rng.randint(1, 60)]), 10, rng.randint(0, 5))
+        for group, n in sizes.items() for _ in range(n)
+    ]
+    schema = "lang string, source string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long"
+    measures = spark.createDataFrame([*rows, ("en", "a", 0, 0, 0, 0, 0)], schema)
+
+    def quartile(values, share):
+        return sorted(values)[max(math.ceil(share * len(values)) - 1, 0)]
+
+    rate = {"symbol_rate": lambda r: r[4] / r[3], "dup_line_rate": lambda r: r[6] / r[5], "word_length": lambda r: r[3] / r[2]}
+    limits = {(r.lang, r.source): r for r in quality_rules.adaptive_limits(measures).collect()}
+    assert set(limits) == set(sizes)
+    for (lang, source), n in sizes.items():
+        for name, of in rate.items():
+            own, whole = ([of(r) for r in rows if r[0] == lang and (everywhere or r[1] == source)] for everywhere in (False, True))
+            low, high = ((n * quartile(own, q) + 100 * quartile(whole, q)) / (n + 100) for q in (0.25, 0.75))
+            want = high + max(4 * (high - low), quality_rules.MARGINS[name])
+            assert limits[lang, source][f"max_{name}"] == pytest.approx(want, rel=0.06)
+    again = quality_rules.adaptive_limits(measures.repartition(7)).collect()
+    assert {(r.lang, r.source): r for r in again} == limits
+
+
 def test_personal_data_spans(spark, empty):
     # Numbers and addresses made up for this test.
     made_up = [
