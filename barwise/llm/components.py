@@ -15,7 +15,8 @@ def _relink(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         both = edges
-    least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("least"))
+    # Written first: Spark can then split a node with many neighbours over tasks.
+    least = saved(both.groupBy("a").agg(F.min(F.least("a", "b")).alias("least")), "least-neighbours")
     linked = both.join(least, "a")
     if larger:
         return linked.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
