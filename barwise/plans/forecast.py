@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.plans.features import feature_frame
-from barwise.session import ensure_utc, new_output_path
+from barwise.session import ensure_utc
 from barwise.sources import provider
+from barwise.sources.tables import written
 
 HELD_BACK_DAYS = 90
 # Prices and averages against the close; a ratio beyond this is a faulty price.
@@ -54,10 +55,7 @@ def direction_forecast(spark: SparkSession, root: str) -> DataFrame:
         *[column.alias(name) for name, column in ratios().items()],
     )
     # The fit reads the rows many times.
-    path = new_output_path(spark, "forecast-rows")
-    rows.write.parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
-    forecast = with_probability(rows, list(ratios()))
+    forecast = with_probability(written(rows, "forecast-rows"), list(ratios()))
     errors(forecast).show()
     return forecast
 

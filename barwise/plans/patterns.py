@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barwise.operators import windows as win
 from barwise.plans.daily import _daily
 from barwise.plans.quality import add_medians
+from barwise.sources.tables import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -79,10 +80,11 @@ def similar_histories(spark: SparkSession, root: str) -> DataFrame:
     histories = clean.groupBy("symbol").agg(history.alias("bars")).select(
         "symbol", F.col("bars.bar_time").alias("times"), F.col("bars.close").alias("closes")
     )
+    histories = written(histories, "histories")
     pattern = F.slice("closes", -DAYS, DAYS)
     patterns = histories.where(F.size("closes") >= DAYS).select("symbol", F.element_at("times", -1).alias("pattern_end"), pattern.alias("pattern"))
     patterns = patterns.where(F.array_min("pattern") < F.array_max("pattern"))
-    symbols = clean.agg(F.approx_count_distinct("symbol")).first()[0]  # only sets the number of blocks
+    symbols = histories.count()
     blocks = {"pattern_block": 1 + symbols // PATTERN_BLOCK, "history_block": 1 + symbols // HISTORY_BLOCK}
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:

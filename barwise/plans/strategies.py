@@ -21,7 +21,7 @@ from barwise.plans.quality import add_medians
 from barwise.session import ensure_utc
 from barwise.sources import prints as tp
 from barwise.sources import provider
-from barwise.sources.tables import read_table
+from barwise.sources.tables import read_table, written
 
 EMA_SPANS = (12, 26)
 SMA_WINDOWS = (20, 50)
@@ -40,8 +40,9 @@ def signal_fills(spark: SparkSession, root: str) -> DataFrame:
         (F.col("bar_time").cast("timestamp") + F.expr("INTERVAL 15 MINUTES")).alias("known_at"),
     )
     prints = tp.valid_prints(tp.read_prints(spark, root))
-    first, last = (prints.select(f("ts")).scalar() for f in (F.min, F.max))
-    signals = signals.where((F.col("known_at") >= first) & (F.col("known_at") <= last))
+    covered = prints.select(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last"))).scalar()
+    signals = signals.where((F.col("known_at") >= covered["first"]) & (F.col("known_at") <= covered["last"]))
+    signals = written(signals, "signals")  # few rows, which the join reads three times
     filled = next_rows(signals, prints, "symbol", "known_at", "ts", ["print_id", "price"])
     price, wait = F.col("next.price"), F.unix_micros("next.ts") - F.unix_micros("known_at")
     return filled.select(

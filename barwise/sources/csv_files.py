@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.session import new_output_path
+from barwise.sources.tables import written
 
 
 def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,9 +29,7 @@ def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_replace(path, inside, "").alias("file_path"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
     )
-    copy = new_output_path(spark, "file-lines")
-    lines.write.parquet(copy, compression="zstd")
-    lines = spark.read.schema(lines.schema).parquet(copy)
+    lines = written(lines, "file-lines")
     before = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = lines.groupBy("file_path", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     splits = splits.withColumn("before", F.coalesce(F.sum("lines").over(before), F.lit(0))).drop("lines")
