@@ -223,15 +223,36 @@ def test_personal_data_spans(spark, empty):
     assert personal_data.train_models(empty) == {}
 
 
+def added_spans(docs, models) -> dict[int, int]:
+    found = personal_data.find_personal_data(docs, models)
+    return {r.doc_id: len(r.spans) - len(r.base) for r in found.collect()}
+
+
 def test_models_accept_numbers_without_plus(spark):
-    # Made-up phone numbers among made-up order numbers.
-    rows = [(i, f"ring +1 ({i % 900 + 100}) 555-{7000 + i % 999} soon") for i in range(300)]
-    rows += [(1000 + i, f'order = "{10**9 + i * 7919}" sent') for i in range(300)]
+    # Made-up phone numbers, half of them without a plus, and made-up order numbers.
+    rows = [(i, f"we {'+' * (i % 2)}1 ({i % 900 + 100}) 555-{7000 + i % 999} soon") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    models = personal_data.train_models(docs)
-    new = spark.createDataFrame([(1, "ring 1 (222) 555-1234 soon"), (2, 'order = "1234567890" sent')], "doc_id long, text string")
-    found = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(new, models).collect()}
-    assert found == {1: 1, 2: 0}
+    orders = spark.createDataFrame([(1000 + i, f'order = "{10**9 + i * 7919}" sent') for i in range(300)], docs.schema)
+    new = [
+        "it is 1 (222) 555-1234 soon", "it is (222) 555-1234 soon", 'order = "1234567890" sent', "we 1234567890 soon",
+        "on 2024-01-12 10.30 soon", "about 1 234 567 890 or 12.345.678.901", "a 4111 1111 1111 1112 b",
+    ]
+    new = spark.createDataFrame(list(enumerate(new)), docs.schema)
+    for corpus in (docs, docs.union(orders)):
+        models = personal_data.train_models(corpus)
+        assert added_spans(docs, models) == {i: 1 - i % 2 for i in range(400)}
+        assert added_spans(new, models) == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0}
+
+
+def test_phone_numbers_of_a_table_are_found_without_their_plus(spark):
+    """In every other text the plus signs are taken away for this test."""
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).select("doc_id", "text")
+    phone = r"\\+(?=1 \\([0-9]{3}\\) )"
+    cut = docs.selectExpr("doc_id", f"if(doc_id % 2 = 0, regexp_replace(text, '{phone}', ''), text) text", f"size(regexp_extract_all(text, '{phone}', 0)) n")
+    added = added_spans(cut, personal_data.train_models(cut))
+    taken = {r.doc_id: r.n if r.doc_id % 2 == 0 else 0 for r in cut.where("text is not null").collect()}
+    assert sum(min(added[d], n) for d, n in taken.items()) >= 0.95 * sum(taken.values()) > 0
+    assert sum(max(added[d] - n, 0) for d, n in taken.items()) <= 0.02 * sum(taken.values())
 
 
 def test_quality_on_held_out_labels(spark):
