@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions import prices
 from barwise.operators.indicators import add_indicators
+from barwise.operators.revisions import signals_over_time
 from barwise.plans.daily import _daily
 from barwise.session import ensure_utc
 from barwise.sources import provider
@@ -94,3 +95,11 @@ def suspect_bars(spark: SparkSession, root: str) -> DataFrame:
     bars = provider.interval_series(spark, root, intervals=None).where("close is not null")
     found = add_medians(bars.select(*key, "bar_time", "close"), key).where("suspect")
     return found.select(*key, "bar_time", "close", "before", "after")
+
+
+def overturned_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose BUY or SELL signal, as shown when the bar arrived, differs from
+    the one that today's bars give: late and corrected bars have overturned it."""
+    ensure_utc(spark)
+    rows = provider.read_provider_bars(spark, root, columns=["symbol", "interval", "bar_time", "fetched_at", "close"])
+    return signals_over_time(rows).where("shown_signal != final_signal")
