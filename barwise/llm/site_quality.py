@@ -5,7 +5,8 @@ free of toxic language, as a few words can make a good text toxic.  The mean
 verdicts of a source, and of a language within the source, correct the quality:
 a group with few documents is drawn towards the level above it (the whole
 corpus, or the source), by as much as the groups of the corpus resemble each
-other.  A document must reach a limit in both, set on labels held out of a fit.
+other.  A document must reach a limit in both, set on labels held out of a fit;
+that of quality is set on the corrected odds, as they are what it is applied to.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ class TextModel:
         return np.bincount(text, self.weights[feature], minlength=n) + self.bias
 
 
-def fit(feature: np.ndarray, count: np.ndarray, label: np.ndarray, steps: int = 100, penalty: float = 0.01) -> TextModel:
+def fit(feature: np.ndarray, count: np.ndarray, label: np.ndarray, steps: int = 200, penalty: float = 0.01) -> TextModel:
     """Logistic regression by gradient steps scaled for each feature (Adam).
 
     A feature counts by the log ratio of its shares in the two classes, so a few
@@ -129,28 +130,31 @@ def best_limit(odds: np.ndarray, label: np.ndarray) -> float:
     return float(limits[np.lexsort([np.abs(limits), wrong])[0]])
 
 
-def fit_with_limit(feature: np.ndarray, count: np.ndarray, label: np.ndarray, half: np.ndarray) -> TextModel:
-    """A model of all texts; its limit is the best for odds that each half of
-    the texts gets from a model of the other half."""
+def fit_with_odds(feature: np.ndarray, count: np.ndarray, label: np.ndarray, half: np.ndarray) -> tuple[TextModel, np.ndarray]:
+    """A model of all texts, and the odds that each half of them gets from a
+    model of the other half."""
     odds = np.zeros(len(label))
     for own in (half, ~half):
         inside = np.repeat(own, count)
         model = fit(feature[~inside], count[~own], label[~own])
         odds[own] = model.log_odds(np.repeat(np.arange(own.sum()), count[own]), feature[inside], own.sum())
-    model = fit(feature, count, label)
-    return TextModel(model.weights, model.bias, best_limit(odds, label))
+    return fit(feature, count, label), odds
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[TextModel, TextModel]:
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[TextModel, TextModel, DataFrame]:
     """Fit the models of quality and of harmless language on at most ``rows``
     labelled documents, those with the lowest hashes of their ids.
 
+    The model of harmless language has its limit.  That of quality gets it from
+    the third result: source, lang, held-out text_odds and label (good) of the
+    same documents.
+
     Labels with a null are left out.  Only features travel to the driver, not
     texts."""
     good, harmless = (F.col("quality") == 1).cast("int"), (F.col("toxic") == 0).cast("int")
     labels = labels.select("doc_id", good.alias("good"), harmless.alias("harmless"))
     labels = labels.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "good", "harmless")
+    sample = docs.select("doc_id", "source", "lang", "text").join(F.broadcast(labels), "doc_id").select("source", "lang", "text", "good", "harmless")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -160,13 +164,17 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
             rows = [f.astype("<i4").tobytes() for f in np.split(feature[order], cuts)]
             yield part.drop_columns(["text"]).append_column("features", pa.array(rows, pa.binary()))
 
-    found = sample.mapInArrow(gather, "good int, harmless int, features binary").collect()
-    found.sort(key=lambda r: (bytes(r.features), r.good, r.harmless))  # the order of tasks must not matter
+    found = sample.mapInArrow(gather, "source string, lang string, good int, harmless int, features binary").collect()
+    found.sort(key=lambda r: (bytes(r.features), r.good, r.harmless, r.source or "", r.lang or ""))  # the order of tasks must not matter
     count = np.array([len(r.features) // 4 for r in found], np.int64)
     feature = np.frombuffer(b"".join(r.features for r in found), "<i4")
     half = np.array([zlib.crc32(r.features) % 2 == 0 for r in found], bool)  # equal texts stay together
     good, harmless = (np.array([r[name] for r in found], float) for name in ("good", "harmless"))
-    return fit_with_limit(feature, count, good, half), fit_with_limit(feature, count, harmless, half)
+    quality, odds = fit_with_odds(feature, count, good, half)
+    held_out = [(r.source, r.lang, float(x), r.good) for r, x in zip(found, odds)]
+    held_out = docs.sparkSession.createDataFrame(held_out, "source string, lang string, text_odds double, good int")
+    model, odds = fit_with_odds(feature, count, harmless, half)
+    return quality, TextModel(model.weights, model.bias, best_limit(odds, harmless)), held_out
 
 
 def text_odds(docs: DataFrame, quality: TextModel, harmless: TextModel) -> DataFrame:
@@ -222,6 +230,17 @@ def group_shares(scored: DataFrame) -> DataFrame:
     return sections.select("source", "lang", own.alias("group_share"), overall.alias("overall_share"))
 
 
+def corrected_odds() -> Column:
+    return F.col("text_odds") + log_odds(F.col("group_share")) - log_odds(F.col("overall_share"))
+
+
+def quality_limit(held_out: DataFrame, shares: DataFrame) -> float:
+    """The best limit for the corrected odds of the (at most TRAINING_ROWS)
+    labelled documents, each judged by a model that has not seen it."""
+    rows = join_group_facts(held_out, shares, ["source", "lang"]).select(corrected_odds().alias("odds"), "good").collect()
+    return best_limit(np.array([r.odds for r in rows], float), np.array([r.good for r in rows], float))
+
+
 def judge(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """doc_id, source, lang, text_odds, group_share, p_clean, p_toxic and kept.
 
@@ -229,13 +248,13 @@ def judge(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Data
     doc_id, source, lang and text; other columns are ignored.  A null text is
     judged as an empty one; null sources and languages are groups of their own.
     Without labels every document gets even odds and is kept."""
-    quality, harmless = train(docs, labels, rows)
+    quality, harmless, held_out = train(docs, labels, rows)
     scored = saved(text_odds(docs, quality, harmless), "text-odds")
-    judged = join_group_facts(scored, saved(group_shares(scored), "group-shares"), ["source", "lang"])
-    odds = F.col("text_odds") + log_odds(F.col("group_share")) - log_odds(F.col("overall_share"))
+    shares = saved(group_shares(scored), "group-shares")
+    judged, odds = join_group_facts(scored, shares, ["source", "lang"]), corrected_odds()
     p_toxic = 1 / (1 + F.exp("harmless_odds"))
     judged = judged.withColumn("p_clean", (1 - p_toxic) / (1 + F.exp(-odds))).withColumn("p_toxic", p_toxic)
-    judged = judged.withColumn("kept", (odds >= quality.limit) & (F.col("harmless_odds") >= harmless.limit))
+    judged = judged.withColumn("kept", (odds >= quality_limit(held_out, shares)) & (F.col("harmless_odds") >= harmless.limit))
     return judged.drop("overall_share", "harmless_odds")
 
 

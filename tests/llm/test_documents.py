@@ -255,6 +255,16 @@ def test_phone_numbers_of_a_table_are_found_without_their_plus(spark):
     assert sum(max(added[d] - n, 0) for d, n in taken.items()) <= 0.02 * sum(taken.values())
 
 
+def test_quality_limit_holds_for_corrected_odds(spark):
+    """Made-up odds: only with the shares of their groups do they tell good texts."""
+    held_out = [("a", None, -1.0, 1), ("a", None, -3.0, 0), ("b", "en", 1.0, 0), ("b", "en", 3.0, 1)] * 3
+    held_out = spark.createDataFrame(held_out, "source string, lang string, text_odds double, good int")
+    shares = [("a", None, 1 / (1 + math.exp(-2)), 0.5), ("b", "en", 1 / (1 + math.exp(2)), 0.5)]
+    shares = spark.createDataFrame(shares, "source string, lang string, group_share double, overall_share double")
+    assert site_quality.quality_limit(held_out, shares) == pytest.approx(0, abs=1e-6)
+    assert site_quality.quality_limit(held_out.where("good = 9"), shares) == 0
+
+
 def test_quality_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
