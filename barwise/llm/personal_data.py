@@ -41,7 +41,6 @@ PROPOSED = {
     "phone": r"(?:\G|(?<![0-9(]))\(?[0-9][\x20().0-9/-]{6,}[0-9]",
 }
 CONTEXT = 24
-SAMPLE_ROWS = 20_000
 FALSE_SHARE = 0.01  # of the numbers known to be something else, so many may reach the limit
 FEATURES = [
     "digits", "length", "luhn", "longest_run", "first_run", "last_run", "runs", "spaces", "dots", "dashes", "brackets",
@@ -55,6 +54,7 @@ OTHER_NUMBERS = [
     "#.#.##.###.##", "## # ### ## ##", "#### ### ## ####", "###-#-##-######-#",  # versions, columns, books
 ]
 EXAMPLES = 200  # of each format
+NUMBERS_PER_EXAMPLE = 5  # so many numbers of a large corpus weigh no more than one example
 
 
 def luhn(digits: Column) -> Column:
@@ -211,8 +211,13 @@ def other_writings(kind: str, value: Column) -> list[Column]:
     return [F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", f"$1{sign}") for sign in (" ", "-", ".", "/")]
 
 
+def held_out(key: Column) -> Column:
+    return (F.pmod(key, F.lit(4)) == 0).alias("held_out")
+
+
 def known_proposals(docs: DataFrame) -> DataFrame:
-    """(key, kind, features, label) of all proposals whose nature is known."""
+    """(kind, features, label, held_out, n) of all proposals whose nature is
+    known: how many have these features.  A quarter of the texts is held out."""
     seen = with_proposals(with_base_spans(docs.where(F.col("text").rlike("[0-9]"))))
 
     def examples(kind: str, span: Column) -> Column:
@@ -223,39 +228,41 @@ def known_proposals(docs: DataFrame) -> DataFrame:
         return F.transform(every, lambda f: F.struct(F.lit(kind).alias("kind"), f.alias("features"), label.alias("label")))
 
     parts = [F.flatten(F.transform(f"proposed_{kind}", partial(examples, kind))) for kind in PROPOSED]
-    rows = seen.select(F.xxhash64("text").alias("key"), F.explode(F.concat(*parts)).alias("row"))
-    return rows.select("key", "row.*").where("label is not null")
+    rows = seen.select(held_out(F.xxhash64("text")), F.explode(F.concat(*parts)).alias("row"))
+    rows = rows.select("row.*", "held_out").where("label is not null")
+    return rows.groupBy("kind", "features", "label", "held_out").agg(F.count("*").alias("n"))
 
 
 def other_numbers(spark: SparkSession) -> DataFrame:
-    """(key, features) of EXAMPLES numbers in each format of OTHER_NUMBERS."""
+    """(features, held_out) of EXAMPLES numbers in each format of OTHER_NUMBERS."""
     rows = spark.range(EXAMPLES).select("id", F.explode(F.array(*[F.lit(x) for x in OTHER_NUMBERS])).alias("format"))
     key = F.xxhash64("id", "format")
     digits = F.translate(F.sha2(key.cast("string"), 256), "abcdef", "012345")
     signs = F.transform(F.split("format", ""), lambda c, i: F.when(c == "#", F.substring(digits, i + 1, F.lit(1))).otherwise(c))
-    return rows.select(key.alias("key"), features(F.array_join(signs, ""), F.lit(" "), F.lit(" ")).alias("features"))
+    return rows.select(held_out(key), features(F.array_join(signs, ""), F.lit(" "), F.lit(" ")).alias("features"))
 
 
 def train(rows: DataFrame, false_share: float = FALSE_SHARE) -> SpanModel | None:
-    """Fit the trees on (features, label, usual, held_out) rows.
+    """Fit the trees on (features, label, n, usual, held_out) rows, each of
+    which stands for ``n`` numbers.
 
     The limit is the lowest score that at most ``false_share`` of the held-out
     rows with label 0 reach, both of the usual formats and of the corpus; it
     asks for even odds at least.  Without both labels: None."""
     fitting = rows.where("not held_out")
-    sizes = {r.label: r.n for r in fitting.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    sizes = {r.label: r.n for r in fitting.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if len(sizes) < 2:
         return None
-    weight = F.when(F.col("label") == 1, sizes[0.0] / sizes[1.0]).otherwise(1.0)
+    weight = F.col("n") * F.when(F.col("label") == 1, sizes[0.0] / sizes[1.0]).otherwise(1.0)
     trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7, weightCol="weight")
     model = trees.fit(fitting.select(array_to_vector("features").alias("features"), "label", weight.alias("weight")))
     fitted = SpanModel(list(zip(model.treeWeights, [t.toDebugString for t in model.trees], strict=True)), 0.0)
-    scores = rows.where("held_out and label = 0").select("usual", F.round(fitted.score(F.col("features")), 3).alias("score"))
-    # At most SAMPLE_ROWS rows and the usual formats, already counted by score.
-    counts = sorted(scores.groupBy("usual", "score").count().collect(), key=lambda r: -r.score)
+    scores = rows.where("held_out and label = 0").select("usual", "n", F.round(fitted.score(F.col("features")), 3).alias("score"))
+    # One row for each score that the few trees can give.
+    counts = sorted(scores.groupBy("usual", "score").agg(F.sum("n").alias("n")).collect(), key=lambda r: -r.score)
     limit = 0.0
     for usual in (True, False):
-        own = [(r.score, r["count"]) for r in counts if r.usual == usual]
+        own = [(r.score, r.n) for r in counts if r.usual == usual]
         allowed = false_share * sum(n for _, n in own)
         for score, n in own:
             allowed -= n
@@ -265,20 +272,22 @@ def train(rows: DataFrame, false_share: float = FALSE_SHARE) -> SpanModel | None
     return SpanModel(fitted.trees, limit)
 
 
-def train_models(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, SpanModel]:
+def train_models(docs: DataFrame) -> dict[str, SpanModel]:
     """Learn from the corpus what phone and card numbers look like.
 
-    Uses at most ``sample_rows`` known proposals of each kind, those with the
-    lowest hashes of their texts, and the usual formats of other numbers.  A
-    kind of which the corpus shows no number has no model."""
-    rows = saved(known_proposals(docs), "proposals")
-    usual = other_numbers(docs.sparkSession).select("key", "features", F.lit(0.0).alias("label"), F.lit(True).alias("usual"))
+    Uses every proposal whose nature is known, counted by its features, and the
+    usual formats of other numbers, which keep their weight in a large corpus.
+    A kind of which the corpus shows no number has no model."""
+    # Sorted, as sums of fractions depend on the order.
+    rows = known_proposals(docs).sortWithinPartitions("kind", "features", "label", "held_out")
+    rows = saved(rows, "proposals")
+    sizes = {r.kind: r.n for r in rows.groupBy("kind").agg(F.sum("n").alias("n")).collect()}
+    usual = other_numbers(docs.sparkSession).select("features", "held_out", F.lit(0.0).alias("label"), F.lit(True).alias("usual"))
     models = {}
-    for kind in PROPOSED:
-        sample = rows.where(F.col("kind") == kind).orderBy("key", "label", "features").limit(sample_rows)
-        sample = sample.select("key", "features", "label", F.lit(False).alias("usual")).unionByName(usual)
-        sample = saved(sample.withColumn("held_out", F.pmod("key", F.lit(4)) == 0), "training-rows")
-        if model := train(sample):
+    for kind in [kind for kind in PROPOSED if kind in sizes]:
+        weight = max(1.0, sizes[kind] / (NUMBERS_PER_EXAMPLE * EXAMPLES * len(OTHER_NUMBERS)))
+        own = rows.where(F.col("kind") == kind).drop("kind").withColumns({"usual": F.lit(False), "n": F.col("n").cast("double")})
+        if model := train(saved(own.unionByName(usual.withColumn("n", F.lit(weight))), "training-rows")):
             models[kind] = model
     return models
 

@@ -244,6 +244,16 @@ def test_models_accept_numbers_without_plus(spark):
         assert added_spans(new, models) == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0}
 
 
+def test_models_learn_from_every_text(spark):
+    """The only text with phone numbers comes after 24,000 order numbers, by hash
+    too.  All numbers are made up."""
+    orders = spark.range(240).selectExpr("concat_ws(' and ', transform(sequence(1, 100), i -> concat('order ', 1000000000 + 7919 * (100 * id + i)))) text")
+    last = orders.selectExpr("max(xxhash64(text))").first()[0]
+    phones = spark.range(10000).selectExpr("concat('call +1 (222) 555-', 1000 + id % 9000, ' or +1 (333) 555-', 1000 + id) text")
+    phones = phones.where(f"xxhash64(text) > {last} and pmod(xxhash64(text), 4) > 0").orderBy("text").limit(1)
+    assert "phone" in personal_data.train_models(orders.union(phones))
+
+
 def test_phone_numbers_of_a_table_are_found_without_their_plus(spark):
     """In every other text the plus signs are taken away for this test."""
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).select("doc_id", "text")
