@@ -1,15 +1,15 @@
 """Daily feature table kept current as provider bars arrive.
 
-Each micro-batch appends its daily rows to a raw table partitioned by
-symbol, then rebuilds the features of the symbols it touched, from their
-whole history (a revision of an old bar changes every later feature), and
-replaces exactly those symbols' partitions of the feature table (dynamic
-partition overwrite).  A touched symbol left with no complete row gets a
-single marker row (``_empty``), so its old partition is replaced too;
-readers drop markers.  Reading a touched symbol's history prunes to its
-partition.  Re-running a batch appends identical rows (the latest-fetch
-rule makes them harmless) and rewrites the same partitions, so the final
-table equals a full rebuild whatever the batch split.
+Both the raw daily rows and the features are kept in BUCKETS groups of symbols,
+so the number of files does not grow with the number of symbols.  Each
+micro-batch appends its daily rows to the raw table, then rebuilds the features
+of the groups it touched, from their whole history (a revision of an old bar
+changes every later feature), and replaces exactly those groups in the feature
+table (dynamic partition overwrite).  Every touched group also gets a marker row
+(``_empty``), so it is replaced even when no complete row is left; readers drop
+markers.  Re-running a batch appends identical rows (the latest-fetch rule makes
+them harmless) and rewrites the same groups, so the final table equals a full
+rebuild whatever the batch split.
 """
 
 from __future__ import annotations
@@ -25,37 +25,34 @@ from barwise.streaming.upsert import provider_stream
 
 RAW = "raw_daily"
 FEATURES = "features"
+BUCKETS = 256
 FEATURE_SCHEMA = (
     "symbol string, bar_time timestamp_ntz, open double, high double, low double, close double, volume bigint, "
     "sma_20 double, sma_50 double, ema_12 double, ema_26 double, macd double, macd_signal double, "
-    "macd_hist double, rsi_14 double, bb_h double, bb_l double, bb_m double, _empty boolean"
+    "macd_hist double, rsi_14 double, bb_h double, bb_l double, bb_m double, _empty boolean, bucket int"
 )
 RAW_COLUMNS = ["symbol", "bar_time", "open", "high", "low", "close", "volume", "fetched_at"]
 
 
 def process_batch(batch: DataFrame, epoch: int, base: str) -> None:
     spark = batch.sparkSession
-    daily = batch.where(F.col("interval") == "1d").select(*RAW_COLUMNS)
-    daily.write.mode("append").partitionBy("symbol").parquet(f"{base}/{RAW}")
-    touched = daily.select("symbol").distinct()
-    # Named, as Spark would read a partition "0700" as a number.
-    history = spark.read.schema(daily.schema).parquet(f"{base}/{RAW}").join(touched, "symbol", "left_semi")
-    bars = current_series(history, ["symbol"]).drop("fetched_at").withColumn("close", nan_to_null("close"))
-    # Used twice (the rows and the marker check): computed once.
-    feats = feature_frame(bars, ["symbol"]).withColumn("_empty", F.lit(False)).cache()
-    markers = touched.join(feats.select("symbol").distinct(), "symbol", "left_anti")
-    empty = markers.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "symbol" else F.col("symbol")
-          for f in feats.schema.fields if f.name != "_empty"],
-        F.lit(True).alias("_empty"),
-    )
+    bucket = F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    daily = batch.where(F.col("interval") == "1d").select(*RAW_COLUMNS, bucket)
+    daily.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(f"{base}/{RAW}")
+    # At most BUCKETS numbers; as literals they prune the folders to be read.
+    touched = [r.bucket for r in daily.select("bucket").distinct().collect()]
+    history = spark.read.schema(daily.schema).parquet(f"{base}/{RAW}").where(F.col("bucket").isin(touched))
+    # Dealt out by group, so that one task writes all of a group's features.
+    series = ["bucket", "symbol"]
+    bars = current_series(history, series, deal_by=["bucket"]).drop("fetched_at").withColumn("close", nan_to_null("close"))
+    features = feature_frame(bars, series).withColumn("_empty", F.lit(False))
+    markers = spark.range(BUCKETS).where(F.col("id").isin(touched)).select(F.col("id").cast("int").alias("bucket"), F.lit(True).alias("_empty"))
     (
-        feats.unionByName(empty).write.mode("overwrite")
+        features.unionByName(markers, allowMissingColumns=True).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol")
+        .partitionBy("bucket")
         .parquet(f"{base}/{FEATURES}")
     )
-    feats.unpersist()
 
 
 def start(rows: DataFrame, base: str, trigger: dict | None = None):

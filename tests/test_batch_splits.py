@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from datetime import datetime, timedelta
 
 import pytest
@@ -56,6 +57,22 @@ def test_daily_features_after_a_batch_without_daily_rows(spark):
     assert {r.symbol for r in daily_features.feature_table(spark, base).select("symbol").distinct().collect()} == {"0700"}
 
 
+def test_daily_features_keep_few_files_for_many_symbols(spark):
+    base = new_output_path(spark, "daily")
+    symbols = spark.range(600).selectExpr("concat('S', id) symbol")
+    daily_features.process_batch(symbols.join(provider_rows(spark, n=1).drop("symbol")), 0, base)
+    assert 0 < len(glob.glob(f"{base}/*/*/*.parquet")) < 600
+
+
+def test_daily_features_keep_other_symbols_of_a_touched_group(spark, monkeypatch):
+    monkeypatch.setattr(daily_features, "BUCKETS", 1)
+    base = new_output_path(spark, "daily")
+    for epoch, symbol in enumerate(["AAA", "BBB"]):
+        daily_features.process_batch(provider_rows(spark, symbol), epoch, base)
+    counts = daily_features.feature_table(spark, base).groupBy("symbol").count().collect()
+    assert {r.symbol: r["count"] for r in counts} == {"AAA": 57, "BBB": 57}
+
+
 def test_long_flat_and_missing_stretches(spark):
     closes = [100.0 + i % 5 for i in range(100)] + [103.0] * 3000 + [None] * 3000
     start = datetime(2020, 1, 1)
