@@ -13,8 +13,10 @@ Stage 1 (``foreachBatch``), per micro-batch of prints in arrival order:
 
 Counted prints are appended to a table partitioned by UTC day, so the
 duplicate check and the bucket aggregation read only the days they need.
-A retried batch may append its prints again; readers keep one row per
-print_id, and every per-batch output is replaced, not appended.
+Buckets are built from the batch's own prints, which are kept in memory or on
+local disk, and from that table only for prints of earlier batches.  A retried
+batch finds the prints it has already appended there and counts them once;
+every per-batch output is replaced, not appended.
 
 Stage 2 feeds the closed bars to ``signal_state.stream_signals``.
 """
@@ -22,6 +24,7 @@ Stage 2 feeds the closed bars to ``signal_state.stream_signals``.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,34 +67,23 @@ def _counted(spark: SparkSession, base: str) -> DataFrame | None:
 def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta = LATENESS) -> None:
     spark = batch.sparkSession
     carry, f_prev = _carry(spark, base, epoch)
-    # Any print that is not late has ts >= (guaranteed earlier max) - lateness.
-    w_floor = carry[2]
-    rows = batch.withColumn("reason", tp.failure_reason()).withColumn("symbol", tp.normalize_symbol()).cache()
-    epochs.write_epoch(
-        rows.where(F.col("reason").isNotNull()).select("print_id", "symbol", "ts", "received_at", "reason"),
-        base, QUARANTINE, epoch,
+    rows = batch.select(
+        "print_id", tp.normalize_symbol().alias("symbol"), "ts", "price", "size", "received_at",
+        tp.failure_reason().alias("reason"),
+    ).cache()
+    invalid = rows.where(F.col("reason").isNotNull())
+    epochs.write_epoch(invalid.select("print_id", "symbol", "ts", "received_at", "reason"), base, QUARANTINE, epoch)
+    valid = rows.where(F.col("reason").isNull()).select(
+        "print_id", "symbol", "ts", "price", "size",
+        F.unix_micros("received_at").alias("_r"), F.col("ts").cast("timestamp_ntz").alias("_ts"),
     )
-    valid = rows.where(F.col("reason").isNull()).withColumn("_r", F.unix_micros("received_at"))
-    valid = valid.withColumn("_ts", F.col("ts").cast("timestamp_ntz"))
-    flagged = epochs.earlier_max(valid, "_r", "_ts", carry)
-    late = F.col("_earlier_max").isNotNull() & (F.col("_ts") < F.col("_earlier_max") - F.lit(lateness))
-    flagged = flagged.withColumn("_late", F.coalesce(late, F.lit(False))).cache()
-    accepted = flagged.where(~F.col("_late")).dropDuplicates(["print_id"]).withColumn(
-        "bar_time", bucket_start("ts", BAR_SECONDS[BAR])
-    ).withColumn("day", F.to_date("bar_time"))
-    counted = _counted(spark, base)
-    if counted is not None and w_floor is not None:
-        floor_day = F.to_date(wall_time(w_floor - lateness) - F.make_dt_interval(F.lit(1)))
-        recent = counted.where(F.col("day") >= floor_day).select("print_id")
-        accepted = accepted.join(recent, "print_id", "left_anti")
-    accepted.select("print_id", "symbol", "ts", "price", "size", "bar_time", "day").write.mode("append").partitionBy(
-        "day"
-    ).parquet(f"{base}/{COUNTED}")
-
-    stats = epochs.batch_order_stats(flagged, "_r", "_ts")
-    late_count = flagged.where("_late").count()
-    q_count = rows.where(F.col("reason").isNotNull()).count()
-    after = epochs.combine_carry(carry, stats)
+    after = epochs.combine_carry(carry, epochs.batch_order_stats(valid, "_r", "_ts"))
+    earlier = _counted(spark, base)
+    prints = _by_print_id(epochs.earlier_max(valid, "_r", "_ts", carry), lateness)
+    prints = _without_counted(prints, earlier, carry[2], lateness).cache()
+    counted = prints.where("ts is not null").drop("late")
+    counted = counted.withColumn("bar_time", bucket_start("ts", BAR_SECONDS[BAR])).withColumn("day", F.to_date("bar_time"))
+
     # Every later print sees at least after[2] as an earlier maximum: a
     # bucket [s, s + 15m) is closed once after[2] - lateness >= s + 15m.
     f_new = f_prev
@@ -99,30 +91,63 @@ def process_batch(batch: DataFrame, epoch: int, base: str, lateness: timedelta =
         candidate = after[2] - lateness - timedelta(seconds=BAR_SECONDS[BAR])
         f_new = candidate if f_prev is None else max(f_prev, candidate)
     if f_new is not None:  # until then, every bucket is still open
-        _emit(spark, base, epoch, f_prev, f_new)
+        _emit(base, epoch, earlier, counted, f_prev, f_new)
+    late_count = prints.agg(F.sum("late")).first()[0] or 0
+    q_count = invalid.count()
+    # Last, as a change of this table makes Spark drop the cached prints that were compared with it.
+    counted.write.mode("append").partitionBy("day").parquet(f"{base}/{COUNTED}")
     summary = spark.createDataFrame(
         [(after[0], after[1], after[2], f_new, int(late_count), int(q_count), False)],
         "max_order long, max_value timestamp_ntz, max_value_before timestamp_ntz, emitted_through timestamp_ntz, "
         "late_prints long, quarantined long, flush boolean",
     )
     epochs.write_epoch(summary, base, SUMMARY, epoch)
-    flagged.unpersist()
+    prints.unpersist()
     rows.unpersist()
 
 
-def _emit(spark: SparkSession, base: str, epoch: int, f_prev, f_new) -> None:
-    """Aggregate and write the buckets that closed: bar_time in (f_prev, f_new]."""
-    counted = _counted(spark, base)
-    if counted is None:
-        return
-    sel = counted
-    if f_prev is not None:
-        sel = sel.where((F.col("bar_time") > wall_time(f_prev)) & (F.col("day") >= F.to_date(wall_time(f_prev))))
-    if f_new is not None:
-        sel = sel.where((F.col("bar_time") <= wall_time(f_new)) & (F.col("day") <= F.to_date(wall_time(f_new))))
-    sel = sel.dropDuplicates(["print_id"])
-    bars = ohlcv(sel.drop("bar_time", "day"), BAR)
-    epochs.write_epoch(bars, base, BARS, epoch)
+def _by_print_id(flagged: DataFrame, lateness: timedelta) -> DataFrame:
+    """Per print_id: ``print``, one of its rows that are not late (null without
+    any), and ``late``, the number of its late rows."""
+    late = F.coalesce(F.col("_ts") < F.col("_earlier_max") - F.lit(lateness), F.lit(False))
+    in_time = F.when(~late, F.struct("symbol", "ts", "price", "size"))
+    # Repeated prints are rare: dealing rows out first saves a sort before the shuffle.
+    rows = flagged.select("print_id", in_time.alias("print"), late.alias("late")).repartition("print_id")
+    return rows.groupBy("print_id").agg(F.first("print", ignorenulls=True).alias("print"), F.count_if("late").alias("late"))
+
+
+def _without_counted(prints: DataFrame, earlier: DataFrame | None, w_floor, lateness: timedelta) -> DataFrame:
+    """The columns of ``print`` beside ``late``, null where an earlier batch has
+    counted the print_id."""
+    if earlier is None:
+        return prints.select("print_id", "print.*", "late")
+    if w_floor is not None:
+        # Any print that is not late has ts >= (guaranteed earlier max) - lateness.
+        floor_day = F.to_date(wall_time(w_floor - lateness) - F.make_dt_interval(F.lit(1)))
+        earlier = earlier.where(F.col("day") >= floor_day)
+    seen = earlier.select("print_id", F.lit(True).alias("seen")).distinct()
+    new = F.when(F.col("seen").isNull(), F.col("print"))
+    return prints.join(seen, "print_id", "left").withColumn("print", new).select("print_id", "print.*", "late")
+
+
+def _emit(base: str, epoch: int, earlier: DataFrame | None, new: DataFrame | None, f_prev, f_new) -> None:
+    """Aggregate and write the buckets that closed, bar_time in (f_prev, f_new],
+    from the prints that earlier batches counted and the ``new`` ones."""
+    def closed(counted: DataFrame) -> DataFrame:
+        if f_prev is not None:
+            counted = counted.where((F.col("bar_time") > wall_time(f_prev)) & (F.col("day") >= F.to_date(wall_time(f_prev))))
+        if f_new is not None:
+            counted = counted.where((F.col("bar_time") <= wall_time(f_new)) & (F.col("day") <= F.to_date(wall_time(f_new))))
+        return counted.select("print_id", "symbol", "ts", "price", "size")
+
+    parts = [] if earlier is None else [closed(earlier).dropDuplicates(["print_id"])]
+    parts += [] if new is None else [closed(new)]
+    if parts:
+        # One shuffle and one sort serve the bars, and a bar's volume is added up
+        # by print_id, so that its last digits don't depend on how rows are dealt.
+        bar = ["symbol", bucket_start("ts", BAR_SECONDS[BAR])]
+        prints = reduce(DataFrame.unionByName, parts).repartition(*bar).sortWithinPartitions(*bar, "print_id")
+        epochs.write_epoch(ohlcv(prints, BAR), base, BARS, epoch)
 
 
 def flush(spark: SparkSession, base: str) -> None:
@@ -130,7 +155,7 @@ def flush(spark: SparkSession, base: str) -> None:
     summary = epochs.read_table(spark, base, SUMMARY)
     last = -1 if summary is None else summary.agg(F.max("epoch")).first()[0]
     carry, f_prev = _carry(spark, base, last + 1)
-    _emit(spark, base, last + 1, f_prev, None)
+    _emit(base, last + 1, _counted(spark, base), None, f_prev, None)
     row = spark.createDataFrame(
         [(carry[0], carry[1], carry[2], f_prev, 0, 0, True)],
         "max_order long, max_value timestamp_ntz, max_value_before timestamp_ntz, emitted_through timestamp_ntz, "

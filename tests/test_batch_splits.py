@@ -32,6 +32,33 @@ def test_tick_bars_come_once(spark, cut):
     assert found[0] == found[1] and len(found[0]) == 6
 
 
+def test_tick_bars_of_a_batch_do_not_read_its_prints_again(spark, monkeypatch):
+    read, write = {}, epochs.write_epoch
+
+    def watched(df, base, table, epoch):
+        read[table, epoch] = [f for f in df.inputFiles() if f"/{tick_bars.COUNTED}/" in f]
+        write(df, base, table, epoch)
+
+    monkeypatch.setattr(epochs, "write_epoch", watched)
+    rows, base = prints(spark), new_output_path(spark, "ticks")
+    tick_bars.process_batch(rows.where("print_id < 40"), 0, base)
+    tick_bars.process_batch(rows.where("print_id >= 40"), 1, base)
+    assert not read[tick_bars.BARS, 0] and read[tick_bars.BARS, 1]
+
+
+def test_prints_of_a_repeated_batch_count_once(spark):
+    rows, base = prints(spark), new_output_path(spark, "ticks")
+    late = rows.where("print_id = 1").withColumn("print_id", F.lit(-1).cast("long")).withColumn("received_at", F.lit(datetime(2024, 3, 1, 15)))
+    first, second = rows.where("print_id < 40"), rows.where("print_id >= 30").union(late).union(late)
+    for epoch, part in ((0, first), (0, first), (1, second), (1, second)):
+        tick_bars.process_batch(part, epoch, base)
+    tick_bars.flush(spark, base)
+    counted = spark.read.parquet(f"{base}/{tick_bars.COUNTED}")
+    assert counted.count() == counted.select("print_id").distinct().count() == 89
+    assert epochs.read_table(spark, base, tick_bars.BARS).agg(F.sum("trades")).first()[0] == 89
+    assert [r.late_prints for r in epochs.read_table(spark, base, tick_bars.SUMMARY).orderBy("epoch").collect()] == [0, 2, 0]
+
+
 def provider_rows(spark, symbol="0700", interval="1d", n=90):
     start = datetime(2024, 1, 1)
     rows = [(symbol, interval, start + timedelta(days=i), *[float(i % 7 + 1)] * 4, 5, start + timedelta(days=i + 1)) for i in range(n)]
