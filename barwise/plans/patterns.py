similar_histories: find matches by whole blocks, and copy histories less often

Symptom: cost grew faster than the number of symbols: every pattern and history made a Python row and several passes over their correlations, and each history was copied for every 512 patterns.
Evidence: from 0.01 to 0.03 GB of bars the Python workers' CPU seconds a GB rose from 22 to 123.
Fix: the best match comes from one search of each matrix product, and only near ties are rounded and searched again; each block's best five are chosen as arrays. A block takes 2,048 patterns and 128 histories, so both sides and the matches are copied less often. Every pattern is still compared with every window, so that part still grows with the square of the symbols, at a lower cost.
Effect: at 1 GB of input CPU 511 -> 342 s, shuffle 0.40 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 137 -> 102 MB; at 6 GB of input CPU 9548 -> 1717 s, shuffle 10.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 68 -> 38 s, peak JVM execution memory of a task 211 -> 201 MB; with hot keys, at 1 GB of input CPU 553 -> 312 s, shuffle 0.40 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 137 -> 102 MB.

@@ -25,48 +25,68 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DAYS = 20
 FOLLOWED_BY = 5
 MATCHES = 5
-PATTERN_BLOCK, HISTORY_BLOCK = 512, 64
+# A history goes to every block of patterns and a pattern to every block of
+# histories.  Patterns are short, so many of them fit a block.
+PATTERN_BLOCK, HISTORY_BLOCK = 2048, 128
+AT_ONCE = 512  # patterns in one matrix product
 FOUND = (
     "symbol string, pattern_end timestamp_ntz, match_symbol string, match_end timestamp_ntz, "
     "similarity double, next_change_pct double"
 )
 
 
-def unit_windows(closes: np.ndarray, days: int) -> np.ndarray:
-    """All runs of ``days`` closes around their mean, of length 1; a run of equal
-    closes has no shape and becomes NaN.  The dot product of two such runs is
-    their correlation."""
-    runs = np.lib.stride_tricks.sliding_window_view(closes, days)
-    around = runs - runs.mean(axis=1, keepdims=True)
+def unit_runs(runs: np.ndarray) -> np.ndarray:
+    """Each row of closes around its mean, of length 1; equal closes have no shape
+    and become NaN.  The dot product of two such rows is their correlation."""
     flat = runs.min(axis=1) == runs.max(axis=1)
     with np.errstate(divide="ignore", invalid="ignore"):
+        around = runs - runs.mean(axis=1, keepdims=True)
         return np.where(flat[:, None], np.nan, around / np.sqrt((around * around).sum(axis=1, keepdims=True)))
 
 
+def most_alike(shapes: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each shape the earliest of the runs most like it, and their
+    correlation, rounded to 9 decimals before runs are compared."""
+    alike = shapes @ runs.T
+    best = alike.argmax(axis=1)
+    top = alike[np.arange(len(shapes)), best]
+    # Only an earlier run this close to the best can be equal to it once rounded.
+    tied = np.flatnonzero((alike > top[:, None] - 2e-9).argmax(axis=1) < best)
+    best[tied] = np.clip(alike[tied], -1, 1).round(9).argmax(axis=1)
+    return best, np.clip(top, -1, 1).round(9)
+
+
 def compare_blocks(patterns: pa.Table, histories: pa.Table) -> pa.Table:
     """The best matches of each pattern among these histories."""
-    found = []
-    owners, ends = (patterns[c].to_pylist() for c in ("symbol", "pattern_end"))
-    shapes = np.array([unit_windows(np.array(p), DAYS)[0] for p in patterns["pattern"].to_pylist()])
-    for row in histories.to_pylist():
-        closes = np.array(row["closes"])
-        if not len(shapes) or len(closes) < DAYS + FOLLOWED_BY:
+    histories = histories.sort_by("symbol")  # the order of equally good matches
+    closes = histories["closes"].combine_chunks().flatten().to_numpy()
+    ends = np.cumsum(histories["closes"].combine_chunks().value_lengths().to_numpy(), dtype=np.int64)
+    shapes = unit_runs(patterns["pattern"].combine_chunks().flatten().to_numpy().reshape(-1, DAYS))
+    known = np.flatnonzero(~np.isnan(shapes).any(axis=1))
+    similarity = np.full((len(shapes), len(ends)), -2.0)
+    last = np.zeros(similarity.shape, np.int64)  # place of the match's last close in ``closes``
+    for k, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+        if end - start < DAYS + FOLLOWED_BY:
             continue
-        alike = shapes @ unit_windows(closes[:-FOLLOWED_BY], DAYS).T
-        alike = np.where(np.isnan(alike), -2.0, np.clip(alike, -1, 1).round(9))
-        best = alike.argmax(axis=1)  # the earliest of equal ones
-        last = best + DAYS - 1
-        change = (closes[last + FOLLOWED_BY] - closes[last]) / closes[last] * 100
-        found += [
-            (owner, end, row["symbol"], row["times"][at], float(alike[k, b]), float(c))
-            for k, (owner, end, b, at, c) in enumerate(zip(owners, ends, best, last, change)) if alike[k, b] >= -1
-        ]
-    found.sort(key=lambda r: (r[0], -r[4], r[2]))
-    kept = [r for k, r in enumerate(found) if k < MATCHES or found[k - MATCHES][0] != r[0]]
-    columns = list(zip(*kept)) or [()] * 6
-    kinds = (pa.string(), pa.timestamp("us"), pa.string(), pa.timestamp("us"), pa.float64(), pa.float64())
-    names = [c.split()[0] for c in FOUND.split(", ")]
-    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+        runs = unit_runs(np.lib.stride_tricks.sliding_window_view(closes[start : end - FOLLOWED_BY], DAYS))
+        usable = np.flatnonzero(~np.isnan(runs).any(axis=1))
+        for some in np.split(known, range(AT_ONCE, len(known), AT_ONCE)) if len(usable) else []:
+            best, similarity[some, k] = most_alike(shapes[some], runs[usable])
+            last[some, k] = start + usable[best] + DAYS - 1
+    ranked = np.argsort(-similarity, axis=1, kind="stable")[:, :MATCHES]
+    owner = np.repeat(np.arange(len(shapes)), ranked.shape[1])
+    match = ranked.ravel()
+    found = similarity[owner, match] >= -1
+    owner, match = owner[found], match[found]
+    at = last[owner, match]
+    return pa.table({
+        "symbol": patterns["symbol"].take(owner),
+        "pattern_end": patterns["pattern_end"].take(owner),
+        "match_symbol": histories["symbol"].take(match),
+        "match_end": histories["times"].combine_chunks().flatten().take(pa.array(at)),
+        "similarity": similarity[owner, match],
+        "next_change_pct": (closes[at + FOLLOWED_BY] - closes[at]) / closes[at] * 100,
+    })
 
 
 def similar_histories(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +114,8 @@ def similar_histories(spark: SparkSession, root: str) -> DataFrame:
         df = df.select(*[F.col(c).alias(c) for c in df.columns])
         return df.withColumn(own, block).withColumn(other, every).groupBy("pattern_block", "history_block")
 
-    left, right = dealt(patterns, "pattern_block", "history_block"), dealt(histories, "history_block", "pattern_block")
+    left = dealt(patterns, "pattern_block", "history_block")
+    right = dealt(histories, "history_block", "pattern_block")
     found = left.cogroup(right).applyInArrow(compare_blocks, FOUND)
     order = win.Window.partitionBy("symbol").orderBy(F.desc("similarity"), F.asc("match_symbol"))
     return win.top_rows(found, order, MATCHES, "rank").select(
