scan_bars: pick the fetch a request sees before the join, not after it

Symptom: the bars of all requests, many times the stored bars, were shuffled and sorted only to keep the latest fetch of each bar.
Evidence: over 0.03 GB, 681,880 stored bars and 20,000 requests gave 6.3 million rows; 141 of the 178 MB shuffled were these rows, and sorting them was the costliest stage.
Fix: the stored bars, already dealt by symbol, bar size and day for the lookup, get the time of their next fetch there. The lookup then returns each bar of a request once, and its rows are neither shuffled nor sorted. Jobs that need the rows of a request together work as before.
Effect: at 1 GB of input CPU 478 -> 339 s, shuffle 2.32 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 403 -> 277 MB; at 6 GB of input CPU 2484 -> 1481 s, shuffle 13.47 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.35 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 336 -> 277 MB; with hot keys, at 1 GB of input CPU 630 -> 417 s, shuffle 2.09 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 403 -> 277 MB.

@@ -64,7 +64,7 @@ def scan_bars(spark: SparkSession, root: str) -> DataFrame:
     """The bars each valid request sees, as known at its request time."""
     ensure_utc(spark)
     valid = valid_requests(_requests(spark, root), _assets(spark, root))
-    bars = request_bars(valid, _provider_rows(spark, root))
+    bars = request_bars(valid, _provider_rows(spark, root), by_request=False)
     return bars.select(
         "request_id", "symbol", "interval", "period", "bar_time", "open", "high", "low", "close", "volume"
     )

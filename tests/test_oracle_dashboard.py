@@ -49,3 +49,26 @@ def test_request_flags_match_block_counts(spark, odd):
     for blocks in (1, 3, 64):
         got = {tuple(r[:3]): r.fetches for r in count_fetches_blocked(reqs, key, "requested_at", "request_id", 300, blocks).select(*key, "fetches").collect()}
         assert got == want
+
+
+def test_scanned_bars_are_not_shuffled_after_the_lookup(spark, odd, capsys):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        dashboard.scan_bars(spark, odd).explain()
+    finally:
+        spark.conf.set(limit, before)
+    above = capsys.readouterr().out.split("SortMergeJoin")[0]
+    assert "AdaptiveSparkPlan" in above and "Exchange" not in above and "Window" not in above
+
+
+def test_repeated_requests_and_fetches_give_each_bar_once(spark, odd):
+    from barwise.operators.requests import request_bars, valid_requests
+    from barwise.sources.tables import read_table
+
+    requests, assets, bars = (read_table(spark, odd, t) for t in ("dashboard_requests", "assets", "provider_bars"))
+    valid, fetches = valid_requests(requests.union(requests), assets), bars.union(bars).union(bars.where("symbol is null"))
+    columns = ["request_id", "symbol", "interval", "period", "bar_time", "open", "high", "low", "close", "volume"]
+    got, want = (sorted(map(str, request_bars(valid, fetches, by_request=b).select(*columns).collect())) for b in (False, True))
+    assert got == want and got
